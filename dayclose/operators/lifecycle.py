@@ -129,8 +129,13 @@ def winning_events(events: DataFrame, kind: str | None = None) -> DataFrame:
                          F.col("w.received_at").alias("received_at")))
 
 
-def _apply(table: DataFrame, key: str, winners: DataFrame, kind: str,
-           updates: dict[str, Column]) -> DataFrame:
+def apply_events(table: DataFrame, key: str, winners: DataFrame, kind: str,
+                 updates: dict[str, Column]) -> DataFrame:
+    """Set ``updates`` on rows of ``table`` that a winning event of ``kind`` targets.
+
+    ``winners`` has (kind, target_id, occurred_at); the update expressions may
+    use the winning time as ``_occurred``. Events for missing rows change nothing.
+    """
     hits = (winners.where(F.col("kind") == kind)
                    .select(F.col("target_id").alias(key), F.col("occurred_at").alias("_occurred"),
                            F.lit(True).alias("_hit")))
@@ -143,19 +148,19 @@ def _apply(table: DataFrame, key: str, winners: DataFrame, kind: str,
 def complete_deliveries(lines: DataFrame, events: DataFrame) -> DataFrame:
     """Set delivery times of event targets; the delivery status stays as stored."""
     winners = winning_events(events, "DELIVERY_COMPLETED")
-    return _apply(lines, "order_product_id", winners, "DELIVERY_COMPLETED",
+    return apply_events(lines, "order_product_id", winners, "DELIVERY_COMPLETED",
                   {"delivery_completed_at": F.col("_occurred")})
 
 
 def complete_claims(claims: DataFrame, events: DataFrame) -> DataFrame:
     """Set completion time and status COMPLETED on claims named by events."""
     winners = winning_events(events, "CLAIM_COMPLETED")
-    return _apply(claims, "claim_id", winners, "CLAIM_COMPLETED",
+    return apply_events(claims, "claim_id", winners, "CLAIM_COMPLETED",
                   {"completed_at": F.col("_occurred"), "claim_status": F.lit("COMPLETED")})
 
 
 def mark_refunded(history: DataFrame, events: DataFrame) -> DataFrame:
     """Set the payment time of refund records named by events."""
     winners = winning_events(events, "REFUND_PAID")
-    return _apply(history, "claim_refund_history_id", winners, "REFUND_PAID",
+    return apply_events(history, "claim_refund_history_id", winners, "REFUND_PAID",
                   {"refund_at": F.col("_occurred")})

@@ -28,7 +28,7 @@ from dayclose.plans import reference_sql as R
 from dayclose.plans.settle import resettle_days, settle_days
 from dayclose.schemas import HEADER_COLUMNS
 from dayclose.session import new_work_dir
-from dayclose.sources.tables import Tables, write_partitioned, write_table
+from dayclose.sources.tables import Tables, exact_glob, write_partitioned, write_table
 
 # Audit time used by jobs that report audit times, so their output is repeatable.
 AUDIT_RUN_TS = dt.datetime(2030, 1, 1, 0, 0, 0)
@@ -1114,3 +1114,76 @@ def _enums_sql() -> str:
 
 CHECK_ENUMS_SQL = _enums_sql()
 
+
+
+# --------------------------------------------------------------------------
+# Streams and ingest
+
+
+def running_settlement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored details through the running-totals job and return its final state.
+
+    The allowed lateness covers the stored headers' whole date span, so every
+    detail counts whatever order the files arrive in.
+    """
+    from dayclose.streaming import running_totals
+
+    t = Tables(spark, tables_dir)
+    headers = t["daily_settlement"]
+    first, last = span_of((headers, "settlement_date"))
+    lateness = f"{(last - first).days + 2} days"
+    out = new_work_dir(spark, "running_settlement_totals")
+    return running_totals.run_to_end(spark, exact_glob(t.path("daily_settlement_detail")), headers, out,
+                                     lateness)
+
+
+RUNNING_SETTLEMENT_TOTALS_SQL = f"""WITH {R.STORED_LEDGER.strip()}
+SELECT seller_id, settlement_date,{R.ALL_MEASURES}
+FROM stored_ledger GROUP BY seller_id, settlement_date"""
+
+
+def lifecycle_event_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the status events onto lines, claims and refund records; store the new tables."""
+    from dayclose.streaming import lifecycle_events
+
+    t = Tables(spark, tables_dir)
+    tables = {name: t[name] for name in ("order_product", "claim", "claim_refund_history")}
+    out = new_work_dir(spark, "lifecycle_event_apply")
+    report, updated = lifecycle_events.run_to_end(spark, exact_glob(t.path("lifecycle_event")), tables, out)
+    for name, df in updated.items():
+        write_table(df, f"{out}/tables/{name}", partition_by=None)
+    return report
+
+
+LIFECYCLE_EVENT_APPLY_SQL = f"""WITH {_WINNERS_SQL.strip()}
+SELECT w.kind, w.target_id, w.occurred_at AS applied_at, l.delivery_status AS status
+FROM winners w JOIN order_product l ON w.kind = 'DELIVERY_COMPLETED' AND l.order_product_id = w.target_id
+UNION ALL
+SELECT w.kind, w.target_id, w.occurred_at, 'COMPLETED'
+FROM winners w JOIN claim c ON w.kind = 'CLAIM_COMPLETED' AND c.claim_id = w.target_id
+UNION ALL
+SELECT w.kind, w.target_id, w.occurred_at, NULL
+FROM winners w JOIN claim_refund_history h
+  ON w.kind = 'REFUND_PAID' AND h.claim_refund_history_id = w.target_id"""
+
+
+def ingest_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, validate and store the eight input tables; one summary row per table."""
+    from dayclose.plans.ingest import ingest
+
+    return ingest(spark, tables_dir, new_work_dir(spark, "ingest_inputs"))
+
+
+def _ingest_sql() -> str:
+    from dayclose.plans.ingest import INPUT_TABLES
+
+    counts = "\n  UNION ALL ".join(f"SELECT '{n}' AS table_name, count(*) AS n FROM {n}" for n in INPUT_TABLES)
+    checks = "\n  UNION ALL\n".join(f"SELECT * FROM ({sql})" for sql in (
+        CHECK_UNIQUE_SQL, CHECK_REFERENCES_SQL, CHECK_REQUIRED_SQL, CHECK_ENUMS_SQL))
+    return f"""WITH c AS ({counts}),
+v AS (SELECT table_name, count(*) AS n FROM ({checks}) GROUP BY table_name)
+SELECT c.table_name, c.n AS rows_read, c.n AS rows_written, coalesce(v.n, 0) AS violations
+FROM c LEFT JOIN v ON v.table_name = c.table_name"""
+
+
+INGEST_INPUTS_SQL = _ingest_sql()

@@ -92,8 +92,11 @@ def read_partitioned(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(df, name) if name in ALL_SCHEMAS and "settlement_date" not in ALL_SCHEMAS[name].fieldNames() else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path``.
+
+    A file stream source wants a folder or a glob; this lets it read a table
+    stored as one file as well as one stored as a folder of files.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
