@@ -88,18 +88,18 @@ def end_of_day(day_col: Column) -> Column:
 def span_of(*frames_and_columns: tuple[DataFrame, str]) -> tuple[dt.date, dt.date]:
     """The first and last day touched by the given time or date columns.
 
-    Used to run a job over every day present in its tables. Each pair is
-    reduced to one (min, max) row by a distributed aggregate; only those
-    two dates reach the driver.
+    Used to run a job over every day present in its tables. Each column is
+    reduced to one (min, max) row by a partial aggregate, the rows are
+    unioned and reduced again, all in one job; only two dates reach the
+    driver.
     """
-    lows, highs = [], []
-    for frame, column in frames_and_columns:
-        row = frame.select(F.min(F.to_date(F.col(column))).alias("lo"),
-                           F.max(F.to_date(F.col(column))).alias("hi")).first()
-        if row is not None and row["lo"] is not None:
-            lows.append(row["lo"])
-            highs.append(row["hi"])
-    if not lows:
+    parts = [frame.agg(F.min(F.to_date(F.col(column))).alias("lo"), F.max(F.to_date(F.col(column))).alias("hi"))
+             for frame, column in frames_and_columns]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    row = union.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if row is None or row["lo"] is None:
         today = dt.date.today()
         return today, today
-    return min(lows), max(highs)
+    return row["lo"], row["hi"]

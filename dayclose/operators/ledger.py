@@ -10,14 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dayclose.functions.days import DateLike, check_range, date_lit, ntz
 from dayclose.schemas import DETAIL_AMOUNTS, DETAIL_SCHEMA, LEDGER_COLUMNS
-from dayclose.session import freeze
 
 LEDGER_KEY = ["daily_settlement_id", "order_product_id", "settlement_status"]
 
@@ -136,41 +133,27 @@ def ordered_lines(lines: DataFrame, after_id: int | None = None, limit: int | No
                   key: str = "order_product_id") -> DataFrame:
     """Lines by ascending id after a key, numbered 1, 2, ...; optionally the next ``limit``.
 
-    A page (``limit``) is a top-k. Numbering every line is done without a
-    single-partition window: rows are range-partitioned and sorted, each
-    partition is counted, the small table of counts (one row per partition)
-    gives each partition its offset, and an Arrow batch pass numbers rows
-    inside each partition.
+    A page (``limit``) is a top-k. Numbering every line avoids a
+    single-partition window: approximate quantiles of the key (one small list
+    on the driver, as many values as shuffle partitions) cut the ids into
+    buckets of similar size; each bucket is numbered by a window partitioned
+    by bucket, and a bucket's offset is the count of all lower buckets, from
+    a table with one row per bucket.
     """
-    ids = lines.select(key)
+    ids = lines.select(key).where(F.col(key).isNotNull())
     if after_id is not None:
         ids = ids.where(F.col(key) > F.lit(after_id).cast("bigint"))
     if limit is not None:
         top = ids.orderBy(key).limit(int(limit))
-        return top.select(key, F.row_number().over(
-            Window.orderBy(key)).cast("bigint").alias("position"))
+        return top.select(key, F.row_number().over(Window.orderBy(key)).cast("bigint").alias("position"))
     parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-    ranged = freeze(ids.repartitionByRange(parts, key).sortWithinPartitions(key)
-                       .withColumn("_part", F.spark_partition_id()))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_part", (F.sum("_n").over(
-        Window.orderBy("_part")
-        .rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = offsets.select("_part", F.coalesce(F.col("_offset"), F.lit(0)).cast("bigint").alias("_offset"))
-
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("_part", T.IntegerType()),
-                           T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        seen = 0
-        for batch in batches:
-            batch = batch.sort_values(key, kind="stable")
-            batch["_local"] = np.arange(seen + 1, seen + 1 + len(batch), dtype="int64")
-            seen += len(batch)
-            yield batch[[key, "_part", "_local"]]
-
-    local = ranged.mapInPandas(number, schema)
-    return (local.join(F.broadcast(offsets), "_part")
-                 .select(key, (F.col("_offset") + F.col("_local")).alias("position")))
-
+    cuts = sorted({int(b) for b in ids.approxQuantile(key, [i / parts for i in range(1, parts)], 0.001)})
+    bounds = F.array(*[F.lit(b).cast("bigint") for b in cuts]) if cuts else F.array().cast("array<bigint>")
+    bucketed = ids.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col(key))))
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    return (bucketed.withColumn("_local", local)
+                    .join(F.broadcast(offsets), "_bucket")
+                    .select(key, (F.col("_offset") + F.col("_local")).cast("bigint").alias("position")))

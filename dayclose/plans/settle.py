@@ -75,7 +75,7 @@ def _confirmed_lines(tables: Tables, first: dt.date, last: dt.date,
                        .where(in_days("purchase_confirmed_at", first, last)))
     cols = ["order_product_id", "order_id", "product_id", "order_product_snapshot_id",
             "delivery_status", "purchase_confirmed_at", "delivery_completed_at"]
-    return candidates, new, freeze(updated.select(*cols))
+    return candidates, new, updated.select(*cols)
 
 
 def _new_line_state(tables: Tables, new: DataFrame) -> DataFrame:

@@ -61,11 +61,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint directory, cutting lineage.
+def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
+    """Store ``df`` as Parquet under the shared root and read it back, cutting lineage.
 
     Reused intermediate results (confirmed lines, headers) are frozen so that
-    a lost executor recomputes from stored files, not from the whole plan.
+    they are computed once, and a lost executor re-reads stored files instead
+    of recomputing the whole plan. Writing a table costs one job, where an
+    eager ``checkpoint()`` computes the plan twice; the read-back also prunes
+    columns for each consumer.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"_frozen/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -54,9 +54,15 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
-    """Read a Parquet table; known tables come back with their declared types."""
-    df = spark.read.parquet(path)
-    return conform(df, name) if name else df
+    """Read a Parquet table; known tables are read with their declared schema.
+
+    Giving the schema skips schema inference (a footer-reading job per table)
+    and makes a column missing from the files read as NULL.
+    """
+    schema = ALL_SCHEMAS.get(name) if name else None
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = "settlement_date",
@@ -77,13 +83,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "settlement
     writer.mode("overwrite").save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str = "settlement_date") -> None:
-    """Write partitioned by date, one or a few files per date folder.
+def write_partitioned(df: DataFrame, path: str, partition_by: str = "settlement_date",
+                      spread_by: str | None = None) -> None:
+    """Write partitioned by date, replacing only the dates present in ``df``.
 
-    Rows are clustered by the partition column first so each task writes few
-    folders instead of every task writing every date.
+    Rows are range-partitioned on (date, ``spread_by``) first: each task then
+    writes one or a few date folders, and a large day (or one dominated by a
+    single seller) is split across several tasks by the sampled range bounds
+    instead of landing in one.
     """
-    write_table(df.repartition(partition_by), path, partition_by, replace="partitions")
+    spread = spread_by or next((c for c in df.columns if c != partition_by), partition_by)
+    write_table(df.repartitionByRange(partition_by, spread), path, partition_by, replace="partitions")
 
 
 def read_partitioned(spark: SparkSession, path: str, name: str) -> DataFrame:
