@@ -99,6 +99,30 @@ def _refund_inputs(tables: Tables, first, last) -> DataFrame:
                                  keep_amounts=True)
 
 
+def _reads_from(df: DataFrame, folder: str | None) -> bool:
+    return bool(folder) and any(f"{folder.rstrip('/')}/" in f for f in df.inputFiles())
+
+
+def _snapshot_if_under(df: DataFrame, folder: str | None) -> DataFrame:
+    """``df`` itself, or a staged copy when it reads files that this run will replace."""
+    return freeze(df, "earlier") if _reads_from(df, folder) else df
+
+
+def _store(df: DataFrame, path: str, partitioned: bool = True) -> None:
+    """Store a run output, replacing only the dates it holds when ``partitioned``.
+
+    When ``df`` reads from the very folder it replaces (a rerun over its own
+    outputs), its rows are staged in a separate folder first, so no file is
+    replaced while it is still being read.
+    """
+    if _reads_from(df, path):
+        df = freeze(df, "staged")
+    if partitioned:
+        write_partitioned(df, path)
+    else:
+        write_table(df, path, partition_by=None)
+
+
 def _with_detail_ids(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("daily_settlement_detail_id", L.detail_id())
 
@@ -135,11 +159,9 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     lines_new = _new_line_state(tables, new)
 
     if out_dir:
-        write_table(lines_new, f"{out_dir}/order_product", partition_by=None)
-        write_partitioned(ledger, f"{out_dir}/daily_settlement_detail")
+        _store(ledger, f"{out_dir}/daily_settlement_detail")
         ledger = tables.spark.read.parquet(f"{out_dir}/daily_settlement_detail") \
             .where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
-        lines_new = tables.spark.read.parquet(f"{out_dir}/order_product")
     else:
         ledger = freeze(ledger)
 
@@ -147,7 +169,7 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     headers = _totalled_headers(opened, summed)
     headers = headers.select(*HEADER_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
     if out_dir:
-        write_partitioned(headers, f"{out_dir}/daily_settlement")
+        _store(headers, f"{out_dir}/daily_settlement")
         headers = tables.spark.read.parquet(f"{out_dir}/daily_settlement") \
             .where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
 
@@ -159,6 +181,11 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
         "refunds": (refund_in, ledger.where(F.col("settlement_status") == "REFUNDED")),
         "totals": (ledger, summed),
     }
+    if out_dir:
+        _store(run.stage_counts(), f"{out_dir}/_stage_counts")
+        # Last: the run itself reads the order-line table it replaces.
+        _store(lines_new, f"{out_dir}/order_product", partitioned=False)
+        run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
     return run
 
 
@@ -185,14 +212,18 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     """
     first, last = check_range(first, last)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    stored_headers = tables["daily_settlement"]
+    in_range = F.col("settlement_date").between(date_lit(first), date_lit(last))
+    stored_headers = _snapshot_if_under(tables["daily_settlement"], out_dir)
     stored_details = tables["daily_settlement_detail"]
+    if "settlement_date" in stored_details.columns:
+        # A stored ledger is partitioned by its header's date: read only the settled days.
+        stored_details = stored_details.where(in_range)
+    stored_details = _snapshot_if_under(stored_details, out_dir)
     candidates, new, confirmed = _confirmed_lines(tables, first, last, confirmed_at)
 
     seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last), tables["products"])
     missing = H.missing_headers(H.active_sellers(seller_lines), stored_headers)
     all_headers = H.open_headers(stored_headers, missing, run_ts)
-    in_range = F.col("settlement_date").between(date_lit(first), date_lit(last))
     range_headers = freeze(all_headers.where(in_range))
 
     sale_lines, priced = _priced_sales(tables, confirmed, first, last)
@@ -213,17 +244,15 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     lines_new = _new_line_state(tables, new)
 
     if out_dir:
-        write_table(lines_new, f"{out_dir}/order_product", partition_by=None)
-        write_partitioned(merged, f"{out_dir}/daily_settlement_detail")
+        _store(merged, f"{out_dir}/daily_settlement_detail")
         merged = tables.spark.read.parquet(f"{out_dir}/daily_settlement_detail").where(in_range)
-        lines_new = tables.spark.read.parquet(f"{out_dir}/order_product")
     else:
         merged = freeze(merged)
 
     summed = totals.settlement_totals(merged.withColumnRenamed("daily_settlement_id", "settlement_id"))
     refreshed = H.apply_totals(range_headers, summed, first, last)
     if out_dir:
-        write_partitioned(refreshed, f"{out_dir}/daily_settlement")
+        _store(refreshed, f"{out_dir}/daily_settlement")
         refreshed = tables.spark.read.parquet(f"{out_dir}/daily_settlement").where(in_range)
 
     run = SettlementRun(first, last, refreshed.select(*HEADER_COLUMNS), merged, lines_new, out_dir=out_dir)
@@ -234,6 +263,11 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
         "refunds": (refund_in, refund_rows),
         "totals": (merged, summed),
     }
+    if out_dir:
+        _store(run.stage_counts(), f"{out_dir}/_stage_counts")
+        # Last: the run itself reads the order-line table it replaces.
+        _store(lines_new, f"{out_dir}/order_product", partitioned=False)
+        run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
     return run
 
 

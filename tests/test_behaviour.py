@@ -221,3 +221,20 @@ def test_a_range_equals_its_days_run_one_by_one(spark, sf001):
         day += dt.timedelta(days=1)
     assert sorted(map(tuple, whole.select(*key).collect())) == sorted(map(tuple, parts))
     assert len(parts) > 0
+
+
+def test_rerun_over_its_own_stored_outputs_is_idempotent(spark, scratch):
+    rows = _rerun_tables(spark)
+    store = f"{scratch}/store"
+    first = settle_days(tables(spark, **rows), D, D, out_dir=store)
+    expected = _measures(first.headers)
+    for _ in range(2):
+        t = tables(spark, **rows)
+        t = t.override("daily_settlement", spark.read.parquet(f"{store}/daily_settlement"))
+        t = t.override("daily_settlement_detail", spark.read.parquet(f"{store}/daily_settlement_detail"))
+        again = resettle_days(t, D, D, out_dir=store)
+        assert _measures(again.headers) == expected
+    stored = spark.read.parquet(f"{store}/daily_settlement")
+    assert _measures(stored) == expected
+    counts = spark.read.parquet(f"{store}/_stage_counts").collect()
+    assert {r["stage"] for r in counts} == {"confirm", "headers", "sales", "refunds", "totals"}
