@@ -182,7 +182,7 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
         "totals": (ledger, summed),
     }
     if out_dir:
-        _store(run.stage_counts(), f"{out_dir}/_stage_counts")
+        write_table(run.stage_counts().coalesce(1), f"{out_dir}/_stage_counts", "settlement_date")
         # Last: the run itself reads the order-line table it replaces.
         _store(lines_new, f"{out_dir}/order_product", partitioned=False)
         run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
@@ -264,7 +264,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
         "totals": (merged, summed),
     }
     if out_dir:
-        _store(run.stage_counts(), f"{out_dir}/_stage_counts")
+        write_table(run.stage_counts().coalesce(1), f"{out_dir}/_stage_counts", "settlement_date")
         # Last: the run itself reads the order-line table it replaces.
         _store(lines_new, f"{out_dir}/order_product", partitioned=False)
         run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
@@ -272,18 +272,20 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
 
 
 def stage_counts(run: SettlementRun) -> DataFrame:
-    """Rows entering and leaving each stage per day, zeros where nothing ran."""
+    """Rows entering and leaving each stage per day, zeros where nothing ran.
+
+    Every stage's input and output rows are reduced to (day, stage, side)
+    tags and counted by a single aggregate, then laid over the full grid of
+    days × stages (a small table: one row per day and stage).
+    """
     spark = run.headers.sparkSession
-    parts = []
+    tagged = None
     for stage in STAGES:
-        rows_in, rows_out = run.stage_frames[stage]
-        counted_in = rows_in.groupBy("settlement_date").agg(F.count(F.lit(1)).alias("rows_in"))
-        counted_out = rows_out.groupBy("settlement_date").agg(F.count(F.lit(1)).alias("rows_out"))
-        parts.append(counted_in.join(counted_out, "settlement_date", "full_outer")
-                               .withColumn("stage", F.lit(stage)))
-    measured = parts[0]
-    for part in parts[1:]:
-        measured = measured.unionByName(part)
+        for side, frame in zip((True, False), run.stage_frames[stage]):
+            part = frame.select("settlement_date", F.lit(stage).alias("stage"), F.lit(side).alias("is_in"))
+            tagged = part if tagged is None else tagged.unionByName(part)
+    measured = tagged.groupBy("settlement_date", "stage").agg(
+        F.count_if(F.col("is_in")).alias("rows_in"), F.count_if(~F.col("is_in")).alias("rows_out"))
     days = spark.range(1).select(F.explode(F.sequence(date_lit(run.first), date_lit(run.last)))
                                  .alias("settlement_date"))
     grid = days.select("settlement_date", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage"))
