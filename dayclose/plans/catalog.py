@@ -1187,3 +1187,63 @@ FROM c LEFT JOIN v ON v.table_name = c.table_name"""
 
 
 INGEST_INPUTS_SQL = _ingest_sql()
+
+
+STAGE_COUNTS_SQL = f"""WITH {R.SETTLE_FROM_EMPTY},
+span AS (
+  SELECT min(d) AS lo, max(d) AS hi FROM (
+    SELECT CAST(delivery_completed_at AS DATE) AS d FROM order_product
+    UNION ALL SELECT CAST(purchase_confirmed_at AS DATE) FROM order_product
+    UNION ALL SELECT CAST(completed_at AS DATE) FROM claim
+    UNION ALL SELECT settlement_date FROM daily_settlement)),
+grid AS (
+  SELECT CAST(g.day AS DATE) AS settlement_date, s.stage
+  FROM span, generate_series(CAST(span.lo AS TIMESTAMP), CAST(span.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(day),
+       (VALUES ('confirm'), ('headers'), ('sales'), ('refunds'), ('totals')) AS s(stage)),
+tagged AS (
+  SELECT settlement_date, 'confirm' AS stage, 1 AS i, 0 AS o FROM candidates
+  UNION ALL SELECT settlement_date, 'confirm', 0, 1 FROM kept
+  UNION ALL SELECT settlement_date, 'headers', 1, 0 FROM line_sellers
+  UNION ALL SELECT settlement_date, 'headers', 0, 1 FROM active
+  UNION ALL SELECT settlement_date, 'sales', 1, 0 FROM sale_lines
+  UNION ALL SELECT settlement_date, 'sales', 0, 1 FROM sale_booked
+  UNION ALL SELECT settlement_date, 'refunds', 1, 0 FROM refund_inputs
+  UNION ALL SELECT settlement_date, 'refunds', 0, 1 FROM refund_booked
+  UNION ALL SELECT settlement_date, 'totals', 1, 0 FROM ledger
+  UNION ALL SELECT settlement_date, 'totals', 0, 1 FROM (SELECT DISTINCT settlement_id, settlement_date FROM ledger))
+SELECT g.settlement_date, g.stage, CAST(coalesce(sum(t.i), 0) AS BIGINT) AS rows_in,
+       CAST(coalesce(sum(t.o), 0) AS BIGINT) AS rows_out
+FROM grid g LEFT JOIN tagged t ON t.settlement_date = g.settlement_date AND t.stage = g.stage
+GROUP BY g.settlement_date, g.stage"""
+
+
+def dropped_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines a settlement from empty outputs confirms for sale but never pays, with the reason."""
+    from dayclose.plans.settle import _confirmed_lines
+
+    t, first, last = _setup(spark, tables_dir)
+    _, _, confirmed = _confirmed_lines(t, first, last, None)
+    active = H.active_sellers(H.line_sellers(H.confirmed_for_header(confirmed, first, last), t["products"]))
+    return reports.dropped_sales(sales.confirmed_for_sale(confirmed, first, last), t["order_product_snapshot"],
+                                 t["shop_orders"], t["products"], t["seller"], active)
+
+
+DROPPED_SALES_SQL = f"""WITH {R.CONFIRMATION.strip()},{R.active_sellers('lines_now')},
+sale_lines AS (
+  SELECT order_product_id, order_id, product_id, order_product_snapshot_id,
+         CAST(purchase_confirmed_at AS DATE) AS settlement_date
+  FROM lines_now WHERE delivery_status = 'DELIVERED' AND purchase_confirmed_at IS NOT NULL),
+checked AS (
+  SELECT sl.order_product_id, sl.settlement_date, p.seller_id,
+         CASE WHEN s.order_product_snapshot_id IS NULL THEN 'missing snapshot'
+              WHEN o.order_id IS NULL THEN 'missing order'
+              WHEN p.product_id IS NULL THEN 'missing product'
+              WHEN se.seller_id IS NULL THEN 'missing seller'
+              WHEN a.seller_id IS NULL THEN 'no header' END AS reason
+  FROM sale_lines sl
+  LEFT JOIN order_product_snapshot s ON s.order_product_snapshot_id = sl.order_product_snapshot_id
+  LEFT JOIN shop_orders o ON o.order_id = sl.order_id
+  LEFT JOIN products p ON p.product_id = sl.product_id
+  LEFT JOIN seller se ON se.seller_id = p.seller_id
+  LEFT JOIN active a ON a.seller_id = p.seller_id AND a.settlement_date = sl.settlement_date)
+SELECT * FROM checked WHERE reason IS NOT NULL"""

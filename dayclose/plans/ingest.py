@@ -22,8 +22,13 @@ INPUT_TABLES = list(INPUT_SCHEMAS)
 
 
 def read_parquet_input(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """An input table from ``<root>/<table>.parquet`` with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{root}/{table}.parquet")
+    """An input table from ``<root>/<table>.parquet`` as stored.
+
+    The files' own columns are kept so that absent ones can be told apart
+    from NULL ones; :func:`dayclose.operators.quality.apply_defaults` then
+    casts every column to its declared type and fills the absent ones.
+    """
+    return spark.read.parquet(f"{root}/{table}.parquet")
 
 
 def validate(tables: dict[str, DataFrame]) -> DataFrame:

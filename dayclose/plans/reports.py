@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dayclose.functions.days import DateLike, check_range, date_lit
 from dayclose.operators import headers as H
-from dayclose.operators import lifecycle, refunds, sales, totals
+from dayclose.operators import totals
 from dayclose.schemas import HEADER_AMOUNTS
 
 # The measures a header's stored values are compared on (total_product_count
@@ -71,13 +71,6 @@ def seller_period_statement(headers: DataFrame, sellers: DataFrame, first: DateL
         "commission_amount", "claim_shipping_fee", "total_settlement_amount")
 
 
-def _unpivot(df: DataFrame, id_cols: list[str], measures: tuple[str, ...], prefix: str) -> DataFrame:
-    pairs = [F.struct(F.lit(m).alias("measure"), F.col(f"{prefix}{m}").cast("decimal(20,2)").alias("value"))
-             for m in measures]
-    return df.select(*id_cols, F.explode(F.array(*pairs)).alias("_m")).select(
-        *id_cols, F.col("_m.measure").alias("measure"), F.col("_m.value").alias("value"))
-
-
 def measure_differences(left: DataFrame, right: DataFrame, keys: list[str], left_name: str,
                         right_name: str, carry: list[str] | None = None) -> DataFrame:
     """One row per (key, measure) where the two sides' values differ.
@@ -134,8 +127,32 @@ def active_for_range(lines: DataFrame, products: DataFrame, first, last) -> Data
     return H.active_sellers(H.line_sellers(H.confirmed_for_header(lines, first, last), products))
 
 
-__all__ = [
-    "seller_daily_earnings", "dropped_refunds", "moved_product_refunds", "seller_period_statement",
-    "header_detail_drift", "rerun_diff", "measure_differences", "active_for_range",
-    "lifecycle", "refunds", "sales",
-]
+
+def dropped_sales(sale_lines: DataFrame, snapshots: DataFrame, orders: DataFrame, products: DataFrame,
+                  sellers: DataFrame, headers: DataFrame) -> DataFrame:
+    """Lines confirmed for sale that produce no sale detail, with the first reason.
+
+    Reasons, in the order they are tested: missing snapshot, missing order,
+    missing product, missing seller (the product has none, or it is not in
+    the seller table), no header (the seller has no header that day). Each
+    lookup is a left join on a unique key, so no line fans out.
+    """
+    snap = snapshots.select("order_product_snapshot_id", F.lit(True).alias("_snap"))
+    ords = orders.select("order_id", F.lit(True).alias("_order"))
+    prods = products.select("product_id", "seller_id", F.lit(True).alias("_product"))
+    sells = sellers.select(F.col("seller_id").alias("_seller_id"), F.lit(True).alias("_seller"))
+    hdrs = headers.select("seller_id", "settlement_date", F.lit(True).alias("_header"))
+    lines = sale_lines.select("order_product_id", "order_product_snapshot_id", "order_id", "product_id",
+                              "settlement_date")
+    joined = (lines.join(snap, "order_product_snapshot_id", "left")
+                   .join(ords, "order_id", "left")
+                   .join(prods, "product_id", "left")
+                   .join(sells, F.col("seller_id") == F.col("_seller_id"), "left")
+                   .join(hdrs, ["seller_id", "settlement_date"], "left"))
+    reason = (F.when(F.col("_snap").isNull(), F.lit("missing snapshot"))
+               .when(F.col("_order").isNull(), F.lit("missing order"))
+               .when(F.col("_product").isNull(), F.lit("missing product"))
+               .when(F.col("_seller").isNull(), F.lit("missing seller"))
+               .when(F.col("_header").isNull(), F.lit("no header")))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+                  .select("order_product_id", "settlement_date", "seller_id", "reason"))

@@ -96,12 +96,6 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "settlement_
     write_table(df.repartitionByRange(partition_by, spread), path, partition_by, replace="partitions")
 
 
-def read_partitioned(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a date-partitioned table back with its declared column types."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return conform(df, name) if name in ALL_SCHEMAS and "settlement_date" not in ALL_SCHEMAS[name].fieldNames() else df
-
-
 def exact_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
 
