@@ -113,6 +113,16 @@ def upsert_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime
     )
 
 
+def upsert_sale_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Merge priced sale rows: a match takes the new quantity, tax type and amounts."""
+    return upsert_details(existing, incoming, run_ts, keep_tax_type=False)
+
+
+def upsert_refund_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Merge refund rows: a match takes the new quantity and amounts but keeps its tax type."""
+    return upsert_details(existing, incoming, run_ts, keep_tax_type=True)
+
+
 def check_new_ids(merged: DataFrame) -> DataFrame:
     """Fail when a newly derived detail key repeats another row's key."""
     counts = merged.groupBy("daily_settlement_detail_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -128,13 +128,17 @@ def _with_detail_ids(ledger: DataFrame) -> DataFrame:
 
 
 def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str | None = None,
-                confirmed_at: dt.datetime | None = None, run_ts: dt.datetime | None = None) -> SettlementRun:
+                confirmed_at: dt.datetime | None = None, run_ts: dt.datetime | None = None,
+                line_writes: str = "table") -> SettlementRun:
     """Settle every day of [first, last] from empty outputs.
 
-    With ``out_dir`` the run stores ``order_product`` (new confirmation
-    times), ``daily_settlement`` and ``daily_settlement_detail`` (both
-    partitioned by ``settlement_date``) there, and the returned frames read
-    the stored tables back.
+    With ``out_dir`` the run stores ``daily_settlement`` and
+    ``daily_settlement_detail`` (both partitioned by ``settlement_date``) and
+    ``_stage_counts`` there, and the returned frames read the stored tables
+    back. New confirmation times are stored as the whole new ``order_product``
+    table (``line_writes="table"``) or, for very large line tables, only as
+    ``order_product_confirmations`` (line id, confirmation time) partitioned
+    by day (``line_writes="changes"``).
     """
     first, last = check_range(first, last)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -182,13 +186,26 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
         "totals": (ledger, summed),
     }
     if out_dir:
-        write_table(run.stage_counts().coalesce(1), f"{out_dir}/_stage_counts", "settlement_date")
-        # Last: the run itself reads the order-line table it replaces.
-        _store(lines_new, f"{out_dir}/order_product", partitioned=False)
-        run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
+        _finish(run, tables, new, lines_new, out_dir, line_writes)
     return run
 
 
+def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataFrame, out_dir: str,
+            line_writes: str) -> None:
+    """Store stage counts, then the confirmations; the order-line table goes last
+    because the run itself reads the table it replaces."""
+    write_table(run.stage_counts().coalesce(1), f"{out_dir}/_stage_counts", "settlement_date")
+    if line_writes == "changes":
+        changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
+                             "settlement_date")
+        _store(changes, f"{out_dir}/order_product_confirmations")
+        return
+    if line_writes != "table":
+        raise ValueError(f"line_writes must be 'table' or 'changes', not {line_writes!r}")
+    _store(lines_new, f"{out_dir}/order_product", partitioned=False)
+    run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
+
+
 def _totalled_headers(opened: DataFrame, summed: DataFrame) -> DataFrame:
     """Headers with their netted measures; headers without details stay all zero."""
     measures = [c for c in HEADER_COLUMNS if c not in ("settlement_id", "seller_id", "settlement_date")]
@@ -199,7 +216,8 @@ def _totalled_headers(opened: DataFrame, summed: DataFrame) -> DataFrame:
 
 
 def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str | None = None,
-                  confirmed_at: dt.datetime | None = None, run_ts: dt.datetime | None = None) -> SettlementRun:
+                  confirmed_at: dt.datetime | None = None, run_ts: dt.datetime | None = None,
+                  line_writes: str = "table") -> SettlementRun:
     """Rerun days over the earlier headers and details in ``tables``.
 
     Existing headers stay and missing ones are added; new sale and refund
@@ -208,7 +226,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     details is re-totalled from its whole ledger, others keep their stored
     measures. Stored ids are kept. With ``out_dir`` the merged details and
     the headers are written there, replacing only the settled days'
-    partitions, together with the new order-line table.
+    partitions, together with the new confirmations (see :func:`settle_days`).
     """
     first, last = check_range(first, last)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -264,10 +282,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
         "totals": (merged, summed),
     }
     if out_dir:
-        write_table(run.stage_counts().coalesce(1), f"{out_dir}/_stage_counts", "settlement_date")
-        # Last: the run itself reads the order-line table it replaces.
-        _store(lines_new, f"{out_dir}/order_product", partitioned=False)
-        run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
+        _finish(run, tables, new, lines_new, out_dir, line_writes)
     return run
 
 

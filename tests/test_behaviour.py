@@ -238,3 +238,13 @@ def test_rerun_over_its_own_stored_outputs_is_idempotent(spark, scratch):
     assert _measures(stored) == expected
     counts = spark.read.parquet(f"{store}/_stage_counts").collect()
     assert {r["stage"] for r in counts} == {"confirm", "headers", "sales", "refunds", "totals"}
+
+
+def test_changes_mode_stores_only_new_confirmations(spark, scratch):
+    rows = _rerun_tables(spark)
+    rows["order_product"] = rows["order_product"] + [line(3, 10, delivered="2025-01-10 07:00:00")]
+    rows["order_product_snapshot"] = rows["order_product_snapshot"] + [snapshot(3, 1)]
+    store = f"{scratch}/changes"
+    settle_days(tables(spark, **rows), D, D, out_dir=store, line_writes="changes")
+    changes = spark.read.parquet(f"{store}/order_product_confirmations").collect()
+    assert [(r["order_product_id"], r["purchase_confirmed_at"]) for r in changes] == [(3, ts("2025-01-10 23:59:59"))]
