@@ -88,3 +88,43 @@ def test_null_price_fails(spark):
               "point_used_amount decimal(19,2), default_delivery_amount decimal(19,2)")
     with pytest.raises(Exception):
         price_sales(spark.createDataFrame(data, schema)).collect()
+
+
+def _expected(sell, supply, qty, tax_type, rate, points, promo, coupon, delivery):
+    """Brute-force pricing with Python decimals, rounding half away from zero once per amount."""
+    from decimal import ROUND_HALF_UP
+
+    cent = Decimal("0.01")
+    q = qty or 0
+    sales = sell * q
+    tax = sales * Decimal("0.03") if tax_type == "TAXABLE" else Decimal(0)
+    rate6 = Decimal(repr(rate or 0.0)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    commission = (sell - supply) * q * rate6 / 100
+    payout = sales - points - promo - coupon - delivery - commission - tax
+    return tuple(v.quantize(cent, rounding=ROUND_HALF_UP) for v in (sales, tax, commission, payout))
+
+
+def test_random_lines_match_decimal_arithmetic(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        sell = Decimal(rng.randint(0, 10_000_000)) / 100
+        supply = Decimal(rng.randint(0, 10_000_000)) / 100
+        qty = rng.choice([None, 0, 1, 2, 3, 7, 50, 999])
+        rate = rng.choice([None, 0.0, 0.1, 0.12, 1.0, 2.5, 7.5, 12.5, 33.333333, 100.0])
+        tax = rng.choice(["TAXABLE", "TAX_FREE"])
+        deductions = [Decimal(rng.randint(0, 500_000)) / 100 for _ in range(4)]
+        rows.append((i, 1, 1, 1, None, qty, sell, supply, rate, tax, deductions[1], deductions[2],
+                     deductions[0], deductions[3]))
+    schema = ("order_product_id long, order_id long, product_id long, seller_id long, settlement_date date, "
+              "quantity int, sell_price decimal(19,2), supply_price decimal(19,2), commission_rate double, "
+              "tax_type string, promotion_discount_amount decimal(19,2), coupon_discount_amount decimal(19,2), "
+              "point_used_amount decimal(19,2), default_delivery_amount decimal(19,2)")
+    got = {r["order_product_id"]: (r["sales_amount"], r["tax_amount"], r["commission_amount"],
+                                   r["settlement_amount"])
+           for r in price_sales(spark.createDataFrame(rows, schema)).collect()}
+    for row in rows:
+        i, _, _, _, _, qty, sell, supply, rate, tax, promo, coupon, points, delivery = row
+        assert got[i] == _expected(sell, supply, qty, tax, rate, points, promo, coupon, delivery), row

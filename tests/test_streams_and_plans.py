@@ -93,3 +93,15 @@ def test_settlement_plan_stays_in_the_jvm_and_pushes_day_filters(spark, sf001):
     claims_scan = _plan(Tables(spark, sf001)["claim"].where(F.col("completed_at") >= F.lit("2025-02-01").cast(
         "timestamp_ntz")))
     assert "PushedFilters: [IsNotNull(completed_at), GreaterThanOrEqual(completed_at" in claims_scan
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    cols = ["seller_id", "settlement_date", "total_order_count", "total_quantity", "total_settlement_amount"]
+    outs = []
+    for parts in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            outs.append(_rows(settle_days(Tables(spark, sf001), "2025-01-01", "2025-04-30").headers, cols))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert outs[0] == outs[1] and len(outs[0]) > 0
