@@ -123,14 +123,39 @@ def upsert_refund_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.d
     return upsert_details(existing, incoming, run_ts, keep_tax_type=True)
 
 
-def check_new_ids(merged: DataFrame) -> DataFrame:
-    """Fail when a newly derived detail key repeats another row's key."""
-    counts = merged.groupBy("daily_settlement_detail_id").agg(F.count(F.lit(1)).alias("_n"))
-    dupes = counts.where(F.col("_n") > 1).select(F.col("daily_settlement_detail_id").alias("_dup"))
-    flagged = merged.join(dupes, merged["daily_settlement_detail_id"] == dupes["_dup"], "left")
-    return flagged.withColumn("daily_settlement_detail_id", F.when(
-        F.col("_dup").isNull(), F.col("daily_settlement_detail_id")).otherwise(F.raise_error(F.concat(
-            F.lit("detail id repeats: "), F.col("_dup").cast("string"))))).drop("_dup")
+def settle_new_ids(merged: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """Give inserted ledger rows ids no stored detail uses, or fail.
+
+    ``merged`` is the output of :func:`upsert_details`. An inserted row keeps
+    its natural-key id unless a stored detail already has it: the same day,
+    line and status booked under another header (after the product changed
+    owner between runs). Such a row takes a fallback id from a hash of its
+    (header, line, status) in the negative range, which natural-key ids never
+    use. Only inserted rows are probed, against the id column of the whole
+    stored ledger; a fallback that still clashes, or two inserted rows with
+    one id, fail the run.
+    """
+    key = "daily_settlement_detail_id"
+    taken = stored_ids.select(F.col(key).alias("_taken")).where(F.col("_taken").isNotNull())
+    kept = merged.where(F.col("_was_stored"))
+    inserted = merged.where(~F.col("_was_stored"))
+    probe = inserted.join(taken, inserted[key] == taken["_taken"], "left")
+    fallback = -F.pmod(F.xxhash64("daily_settlement_id", "order_product_id", "settlement_status"),
+                       F.lit(2**62)) - 1
+    resolved = (probe.withColumn("_fallback", F.col("_taken").isNotNull())
+                     .withColumn(key, F.when(F.col("_fallback"), fallback).otherwise(F.col(key)))
+                     .drop("_taken"))
+    repeated = (resolved.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                        .select(F.col(key).alias("_bad")))
+    clashing = (resolved.where(F.col("_fallback")).select(key)
+                        .join(taken, F.col(key) == F.col("_taken"), "left_semi")
+                        .select(F.col(key).alias("_bad")))
+    bad = repeated.unionByName(clashing)
+    checked = (resolved.join(bad, resolved[key] == bad["_bad"], "left")
+                       .withColumn(key, F.when(F.col("_bad").isNull(), F.col(key)).otherwise(F.raise_error(
+                           F.concat(F.lit("new detail id is not unique: "), F.col("_bad").cast("string")))))
+                       .drop("_bad", "_fallback"))
+    return kept.unionByName(checked)
 
 
 def cascade_delete(children: DataFrame, parent_ids: DataFrame, parent_key: str) -> DataFrame:

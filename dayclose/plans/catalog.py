@@ -721,8 +721,8 @@ def _upsert(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
     t, first, last = _setup(spark, tables_dir)
     sale_rows, refund_rows = _booked_against_stored(t, first, last)
     incoming, keep = (sale_rows, False) if which == "sale" else (refund_rows, True)
-    merged = L.check_new_ids(L.upsert_details(t["daily_settlement_detail"], incoming, AUDIT_RUN_TS,
-                                              keep_tax_type=keep))
+    merged = L.settle_new_ids(L.upsert_details(t["daily_settlement_detail"], incoming, AUDIT_RUN_TS,
+                                               keep_tax_type=keep), t["daily_settlement_detail"])
     stored = _store_details(spark, merged.drop("_was_stored", "_was_incoming"), t["daily_settlement"],
                             f"upsert_{which}_details")
     return stored.select(*DETAIL_OUT)

@@ -252,7 +252,8 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     incoming = L.combined_details(sale_rows, refund_rows)
 
     existing = L.day_ledger(stored_details, stored_headers, first, last)
-    merged = L.check_new_ids(L.upsert_details(existing, incoming, run_ts, keep_tax_type="refunds"))
+    stored_ids = _snapshot_if_under(tables["daily_settlement_detail"].select("daily_settlement_detail_id"), out_dir)
+    merged = L.settle_new_ids(L.upsert_details(existing, incoming, run_ts, keep_tax_type="refunds"), stored_ids)
     keys = range_headers.select(F.col("settlement_id").alias("daily_settlement_id"), "seller_id",
                                 "settlement_date")
     merged = merged.drop("_was_stored", "_was_incoming").join(keys, "daily_settlement_id", "inner")

@@ -248,3 +248,17 @@ def test_changes_mode_stores_only_new_confirmations(spark, scratch):
     settle_days(tables(spark, **rows), D, D, out_dir=store, line_writes="changes")
     changes = spark.read.parquet(f"{store}/order_product_confirmations").collect()
     assert [(r["order_product_id"], r["purchase_confirmed_at"]) for r in changes] == [(3, ts("2025-01-10 23:59:59"))]
+
+
+def test_rerun_after_a_product_moves_books_the_sale_again_with_a_fresh_id(spark):
+    rows = _rerun_tables(spark)
+    first = settle_days(tables(spark, **rows), D, D)
+    moved = dict(rows, products=[{"product_id": 10, "seller_id": 2}])
+    again = resettle_days(_as_earlier_outputs(spark, first, moved), D, D)
+    details = again.details.collect()
+    ids = [r["daily_settlement_detail_id"] for r in details]
+    assert len(ids) == len(set(ids))
+    sales_by_seller = sorted((r["seller_id"], r["order_product_id"]) for r in details
+                             if r["settlement_status"] == "COMPLETED")
+    assert sales_by_seller == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    assert any(i < 0 for i in ids)
