@@ -26,7 +26,10 @@ from dayclose.sources.tables import conform
 # Time columns the seed files write as the text null.
 NULL_TOKEN_COLUMNS = ("purchase_confirmed_at", "delivery_completed_at", "completed_at")
 
-CSV_OPTIONS = {
+# Reading: an empty unquoted field is NULL and a quoted empty field ("") is
+# the empty string. The NUL character never occurs as a whole field, so
+# using it as nullValue keeps Spark from also turning "" into NULL.
+READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -35,9 +38,22 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "encoding": "UTF-8",
+}
+
+# Writing the same dialect: NULL as an empty field, the empty string as "",
+# quotes only where a field needs them.
+WRITE_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": "",
     "encoding": "UTF-8",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -60,7 +76,7 @@ def normalize_null_tokens(df: DataFrame, cols: tuple[str, ...] | list[str] = NUL
 
 def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the files of one table as text columns bound by position."""
-    return spark.read.options(**CSV_OPTIONS).schema(text_schema(table)).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(text_schema(table)).csv(path)
 
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -69,7 +85,5 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table in the same dialect (quotes only where needed)."""
-    (df.write.options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-       .mode("overwrite").csv(path))
+    """Write a table in the same dialect."""
+    df.write.options(**WRITE_OPTIONS).mode("overwrite").csv(path)

@@ -105,3 +105,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert outs[0] == outs[1] and len(outs[0]) > 0
+
+
+def test_rows_later_than_the_allowed_lateness_are_dropped(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    headers = t["daily_settlement"]
+    details = t["daily_settlement_detail"].join(
+        headers.select(F.col("settlement_id").alias("daily_settlement_id"), "settlement_date"), "daily_settlement_id")
+    last_day = details.agg(F.max("settlement_date")).first()[0]
+    landing = f"{scratch}/late"
+    cols = [c for c in t["daily_settlement_detail"].columns]
+    details.where(F.col("settlement_date") == last_day).select(*cols).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{landing}/a")
+    details.where(F.datediff(F.lit(last_day), F.col("settlement_date")) > 5).select(*cols).coalesce(1) \
+        .write.mode("overwrite").parquet(f"{landing}/b")
+    out = f"{scratch}/late-out"
+    first = running_totals.run_to_end(spark, f"{landing}/a", headers, out, lateness="2 days")
+    assert first.count() > 0
+    # The second folder arrives in a later stream batch through the same checkpoint.
+    for name in os.listdir(f"{landing}/b"):
+        if name.endswith(".parquet"):
+            os.replace(f"{landing}/b/{name}", f"{landing}/a/late-{name}")
+    after = running_totals.run_to_end(spark, f"{landing}/a", headers, out, lateness="2 days")
+    assert after.where(F.col("settlement_date") < last_day).count() == 0
