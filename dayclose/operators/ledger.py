@@ -89,7 +89,6 @@ def upsert_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime
     merged = old.join(inc, LEDGER_KEY, "full_outer")
     stored = F.coalesce(F.col("_stored"), F.lit(False))
     came = F.coalesce(F.col("_incoming"), F.lit(False))
-    stamp = ntz(run_ts)
     new_id = F.when(stored, F.col("daily_settlement_detail_id")).otherwise(detail_id())
     if keep_tax_type == "refunds":
         keep = F.col("settlement_status") == "REFUNDED"
@@ -107,10 +106,23 @@ def upsert_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime
         "settlement_status",
         tax_type.alias("tax_type"),
         *[F.when(came, F.col(f"_in_{c}")).otherwise(F.col(c)).alias(c) for c in DETAIL_AMOUNTS],
-        F.when(stored, F.col("created_at")).otherwise(stamp).alias("created_at"),
-        F.when(came, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
+        "created_at", "updated_at",
         stored.alias("_was_stored"), came.alias("_was_incoming"),
-    )
+    ).transform(lambda changes: stamp_audit(changes, run_ts))
+
+
+def stamp_audit(changes: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Audit times after a merge: inserts get both times, updates a new ``updated_at``.
+
+    ``changes`` carries the flags ``_was_stored`` and ``_was_incoming``; rows
+    the merge did not touch keep both stored times, NULL included. An update
+    is stamped even when no value changed.
+    """
+    stamp = ntz(run_ts)
+    return changes.withColumns({
+        "created_at": F.when(F.col("_was_stored"), F.col("created_at")).otherwise(stamp),
+        "updated_at": F.when(F.col("_was_incoming"), stamp).otherwise(F.col("updated_at")),
+    })
 
 
 def upsert_sale_details(existing: DataFrame, incoming: DataFrame, run_ts: dt.datetime) -> DataFrame:

@@ -1247,3 +1247,17 @@ checked AS (
   LEFT JOIN seller se ON se.seller_id = p.seller_id
   LEFT JOIN active a ON a.seller_id = p.seller_id AND a.settlement_date = sl.settlement_date)
 SELECT * FROM checked WHERE reason IS NOT NULL"""
+
+
+def refund_seller_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed refunds whose record names a seller other than the snapshot seller charged."""
+    t, first, last = _setup(spark, tables_dir)
+    return reports.refund_seller_mismatch(_refund_inputs(t, first, last, keep_amounts=True),
+                                          t["claim_refund_history"])
+
+
+REFUND_SELLER_MISMATCH_SQL = f"""WITH {R.REFUND_ROWS.strip()}
+SELECT r.claim_refund_history_id, r.settlement_date, r.seller_id AS charged_seller_id,
+       h.seller_id AS record_seller_id, r.refund_settlement_amount
+FROM refund_inputs r JOIN claim_refund_history h ON h.claim_refund_history_id = r.claim_refund_history_id
+WHERE r.seller_id IS NOT NULL AND h.seller_id IS NOT NULL AND r.seller_id <> h.seller_id"""

@@ -156,3 +156,18 @@ def dropped_sales(sale_lines: DataFrame, snapshots: DataFrame, orders: DataFrame
                .when(F.col("_header").isNull(), F.lit("no header")))
     return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
                   .select("order_product_id", "settlement_date", "seller_id", "reason"))
+
+
+def refund_seller_mismatch(inputs: DataFrame, history: DataFrame) -> DataFrame:
+    """Refund records that name a seller other than the snapshot seller they are charged to.
+
+    ``inputs`` are refund inputs with record amounts; the record's own seller
+    comes from ``history``. Both sellers must be known and differ.
+    """
+    own = history.select("claim_refund_history_id", F.col("seller_id").alias("record_seller_id"))
+    return (inputs.join(own, "claim_refund_history_id", "inner")
+                  .where(F.col("seller_id").isNotNull() & F.col("record_seller_id").isNotNull()
+                         & (F.col("seller_id") != F.col("record_seller_id")))
+                  .select("claim_refund_history_id", "settlement_date", F.col("seller_id").alias("charged_seller_id"),
+                          "record_seller_id",
+                          F.col("refund_settlement_amount").cast("decimal(19,2)").alias("refund_settlement_amount")))
