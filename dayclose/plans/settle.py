@@ -93,6 +93,11 @@ def _priced_sales(tables: Tables, confirmed: DataFrame, first, last) -> tuple[Da
 
 
 def _refund_inputs(tables: Tables, first, last) -> DataFrame:
+    """Refund records of the range with line, snapshot and amounts.
+
+    They join the whole line and snapshot tables (a refund can be for any
+    old order), so runs freeze them once for the ledger and the stage counts.
+    """
     return refunds.refund_inputs(tables["claim_refund_history"],
                                  refunds.completed_refunds(tables["claim"], first, last),
                                  tables["order_product"], tables["order_product_snapshot"],
@@ -151,7 +156,7 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
 
     sale_lines, priced = _priced_sales(tables, confirmed, first, last)
     sale_rows = sales.attach_sale_header(priced, opened)
-    refund_in = _refund_inputs(tables, first, last)
+    refund_in = freeze(_refund_inputs(tables, first, last), "refund_inputs")
     refund_rows = refunds.refund_rows(refunds.latest_refund_per_line(
         refunds.attach_refund_header(refund_in, opened)))
     ledger = _with_detail_ids(L.combined_details(sale_rows, refund_rows)) \
@@ -246,7 +251,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
 
     sale_lines, priced = _priced_sales(tables, confirmed, first, last)
     sale_rows = sales.attach_sale_header(priced, range_headers)
-    refund_in = _refund_inputs(tables, first, last)
+    refund_in = freeze(_refund_inputs(tables, first, last), "refund_inputs")
     refund_rows = refunds.refund_rows(refunds.latest_refund_per_line(
         refunds.attach_refund_header(refund_in, range_headers)))
     incoming = L.combined_details(sale_rows, refund_rows)
