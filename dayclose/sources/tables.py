@@ -15,18 +15,20 @@ from dayclose.schemas import ALL_SCHEMAS
 
 
 class Tables:
-    """Lazy access to the tables of one folder, each read with its declared types.
+    """Lazy access to the tables of one folder, each read with its declared schema.
 
     Reading is lazy: only the columns and rows a plan uses are scanned.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """``<root>/<name><suffix>``: a file or a folder of files (suffix ``""`` for a run's store)."""
+        return f"{self.root}/{name}{self.suffix}"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -35,7 +37,7 @@ class Tables:
 
     def override(self, name: str, df: DataFrame) -> "Tables":
         """A view of the same folder with one table replaced (for reruns)."""
-        other = Tables(self.spark, self.root)
+        other = Tables(self.spark, self.root, self.suffix)
         other._cache = dict(self._cache)
         other._cache[name] = df
         return other

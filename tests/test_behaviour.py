@@ -262,3 +262,14 @@ def test_rerun_after_a_product_moves_books_the_sale_again_with_a_fresh_id(spark)
                              if r["settlement_status"] == "COMPLETED")
     assert sales_by_seller == [(1, 1), (1, 2), (2, 1), (2, 2)]
     assert any(i < 0 for i in ids)
+
+
+def test_store_tables_read_back_through_folders(spark, scratch):
+    from dayclose.sources.tables import Tables
+
+    rows = _rerun_tables(spark)
+    store = f"{scratch}/folders"
+    first = settle_days(tables(spark, **rows), D, D, out_dir=store)
+    stored = Tables(spark, store, suffix="")
+    assert _measures(stored["daily_settlement"]) == _measures(first.headers)
+    assert stored["daily_settlement_detail"].count() == first.details.count()
