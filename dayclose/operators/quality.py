@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayclose.schemas import ALL_SCHEMAS, DEFAULTS, ENUM_COLUMNS, KEYS
+from dayclose.session import empty_frame
 
 VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "row_id"]
 
@@ -58,7 +59,7 @@ def _violations(df: DataFrame, table: str, rules: list[tuple[str, str, Column]])
     """Rows breaking any (rule, column, condition), exploded to one row per finding."""
     key = KEYS[table]
     if not rules:
-        return df.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, row_id bigint")
+        return empty_frame(df.sparkSession, "table_name string, rule string, column_name string, row_id bigint")
     found = F.array_compact(F.array(*[
         F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
         for rule, col, cond in rules]))

@@ -11,7 +11,7 @@ to the highest record id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayclose.functions.days import DateLike, assign_days
@@ -70,13 +70,16 @@ def attach_refund_header(inputs: DataFrame, headers: DataFrame) -> DataFrame:
 def latest_refund_per_line(attached: DataFrame) -> DataFrame:
     """Keep the record with the highest id per (header, line); amounts are not added.
 
-    The window partitions by header and line, groups of a few records each,
-    so no partition is hot even when one seller dominates.
+    The latest record is the maximum of a struct led by the record id, so the
+    aggregate runs partially on each map task: however many records one
+    header and line collect, every task sends at most one row per key to the
+    shuffle. Equal ids (copied records) resolve by the remaining fields.
     """
-    order = Window.partitionBy("settlement_id", "order_product_id").orderBy(
-        F.col("claim_refund_history_id").desc())
-    return (attached.withColumn("_rank", F.row_number().over(order))
-                    .where(F.col("_rank") == 1).drop("_rank"))
+    key = ["settlement_id", "order_product_id"]
+    rest = [c for c in attached.columns if c not in key and c != "claim_refund_history_id"]
+    latest = F.max(F.struct("claim_refund_history_id", *rest)).alias("_latest")
+    return (attached.groupBy(*key).agg(latest)
+                    .select(*[F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in attached.columns]))
 
 
 def refund_rows(inputs: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from dayclose.operators import headers as H
 from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, refunds, sales, totals
 from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS
-from dayclose.session import freeze
+from dayclose.session import empty_frame, freeze
 from dayclose.sources.tables import Tables, write_partitioned, write_table
 
 STAGES = ("confirm", "headers", "sales", "refunds", "totals")
@@ -151,7 +151,7 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
 
     seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last), tables["products"])
     active = H.active_sellers(seller_lines)
-    empty_stored = tables.spark.createDataFrame([], "settlement_id bigint")
+    empty_stored = empty_frame(tables.spark, "settlement_id bigint")
     opened = freeze(H.assign_header_ids(H.empty_headers(active), empty_stored).select(*HEADER_COLUMNS))
 
     sale_lines, priced = _priced_sales(tables, confirmed, first, last)
@@ -199,7 +199,7 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
             line_writes: str) -> None:
     """Store stage counts, then the confirmations; the order-line table goes last
     because the run itself reads the table it replaces."""
-    write_table(run.stage_counts().coalesce(1), f"{out_dir}/_stage_counts", "settlement_date")
+    write_partitioned(run.stage_counts(), f"{out_dir}/_stage_counts")
     if line_writes == "changes":
         changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
                              "settlement_date")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a settlement session wants: adaptive execution re-plans joins from
 # runtime sizes and splits skewed partitions (one seller or product can own a
@@ -61,6 +62,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame with the columns of ``schema`` (``"name type, ..."``), planned on the JVM.
+
+    ``createDataFrame([])`` parallelizes a Python list and starts a Python
+    worker per partition for no rows; a literal row filtered by ``false``
+    becomes an empty local relation that the optimizer removes from joins.
+    """
+    fields = [part.strip().split(None, 1) for part in schema.split(",")]
+    return (spark.range(1).select(*[F.lit(None).cast(kind).alias(name) for name, kind in fields])
+                 .where(F.lit(False)))
+
+
 def freeze(df: DataFrame, name: str = "frozen") -> DataFrame:
     """Store ``df`` as Parquet under the shared root and read it back, cutting lineage.
 

@@ -85,17 +85,17 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "settlement
     writer.mode("overwrite").save(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str = "settlement_date",
-                      spread_by: str | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: str = "settlement_date") -> None:
     """Write partitioned by date, replacing only the dates present in ``df``.
 
-    Rows are range-partitioned on (date, ``spread_by``) first: each task then
-    writes one or a few date folders, and a large day (or one dominated by a
-    single seller) is split across several tasks by the sampled range bounds
-    instead of landing in one.
+    Rows are rebalanced on the date (``REBALANCE`` hint): adaptive execution
+    sizes the write tasks from the shuffle statistics, splitting a large day
+    (or one dominated by a single seller) across several tasks and packing
+    small days together, so files stay near the advisory partition size.
+    Unlike a range repartition it needs no sampling pass, which would compute
+    the final stage of the upstream plan a second time.
     """
-    spread = spread_by or next((c for c in df.columns if c != partition_by), partition_by)
-    write_table(df.repartitionByRange(partition_by, spread), path, partition_by, replace="partitions")
+    write_table(df.hint("rebalance", partition_by), path, partition_by, replace="partitions")
 
 
 def exact_glob(path: str) -> str:
