@@ -95,6 +95,36 @@ def test_settlement_plan_stays_in_the_jvm_and_pushes_day_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(completed_at), GreaterThanOrEqual(completed_at" in claims_scan
 
 
+def test_large_fact_scans_are_pruned_by_the_day_lines_at_cluster_scale(spark, sf001):
+    # Cluster-sized settings: no broadcast, and every scan counts as large enough
+    # for a runtime bloom filter. The day's lines then filter the snapshot,
+    # order and product scans before their shuffles, so a daily run does not
+    # shuffle whole fact tables to meet one day of lines.
+    from dayclose.operators import sales
+
+    t = Tables(spark, sf001)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1KB"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        day_lines = sales.confirmed_for_sale(t["order_product"], "2025-02-01", "2025-02-01")
+        inputs = sales.sale_inputs(day_lines, t["order_product_snapshot"], t["shop_orders"],
+                                   t["products"], t["seller"])
+        plan = inputs._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    pruned = [line for line in plan.splitlines() if "might_contain" in line]
+    assert any("order_product_snapshot_id" in line for line in pruned)
+    assert any("order_id" in line for line in pruned)
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     cols = ["seller_id", "settlement_date", "total_order_count", "total_quantity", "total_settlement_amount"]
     outs = []
