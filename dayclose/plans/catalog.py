@@ -887,7 +887,7 @@ all_headers AS (
 {R.sale_rows('lines_now')},{R.REFUND_ROWS},{R.booked('all_headers')},
 old AS (
   SELECT d.*, h.seller_id, h.settlement_date FROM daily_settlement_detail d
-  JOIN daily_settlement h ON h.settlement_id = d.daily_settlement_id),
+  JOIN all_headers h ON h.settlement_id = d.daily_settlement_id),
 merged AS (
   SELECT o.daily_settlement_detail_id, o.daily_settlement_id, o.order_product_id, o.settlement_status,
          o.product_id, o.order_id, o.seller_id, o.settlement_date,

@@ -232,6 +232,9 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     measures. Stored ids are kept. With ``out_dir`` the merged details and
     the headers are written there, replacing only the settled days'
     partitions, together with the new confirmations (see :func:`settle_days`).
+    Rerunning the days of a run that stopped part-way repairs its outputs:
+    header ids follow from seller and day, so details it already stored are
+    matched to the re-opened headers.
     """
     first, last = check_range(first, last)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -256,7 +259,10 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
         refunds.attach_refund_header(refund_in, range_headers)))
     incoming = L.combined_details(sale_rows, refund_rows)
 
-    existing = L.day_ledger(stored_details, stored_headers, first, last)
+    # Stored details match every header of the range, re-opened ones included: a
+    # run that stopped after storing details but before its headers re-opens them
+    # under the same ids, and its details keep their ids instead of being booked again.
+    existing = L.day_ledger(stored_details, range_headers, first, last)
     stored_ids = _snapshot_if_under(tables["daily_settlement_detail"].select("daily_settlement_detail_id"), out_dir)
     merged = L.settle_new_ids(L.upsert_details(existing, incoming, run_ts, keep_tax_type="refunds"), stored_ids)
     keys = range_headers.select(F.col("settlement_id").alias("daily_settlement_id"), "seller_id",

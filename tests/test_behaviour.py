@@ -240,6 +240,22 @@ def test_rerun_over_its_own_stored_outputs_is_idempotent(spark, scratch):
     assert {r["stage"] for r in counts} == {"confirm", "headers", "sales", "refunds", "totals"}
 
 
+def test_rerun_repairs_a_run_that_stopped_after_storing_its_details(spark, scratch):
+    rows = _rerun_tables(spark)
+    clean = settle_days(tables(spark, **rows), D, D, out_dir=f"{scratch}/clean")
+    # The stopped run left its details but no headers and no written-back lines.
+    stopped = f"{scratch}/stopped"
+    spark.read.parquet(f"{scratch}/clean/daily_settlement_detail").write.partitionBy(
+        "settlement_date").parquet(f"{stopped}/daily_settlement_detail")
+    t = tables(spark, **rows)
+    t = t.override("daily_settlement", spark.read.parquet(f"{scratch}/clean/daily_settlement").limit(0))
+    t = t.override("daily_settlement_detail", spark.read.parquet(f"{stopped}/daily_settlement_detail"))
+    repaired = resettle_days(t, D, D, out_dir=stopped)
+    assert _measures(repaired.headers) == _measures(clean.headers)
+    assert _detail_ids(repaired) == _detail_ids(clean)
+    assert _measures(spark.read.parquet(f"{stopped}/daily_settlement")) == _measures(clean.headers)
+
+
 def test_changes_mode_stores_only_new_confirmations(spark, scratch):
     rows = _rerun_tables(spark)
     rows["order_product"] = rows["order_product"] + [line(3, 10, delivered="2025-01-10 07:00:00")]
