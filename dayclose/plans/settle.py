@@ -139,8 +139,8 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
 
     With ``out_dir`` the run stores ``daily_settlement`` and
     ``daily_settlement_detail`` (both partitioned by ``settlement_date``) and
-    ``_stage_counts`` there, and the returned frames read the stored tables
-    back. New confirmation times are stored as the whole new ``order_product``
+    adds its ``_stage_counts`` (partitioned by ``run_id``) there, and the
+    returned frames read the stored tables back. New confirmation times are stored as the whole new ``order_product``
     table (``line_writes="table"``) or, for very large line tables, only as
     ``order_product_confirmations`` (line id, confirmation time) partitioned
     by day (``line_writes="changes"``).
@@ -191,15 +191,22 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
         "totals": (ledger, summed),
     }
     if out_dir:
-        _finish(run, tables, new, lines_new, out_dir, line_writes)
+        _finish(run, tables, new, lines_new, out_dir, line_writes, run_ts)
     return run
 
 
 def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataFrame, out_dir: str,
-            line_writes: str) -> None:
+            line_writes: str, run_ts: dt.datetime) -> None:
     """Store stage counts, then the confirmations; the order-line table goes last
-    because the run itself reads the table it replaces."""
-    write_partitioned(run.stage_counts(), f"{out_dir}/_stage_counts")
+    because the run itself reads the table it replaces.
+
+    Stage counts form a run log: each run adds one small file under
+    ``_stage_counts/run_id=<run time>`` (one row per day and stage, so its size
+    is bounded by the range), a repeated run with the same time replaces its
+    own folder, and earlier runs' counts stay for comparison.
+    """
+    counts = run.stage_counts().withColumn("run_id", F.lit(run_ts.strftime("%Y%m%dT%H%M%S")))
+    write_table(counts.coalesce(1), f"{out_dir}/_stage_counts", "run_id")
     if line_writes == "changes":
         changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
                              "settlement_date")
@@ -294,7 +301,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
         "totals": (merged, summed),
     }
     if out_dir:
-        _finish(run, tables, new, lines_new, out_dir, line_writes)
+        _finish(run, tables, new, lines_new, out_dir, line_writes, run_ts)
     return run
 
 
