@@ -33,7 +33,7 @@ from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, refunds, sales, totals
 from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS
 from dayclose.session import empty_frame, freeze
-from dayclose.sources.tables import Tables, write_partitioned, write_table
+from dayclose.sources.tables import Tables, reads_under, write_partitioned, write_table
 
 STAGES = ("confirm", "headers", "sales", "refunds", "totals")
 
@@ -104,23 +104,25 @@ def _refund_inputs(tables: Tables, first, last) -> DataFrame:
                                  keep_amounts=True)
 
 
-def _reads_from(df: DataFrame, folder: str | None) -> bool:
-    return bool(folder) and any(f"{folder.rstrip('/')}/" in f for f in df.inputFiles())
+# Tables a run reads besides the stored headers and details.
+INPUT_TABLES = ("order_product", "order_product_snapshot", "shop_orders", "products", "seller", "claim",
+                "claim_refund_history")
 
 
-def _snapshot_if_under(df: DataFrame, folder: str | None) -> DataFrame:
-    """``df`` itself, or a staged copy when it reads files that this run will replace."""
-    return freeze(df, "earlier") if _reads_from(df, folder) else df
+def _staged_if_under(tables: Tables, name: str, df: DataFrame, folder: str | None) -> DataFrame:
+    """``df`` (rows of table ``name``) itself, or a staged copy when this run will replace its files."""
+    return freeze(df, "earlier") if reads_under(tables, name, folder) else df
 
 
-def _store(df: DataFrame, path: str, partitioned: bool = True) -> None:
+def _store(df: DataFrame, path: str, tables: Tables, partitioned: bool = True) -> None:
     """Store a run output, replacing only the dates it holds when ``partitioned``.
 
-    When ``df`` reads from the very folder it replaces (a rerun over its own
-    outputs), its rows are staged in a separate folder first, so no file is
-    replaced while it is still being read.
+    When the run reads an input table from the very folder it replaces (a
+    rerun over its own outputs), the rows are staged in a separate folder
+    first, so no file is replaced while it is still being read. Stored
+    headers and details are staged at the start of a rerun instead.
     """
-    if _reads_from(df, path):
+    if any(reads_under(tables, name, path) for name in INPUT_TABLES):
         df = freeze(df, "staged")
     if partitioned:
         write_partitioned(df, path)
@@ -168,7 +170,7 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     lines_new = _new_line_state(tables, new)
 
     if out_dir:
-        _store(ledger, f"{out_dir}/daily_settlement_detail")
+        _store(ledger, f"{out_dir}/daily_settlement_detail", tables)
         ledger = tables.spark.read.parquet(f"{out_dir}/daily_settlement_detail") \
             .where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
     else:
@@ -178,7 +180,7 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     headers = _totalled_headers(opened, summed)
     headers = headers.select(*HEADER_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
     if out_dir:
-        _store(headers, f"{out_dir}/daily_settlement")
+        _store(headers, f"{out_dir}/daily_settlement", tables)
         headers = tables.spark.read.parquet(f"{out_dir}/daily_settlement") \
             .where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
 
@@ -210,11 +212,11 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
     if line_writes == "changes":
         changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
                              "settlement_date")
-        _store(changes, f"{out_dir}/order_product_confirmations")
+        _store(changes, f"{out_dir}/order_product_confirmations", tables)
         return
     if line_writes != "table":
         raise ValueError(f"line_writes must be 'table' or 'changes', not {line_writes!r}")
-    _store(lines_new, f"{out_dir}/order_product", partitioned=False)
+    _store(lines_new, f"{out_dir}/order_product", tables, partitioned=False)
     run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
 
 
@@ -246,12 +248,12 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     first, last = check_range(first, last)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     in_range = F.col("settlement_date").between(date_lit(first), date_lit(last))
-    stored_headers = _snapshot_if_under(tables["daily_settlement"], out_dir)
+    stored_headers = _staged_if_under(tables, "daily_settlement", tables["daily_settlement"], out_dir)
     stored_details = tables["daily_settlement_detail"]
     if "settlement_date" in stored_details.columns:
         # A stored ledger is partitioned by its header's date: read only the settled days.
         stored_details = stored_details.where(in_range)
-    stored_details = _snapshot_if_under(stored_details, out_dir)
+    stored_details = _staged_if_under(tables, "daily_settlement_detail", stored_details, out_dir)
     candidates, new, confirmed = _confirmed_lines(tables, first, last, confirmed_at)
 
     seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last), tables["products"])
@@ -270,7 +272,8 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     # run that stopped after storing details but before its headers re-opens them
     # under the same ids, and its details keep their ids instead of being booked again.
     existing = L.day_ledger(stored_details, range_headers, first, last)
-    stored_ids = _snapshot_if_under(tables["daily_settlement_detail"].select("daily_settlement_detail_id"), out_dir)
+    stored_ids = _staged_if_under(tables, "daily_settlement_detail",
+                                  tables["daily_settlement_detail"].select("daily_settlement_detail_id"), out_dir)
     merged = L.settle_new_ids(L.upsert_details(existing, incoming, run_ts, keep_tax_type="refunds"), stored_ids)
     keys = range_headers.select(F.col("settlement_id").alias("daily_settlement_id"), "seller_id",
                                 "settlement_date")
@@ -281,7 +284,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     lines_new = _new_line_state(tables, new)
 
     if out_dir:
-        _store(merged, f"{out_dir}/daily_settlement_detail")
+        _store(merged, f"{out_dir}/daily_settlement_detail", tables)
         merged = tables.spark.read.parquet(f"{out_dir}/daily_settlement_detail").where(in_range)
     else:
         merged = freeze(merged)
@@ -289,7 +292,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     summed = totals.settlement_totals(merged.withColumnRenamed("daily_settlement_id", "settlement_id"))
     refreshed = H.apply_totals(range_headers, summed, first, last)
     if out_dir:
-        _store(refreshed, f"{out_dir}/daily_settlement")
+        _store(refreshed, f"{out_dir}/daily_settlement", tables)
         refreshed = tables.spark.read.parquet(f"{out_dir}/daily_settlement").where(in_range)
 
     run = SettlementRun(first, last, refreshed.select(*HEADER_COLUMNS), merged, lines_new, out_dir=out_dir)

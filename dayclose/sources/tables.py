@@ -17,7 +17,9 @@ from dayclose.schemas import ALL_SCHEMAS
 class Tables:
     """Lazy access to the tables of one folder, each read with its declared schema.
 
-    Reading is lazy: only the columns and rows a plan uses are scanned.
+    Reading is lazy: only the columns and rows a plan uses are scanned. Each
+    table remembers where it is read from, so a run can tell whether it is
+    about to replace files it still reads without listing them.
     """
 
     def __init__(self, spark: SparkSession, root: str, suffix: str = ".parquet"):
@@ -25,6 +27,7 @@ class Tables:
         self.root = root.rstrip("/")
         self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
+        self._sources: dict[str, str | None] = {}
 
     def path(self, name: str) -> str:
         """``<root>/<name><suffix>``: a file or a folder of files (suffix ``""`` for a run's store)."""
@@ -33,15 +36,61 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.path(name), name)
+            self._sources[name] = self.path(name)
         return self._cache[name]
 
-    def override(self, name: str, df: DataFrame) -> "Tables":
-        """A view of the same folder with one table replaced (for reruns)."""
+    def source(self, name: str) -> str | None:
+        """Where ``name`` is read from; None for a frame given without its location."""
+        if name in self._sources:
+            return self._sources[name]
+        return None if name in self._cache else self.path(name)
+
+    def override(self, name: str, df: DataFrame, source: str | None = None) -> "Tables":
+        """A view of the same folder with one table replaced (for reruns).
+
+        ``source`` names the file or folder ``df`` reads, when it reads one.
+        """
         other = Tables(self.spark, self.root, self.suffix)
         other._cache = dict(self._cache)
+        other._sources = dict(self._sources)
         other._cache[name] = df
+        other._sources[name] = source
         return other
 
+    def take(self, other: "Tables", *names: str) -> "Tables":
+        """A view of this folder with ``names`` read from ``other`` (a run's store, say)."""
+        view = self
+        for name in names:
+            view = view.override(name, other[name], other.source(name))
+        return view
+
+
+def reads_under(tables: Tables, name: str, folder: str | None) -> bool:
+    """Whether table ``name`` of ``tables`` is read from ``folder`` or below it.
+
+    Known locations are compared as paths, which costs nothing at any table
+    size. Only a frame given without its location is checked by its own file
+    list.
+    """
+    if not folder:
+        return False
+    source = tables.source(name)
+    if source is not None:
+        return _under(source, folder)
+    return any(_under(f, folder) for f in tables[name].inputFiles())
+
+
+def _bare(path: str) -> str:
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):].rstrip("/")
+    return path.rstrip("/")
+
+
+def _under(path: str, folder: str) -> bool:
+    path, folder = _bare(path), _bare(folder)
+    return path == folder or path.startswith(folder + "/")
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the declared columns of ``name`` in order, cast to their types."""

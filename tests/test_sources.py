@@ -1,4 +1,4 @@
-"""CSV loading in the seed dialect, on small made-up files."""
+"""CSV loading in the seed dialect on small made-up files, and where tables are read from."""
 
 import datetime as dt
 import os
@@ -58,3 +58,23 @@ def test_malformed_row_fails_the_load(spark, scratch, bad_row):
     folder = _write(f"{scratch}/bad", "part.csv", CLAIMS + bad_row)
     with pytest.raises(Exception):
         load_csv(spark, folder, "claim").collect()
+
+
+def test_a_run_tells_which_tables_it_reads_from_a_folder(spark, sf001, scratch):
+    from dayclose.sources.tables import Tables, reads_under
+
+    t = Tables(spark, sf001)
+    assert reads_under(t, "order_product", sf001)
+    assert reads_under(t, "order_product", f"file:{sf001}/")
+    assert not reads_under(t, "order_product", f"{sf001}/order_product")
+    assert not reads_under(t, "order_product", scratch)
+    stored = f"{scratch}/store/daily_settlement"
+    spark.read.parquet(t.path("daily_settlement")).write.parquet(stored)
+    taken = t.take(Tables(spark, f"{scratch}/store", suffix=""), "daily_settlement")
+    assert reads_under(taken, "daily_settlement", f"{scratch}/store")
+    assert not reads_under(taken, "order_product", f"{scratch}/store")
+    # A frame given without its location is checked by the files it reads.
+    given = t.override("daily_settlement", spark.read.parquet(stored))
+    assert given.source("daily_settlement") is None
+    assert reads_under(given, "daily_settlement", f"{scratch}/store")
+    assert not reads_under(given, "daily_settlement", f"{scratch}/elsewhere")
