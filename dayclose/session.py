@@ -2,8 +2,8 @@
 
 Jobs write their outputs and cut long lineages under one shared folder: the
 session's checkpoint directory (``spark.checkpoint.dir``) when the cluster sets
-one, otherwise the SQL warehouse directory. Neither is a machine-local
-temporary folder on a cluster.
+one, otherwise the SQL warehouse directory, unless that is on a cluster
+machine's local file system. Neither is a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -45,13 +45,18 @@ def shared_root(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` from the session; when it is unset, falls
     back to ``<warehouse>/_dayclose`` and registers that as the checkpoint
-    directory, so ``DataFrame.checkpoint`` works.
+    directory, so ``DataFrame.checkpoint`` works. On a cluster a warehouse on
+    the local file system is one machine's disk, which other executors cannot
+    read, so there the fallback is refused and the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can read (the SQL warehouse "
+                         f"{warehouse} is on the local file system)")
     root = f"{warehouse}/_dayclose"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
