@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayclose.functions.days import DateLike, check_range, date_lit, in_days, ntz
@@ -142,10 +142,12 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     With ``out_dir`` the run stores ``daily_settlement`` and
     ``daily_settlement_detail`` (both partitioned by ``settlement_date``) and
     adds its ``_stage_counts`` (partitioned by ``run_id``) there, and the
-    returned frames read the stored tables back. New confirmation times are stored as the whole new ``order_product``
-    table (``line_writes="table"``) or, for very large line tables, only as
-    ``order_product_confirmations`` (line id, confirmation time) partitioned
-    by day (``line_writes="changes"``).
+    returned frames read the stored tables back. New confirmation times are
+    stored as the whole new ``order_product`` table (``line_writes="table"``);
+    as ``order_product`` partitioned by order month, of which a run over that
+    store rewrites only the months with a new confirmation
+    (``line_writes="months"``); or only as ``order_product_confirmations``
+    (line id, confirmation time) partitioned by day (``line_writes="changes"``).
     """
     first, last = check_range(first, last)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -214,12 +216,58 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
                              "settlement_date")
         _store(changes, f"{out_dir}/order_product_confirmations", tables)
         return
-    if line_writes != "table":
-        raise ValueError(f"line_writes must be 'table' or 'changes', not {line_writes!r}")
-    _store(lines_new, f"{out_dir}/order_product", tables, partitioned=False)
+    if line_writes == "months":
+        _store_line_months(tables, new, out_dir)
+    elif line_writes == "table":
+        _store(lines_new, f"{out_dir}/order_product", tables, partitioned=False)
+    else:
+        raise ValueError(f"line_writes must be 'table', 'months' or 'changes', not {line_writes!r}")
     run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
 
 
+def _order_month() -> Column:
+    """The first day of the month a line was created: the partition key of a month-stored line table."""
+    return F.trunc(F.col("created_at"), "month").cast("date")
+
+
+def _store_line_months(tables: Tables, new: DataFrame, out_dir: str) -> None:
+    """Store the order-line table partitioned by ``order_month``, rewriting only months that change.
+
+    A run that reads its lines from a table stored this way replaces just
+    the months holding a newly confirmed line: lines delivered on the settled
+    days were created shortly before, so a daily run touches a month or two
+    of a table that grows for years. The short list of touched months joins
+    the partition column, which lets the scan skip every other month. A run
+    over any other line table writes every month once.
+    """
+    path = f"{out_dir}/order_product"
+    lines = tables["order_product"]
+    columns = [c for c in lines.columns if c != "order_month"]
+    confirmations = new.select("order_product_id", "new_confirmed_at")
+    if reads_under(tables, "order_product", path):
+        # One row per touched month: at most one per month of the table's
+        # history, so broadcasting it is safe, and a broadcast month list is
+        # what lets dynamic partition pruning skip the other months' files.
+        touched = F.broadcast(lines.join(confirmations, "order_product_id", "left_semi")
+                              .select(F.col("order_month").alias("_month")).distinct())
+        dated = lines.join(touched, F.col("order_month") == F.col("_month"), "left_semi")
+        # Lines without a creation time share the NULL month, rewritten when one of them changes.
+        null_touched = F.broadcast(touched.where(F.col("_month").isNull()).select(F.lit(True).alias("_null")))
+        undated = (lines.where(F.col("order_month").isNull()).withColumn("_null", F.lit(True))
+                        .join(null_touched, "_null", "left_semi").drop("_null"))
+        lines = dated.unionByName(undated)
+        replace = "partitions"
+    else:
+        lines = lines.withColumn("order_month", _order_month())
+        replace = "all"
+    state = (lines.join(confirmations, "order_product_id", "left")
+                  .withColumn("purchase_confirmed_at", F.coalesce("new_confirmed_at", "purchase_confirmed_at"))
+                  .select(*columns, "order_month"))
+    if replace == "partitions":
+        state = freeze(state, "staged")
+    write_table(state.hint("rebalance", "order_month"), path, "order_month", replace=replace)
+
+
 def _totalled_headers(opened: DataFrame, summed: DataFrame) -> DataFrame:
     """Headers with their netted measures; headers without details stay all zero."""
     measures = [c for c in HEADER_COLUMNS if c not in ("settlement_id", "seller_id", "settlement_date")]

@@ -1,6 +1,7 @@
 """Business rules of a settlement run, each on a few made-up rows."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -266,6 +267,31 @@ def test_changes_mode_stores_only_new_confirmations(spark, scratch):
     assert [(r["order_product_id"], r["purchase_confirmed_at"]) for r in changes] == [(3, ts("2025-01-10 23:59:59"))]
 
 
+def test_month_store_rewrites_only_months_with_new_confirmations(spark, scratch):
+    from dayclose.sources.tables import Tables
+
+    rows = _rerun_tables(spark)
+    december, january = ts("2024-12-20 10:00:00"), ts("2025-01-05 10:00:00")
+    # Line 4 has no creation time, so it is stored in the NULL month.
+    rows["order_product"] = [dict(r, created_at=december) for r in rows["order_product"]] + [
+        dict(line(3, 10, delivered="2025-01-11 07:00:00"), created_at=january),
+        line(4, 10, delivered="2025-01-11 09:00:00")]
+    rows["order_product_snapshot"] = rows["order_product_snapshot"] + [snapshot(3, 1), snapshot(4, 1)]
+    store = f"{scratch}/months"
+    settle_days(tables(spark, **rows), D, D, out_dir=store, line_writes="months")
+    folder = f"{store}/order_product"
+    assert sorted(n for n in os.listdir(folder) if n.startswith("order_month=")) == [
+        "order_month=2024-12-01", "order_month=2025-01-01", "order_month=__HIVE_DEFAULT_PARTITION__"]
+    december_files = sorted(os.listdir(f"{folder}/order_month=2024-12-01"))
+    t = tables(spark, **rows).take(Tables(spark, store, suffix=""), "order_product")
+    next_day = D + dt.timedelta(days=1)
+    settle_days(t, next_day, next_day, out_dir=store, line_writes="months")
+    assert sorted(os.listdir(f"{folder}/order_month=2024-12-01")) == december_files
+    stored = {r["order_product_id"]: r["purchase_confirmed_at"] for r in spark.read.parquet(folder).collect()}
+    assert stored == {1: ts("2025-01-10 08:00:00"), 2: ts("2025-01-10 08:30:00"),
+                      3: ts("2025-01-11 23:59:59"), 4: ts("2025-01-11 23:59:59")}
+
+
 def test_rerun_after_a_product_moves_books_the_sale_again_with_a_fresh_id(spark):
     rows = _rerun_tables(spark)
     first = settle_days(tables(spark, **rows), D, D)
