@@ -60,7 +60,9 @@ def _confirmed_lines(tables: Tables, first: dt.date, last: dt.date,
     """(candidates, newly confirmed, lines confirmed in the range after confirmation)."""
     lines = tables["order_product"]
     claims = tables["claim"]
-    candidates = lifecycle.delivered_unconfirmed(lines, first, last).select("order_product_id", "settlement_date")
+    # The creation time rides along so a month-stored line table can tell which months change.
+    candidates = lifecycle.delivered_unconfirmed(lines, first, last).select(
+        "order_product_id", "settlement_date", "created_at")
     new = freeze(lifecycle.claim_gate(candidates, claims)
                  .withColumn("new_confirmed_at", lifecycle.confirmation_stamp(confirmed_at)))
     # Only lines that can be confirmed in the range matter downstream: already
@@ -236,9 +238,11 @@ def _store_line_months(tables: Tables, new: DataFrame, out_dir: str) -> None:
     A run that reads its lines from a table stored this way replaces just
     the months holding a newly confirmed line: lines delivered on the settled
     days were created shortly before, so a daily run touches a month or two
-    of a table that grows for years. The short list of touched months joins
-    the partition column, which lets the scan skip every other month. A run
-    over any other line table writes every month once.
+    of a table that grows for years. The touched months come from the
+    confirmations themselves (which carry the line's creation time), and
+    their short list joins the partition column, which lets the scan skip
+    every other month. A run over any other line table writes every month
+    once.
     """
     path = f"{out_dir}/order_product"
     lines = tables["order_product"]
@@ -248,8 +252,7 @@ def _store_line_months(tables: Tables, new: DataFrame, out_dir: str) -> None:
         # One row per touched month: at most one per month of the table's
         # history, so broadcasting it is safe, and a broadcast month list is
         # what lets dynamic partition pruning skip the other months' files.
-        touched = F.broadcast(lines.join(confirmations, "order_product_id", "left_semi")
-                              .select(F.col("order_month").alias("_month")).distinct())
+        touched = F.broadcast(new.select(_order_month().alias("_month")).distinct())
         dated = lines.join(touched, F.col("order_month") == F.col("_month"), "left_semi")
         # Lines without a creation time share the NULL month, rewritten when one of them changes.
         null_touched = F.broadcast(touched.where(F.col("_month").isNull()).select(F.lit(True).alias("_null")))
