@@ -125,6 +125,23 @@ def test_large_fact_scans_are_pruned_by_the_day_lines_at_cluster_scale(spark, sf
     assert any("order_id" in line for line in pruned)
 
 
+def test_refund_collapse_combines_before_its_shuffle_and_empty_frames_stay_in_the_jvm(spark, sf001):
+    from dayclose.operators import refunds
+    from dayclose.session import empty_frame
+
+    t = Tables(spark, sf001)
+    inputs = refunds.refund_inputs(t["claim_refund_history"],
+                                   refunds.completed_refunds(t["claim"], "2025-01-01", "2025-12-31"),
+                                   t["order_product"], t["order_product_snapshot"], keep_amounts=True)
+    attached = refunds.attach_refund_header(inputs, t["daily_settlement"])
+    plan = refunds.latest_refund_per_line(attached)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
+    assert "partial_max" in plan
+    empty = empty_frame(spark, "settlement_id bigint, note string")
+    assert empty.columns == ["settlement_id", "note"] and empty.count() == 0
+    assert "Python" not in empty._jdf.queryExecution().executedPlan().toString()
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     cols = ["seller_id", "settlement_date", "total_order_count", "total_quantity", "total_settlement_amount"]
     outs = []
