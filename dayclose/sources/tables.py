@@ -8,6 +8,8 @@ range prune every other folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,12 @@ def reads_under(tables: Tables, name: str, folder: str | None) -> bool:
 
 
 def _bare(path: str) -> str:
+    """``path`` without a ``file:`` scheme; a relative local path made absolute, as Spark reads it."""
     for scheme in ("file://", "file:"):
         if path.startswith(scheme):
             return path[len(scheme):].rstrip("/")
+    if "://" not in path and not path.startswith("/"):
+        return os.path.abspath(path)
     return path.rstrip("/")
 
 

@@ -68,6 +68,7 @@ def test_a_run_tells_which_tables_it_reads_from_a_folder(spark, sf001, scratch):
     assert reads_under(t, "order_product", f"file:{sf001}/")
     assert not reads_under(t, "order_product", f"{sf001}/order_product")
     assert not reads_under(t, "order_product", scratch)
+    assert reads_under(t, "order_product", os.path.relpath(sf001))
     stored = f"{scratch}/store/daily_settlement"
     spark.read.parquet(t.path("daily_settlement")).write.parquet(stored)
     taken = t.take(Tables(spark, f"{scratch}/store", suffix=""), "daily_settlement")
