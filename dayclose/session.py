@@ -54,7 +54,7 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    if warehouse.startswith("file:") and not sc.master.startswith("local"):
+    if machine_local(warehouse, sc.master):
         raise ValueError("set spark.checkpoint.dir to a folder every executor can read (the SQL warehouse "
                          f"{warehouse} is on the local file system)")
     root = f"{warehouse}/_dayclose"
@@ -62,6 +62,11 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def machine_local(folder: str, master: str) -> bool:
+    """Whether ``folder`` is on one machine's own disk while jobs run on a cluster."""
+    return folder.startswith("file:") and not master.startswith("local")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

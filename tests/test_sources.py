@@ -79,3 +79,12 @@ def test_a_run_tells_which_tables_it_reads_from_a_folder(spark, sf001, scratch):
     assert given.source("daily_settlement") is None
     assert reads_under(given, "daily_settlement", f"{scratch}/store")
     assert not reads_under(given, "daily_settlement", f"{scratch}/elsewhere")
+
+
+def test_a_local_folder_is_shared_only_in_local_mode():
+    from dayclose.session import machine_local
+
+    assert machine_local("file:/srv/spark-warehouse", "spark://head:7077")
+    assert machine_local("file:/srv/spark-warehouse", "yarn")
+    assert not machine_local("file:/srv/spark-warehouse", "local[8]")
+    assert not machine_local("s3a://bucket/warehouse", "yarn")
