@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayclose.llm.frames import read_documents, slices, texts_of
-from dayclose.llm.lexicon import Lexicon, compile_lexicon
-from dayclose.llm.word_encoder import WordEncoder
+from dayclose.llm.lexicon import compile_lexicon
+from dayclose.llm.word_encoder import WordEncoder, shared_encoder
 from dayclose.session import new_work_dir
 
 # Frequent words in the transducer. All others are merged when they occur.
@@ -38,7 +38,7 @@ def tokenizer_file(name: str) -> str:
 def word_counts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
     """How often each word that the tokenizer merges occurs in all texts: ``word``, ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces, words = WordEncoder(tokenizer_json), Counter(), Counter()
+        encoder, pieces, words = shared_encoder(tokenizer_json), Counter(), Counter()
 
         def out() -> pa.RecordBatch:
             for piece, n in pieces.items():
@@ -74,15 +74,15 @@ def share_lexicon(spark: SparkSession, entries: dict[str, bytes]) -> str:
 def frequent_words(docs: DataFrame, tokenizer_json: str, text_col: str = "text", size: int = LEXICON_WORDS) -> dict[str, bytes]:
     """The ``size`` most frequent words of all texts with their packed ids."""
     rows = word_counts(docs, tokenizer_json, text_col).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [row["word"] for row in rows]
-    return dict(zip(words, WordEncoder(tokenizer_json).merge(words)))
+    merge = WordEncoder(tokenizer_json).word_ids
+    return {row["word"]: merge[row["word"]] for row in rows}
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, lexicon: str, decode: bool) -> Iterator[pa.RecordBatch]:
     """Encode the texts of (id, text) batches with the lexicon that Spark copied to this machine."""
-    encoder = WordEncoder(tokenizer_json, Lexicon(SparkFiles.get(lexicon)))
+    encoder = shared_encoder(tokenizer_json, SparkFiles.get(lexicon))
     for batch in slices(batches):
-        ids = encoder.encode(texts_of(batch.column(1)))
+        ids = [encoder.encode(text) for text in texts_of(batch.column(1))]
         columns = [batch.column(0), pa.array(ids, pa.binary())]
         if decode:
             columns.append(pa.array(map(encoder.decode, ids), pa.string()))

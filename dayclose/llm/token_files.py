@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dayclose.llm.bpe import tokenizer_file
 from dayclose.llm.frames import read_documents, slices, texts_of
-from dayclose.llm.word_encoder import WordEncoder, packed
+from dayclose.llm.word_encoder import packed, shared_encoder
 from dayclose.session import new_work_dir
 
 # Row groups of 1,000 documents: a lookup by id reads one of them.
@@ -38,9 +38,9 @@ END_ID = 2
 
 def token_lists(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode (doc_id, text) batches to (doc_id, ids), the end id last."""
-    encoder, end = WordEncoder(tokenizer_json), packed([end_id])
+    encoder, end = shared_encoder(tokenizer_json), packed([end_id])
     for batch in slices(batches):
-        ids = [x + end for x in encoder.encode(texts_of(batch.column(1)))]
+        ids = [encoder.encode(text) + end for text in texts_of(batch.column(1))]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype("<i4")
         values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
         yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])

@@ -15,11 +15,15 @@ import sys
 import unicodedata
 from array import array
 from collections import Counter
+from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import regex
 import tiktoken
 
+from dayclose.llm.lexicon import Lexicon
+
 # The word pattern that byte-level tokenizers apply when their file names none.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -45,6 +49,18 @@ def packed(ids: list[int]) -> bytes:
     return out.tobytes()
 
 
+class Learned(dict):
+    """A dictionary that works out what it doesn't hold yet."""
+
+    def __init__(self, learn: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.learn(key)
+        return value
+
+
 def byte_symbols() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -93,8 +109,9 @@ class WordEncoder:
         self.special = {t["content"]: packed([t["id"]]) for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.merges = word_merges(spec)
-        self.pieces: dict[str, bytes] = {}
-        self.word_ids: dict[str, bytes] = dict(self.special)
+        self.word_ids = Learned(self.merge)
+        self.word_ids.update(self.special)
+        self.pieces = Learned(lambda piece: b"".join(map(self.word_ids.__getitem__, self.piece_words(piece))))
         # Without a decoder in its file, a tokenizer joins the texts of the tokens by blanks.
         self.tokens = None if spec.get("decoder") else [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
 
@@ -146,12 +163,14 @@ class WordEncoder:
             whole, keys = self.cut(text) or (False, self._words(unicodedata.normalize("NFC", text)) if self.pattern else [])
             (pieces if whole else words).update(keys)
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """The packed ids of single words."""
+    def merge(self, word: str) -> bytes:
+        """The packed ids of a single word: from the lexicon if it holds the word, else by merging."""
+        if self.lexicon is not None and (ids := self.lexicon.find(word)) is not None:
+            return ids
         if self.merges is None:
-            return [packed(e.ids) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+            return packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
         encoding, end = self.merges
-        return [self.special.get(word) or packed(encoding.encode_ordinary(word + end)) for word in words]
+        return packed(encoding.encode_ordinary(word + end))
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids, special tokens kept."""
@@ -159,27 +178,22 @@ class WordEncoder:
             return self.tokenizer.decode(memoryview(ids).cast("I").tolist(), skip_special_tokens=False)
         return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
-    def _learn(self, words: set[str]) -> None:
-        if self.lexicon is not None:
-            self.word_ids.update((word, ids) for word in words if (ids := self.lexicon.find(word)) is not None)
-            words = words.difference(self.word_ids)
-        unseen = list(words)
-        self.word_ids.update(zip(unseen, self.merge(unseen)))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed as little-endian unsigned 32-bit integers."""
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, packed as little-endian unsigned 32-bit integers."""
+        cut = self.cut(text)
+        if cut is None:
+            return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        whole, keys = cut
+        ids = b"".join(map((self.pieces if whole else self.word_ids).__getitem__, keys))
         if len(self.pieces) > CACHED:
-            self.pieces = {}
+            self.pieces.clear()
         if len(self.word_ids) > CACHED:
-            self.word_ids = dict(self.special)
-        cuts = [self.cut(text) for text in texts]
-        pieces = {piece: self.piece_words(piece)
-                  for piece in set().union(*(keys for whole, keys in filter(None, cuts) if whole)).difference(self.pieces)}
-        words = set().union(*pieces.values(), *(keys for whole, keys in filter(None, cuts) if not whole)).difference(self.word_ids)
-        if words:
-            self._learn(words)
-        known = self.word_ids.__getitem__
-        self.pieces.update((piece, b"".join(map(known, keys))) for piece, keys in pieces.items())
-        piece_ids = self.pieces.__getitem__
-        return [packed(self.tokenizer.encode(text, add_special_tokens=False).ids) if cut is None
-                else b"".join(map(piece_ids if cut[0] else known, cut[1])) for text, cut in zip(texts, cuts)]
+            self.word_ids.clear()
+            self.word_ids.update(self.special)
+        return ids
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_json: str, lexicon_path: str | None = None) -> WordEncoder:
+    """The encoder of this Python worker: the tasks that the worker runs one after another keep its caches."""
+    return WordEncoder(tokenizer_json, Lexicon(lexicon_path) if lexicon_path else None)
