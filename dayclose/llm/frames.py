@@ -36,3 +36,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
 def texts_of(column: pa.Array) -> list[str]:
     """Texts of an Arrow column; null is the empty text."""
     return ["" if text is None else text for text in column.to_pylist()]
+
+
+def with_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add ``_id`` and ``_text_hash``, which find a row again in a later join. Rows with both alike are repeats."""
+    return docs.withColumns({"_id": F.coalesce(F.col(id_col), F.lit(NULL_ID)), "_text_hash": F.xxhash64(F.col(text_col))})
