@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayclose.llm.components import connected_components
-from dayclose.llm.frames import read_documents, slices, texts_of, with_key
+from dayclose.llm.frames import NULL_ID, read_documents, slices, texts_of, with_key
 from dayclose.session import freeze
 
 SHINGLE_WORDS = 3
@@ -167,4 +167,6 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document id of its near-duplicate group."""
     groups = freeze(near_groups(read_documents(spark, sf_dir)), "groups")
     smallest = groups.groupBy("root").agg(F.min("_id").alias("component_id"))
-    return groups.join(smallest, "root").select(F.col("_id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    stored_id = lambda c: F.nullif(F.col(c), F.lit(NULL_ID))
+    return groups.join(smallest, "root").select(stored_id("_id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                                                stored_id("component_id").alias("component_id"))
