@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from dayclose.llm.frames import read_documents, slices, texts_of
 from dayclose.llm.lexicon import compile_lexicon
 from dayclose.llm.word_encoder import WordEncoder, shared_encoder
-from dayclose.session import new_work_dir
+from dayclose.session import freeze, new_work_dir
 
 # Frequent words in the transducer. All others are merged when they occur.
 LEXICON_WORDS = 131_072
@@ -72,10 +72,21 @@ def share_lexicon(spark: SparkSession, entries: dict[str, bytes]) -> str:
 
 
 def frequent_words(docs: DataFrame, tokenizer_json: str, text_col: str = "text", size: int = LEXICON_WORDS) -> dict[str, bytes]:
-    """The ``size`` most frequent words of all texts with their packed ids."""
-    rows = word_counts(docs, tokenizer_json, text_col).orderBy(F.desc("n"), "word").limit(size).collect()
+    """The most frequent words of all texts, at most ``size``, with their packed ids.
+
+    A few hundred frequency classes tell from which count on words are taken, so no more than those
+    words ever reach the driver.
+    """
+    counts = freeze(word_counts(docs, tokenizer_json, text_col), "word-counts").withColumn("class", F.floor(F.log2("n") * 16))
+    least, words = None, 0
+    for row in sorted(counts.groupBy("class").count().collect(), reverse=True):
+        words += row["count"]
+        if words > size:
+            break
+        least = row["class"]
     merge = WordEncoder(tokenizer_json).word_ids
-    return {row["word"]: merge[row["word"]] for row in rows}
+    taken = [] if least is None else counts.where(F.col("class") >= least).select("word").collect()
+    return {row["word"]: merge[row["word"]] for row in taken}
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_json: str, lexicon: str, decode: bool) -> Iterator[pa.RecordBatch]:
