@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dayclose.llm.bpe import tokenizer_file
 from dayclose.llm.frames import read_documents, slices, texts_of
 from dayclose.llm.word_encoder import packed, shared_encoder
-from dayclose.session import new_work_dir
+from dayclose.session import freeze, new_work_dir
 
 # Row groups of 1,000 documents: a lookup by id reads one of them.
 ORC_OPTIONS = {
@@ -29,7 +29,7 @@ ORC_OPTIONS = {
     "orc.create.index": "true",
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(64 << 20),
-    "compression": "zstd",
+    "compression": "lz4",
 }
 
 # Ends each document in the files.
@@ -85,10 +85,10 @@ def token_positions(stored: DataFrame) -> DataFrame:
     Token counts are first summed for each file, so no task adds up more than one file's documents.
     """
     kind = stored.schema["doc_id"].dataType.simpleString()
-    rows = stored.select("part", "doc_id", "ids").mapInArrow(
-        list_digests, f"part int, row long, doc_id {kind}, n_tokens long, ids_crc32 long")
+    rows = freeze(stored.select("part", "doc_id", "ids").mapInArrow(
+        list_digests, f"part int, row long, doc_id {kind}, n_tokens long, ids_crc32 long"), "token-counts")
     before = F.coalesce(F.sum("in_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = stored.groupBy("part").agg(F.sum(F.size("ids").cast("long")).alias("in_part")).select("part", before.alias("before"))
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("in_part")).select("part", before.alias("before"))
     in_file = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(F.col("doc_id").asc_nulls_first(), "row"))
     return rows.withColumn("up_to", in_file).join(parts, "part").select(
         "doc_id", (F.col("before") + F.col("up_to") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")

@@ -26,22 +26,28 @@ PAIR_ROUNDS = 2
 # Stands for a part of the text that no window can hold.
 FAR = 1 << 40
 
+NONE = np.uint64(2**64 - 1)
+
 
 def symbols(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The names that recompression gives, and from where to where the tokens reach that decide each of them."""
-    start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
-    end = np.r_[start[1:], len(tokens)]
+    start = np.concatenate([[0], np.flatnonzero(tokens[1:] != tokens[:-1]) + 1])
+    end = np.append(start[1:], len(tokens))
     names = joined(tokens[start], (end - start).astype(np.uint64), 5)
     # A run is known by the tokens before and after it.
-    low, high = np.r_[-FAR, start[1:] - 1], np.r_[end[:-1] + 1, FAR]
+    low, high = start - 1, end + 1
+    low[0], high[-1] = -FAR, FAR
     for level in range(PAIR_ROUNDS):
         right = (names >> np.uint64(17 + level) & np.uint64(1)).astype(bool)
-        pairs = ~right[:-1] & right[1:]
-        first, second = np.r_[pairs, False], np.r_[False, pairs]
+        first, second = np.zeros((2, len(names)), bool)
+        np.logical_and(~right[:-1], right[1:], out=first[:-1])
+        second[1:] = first[:-1]
         # A left name that stays alone is known by the next one, a right name by the one before.
-        low = np.where(right & ~second, np.r_[-FAR, low[:-1]], low)
-        high = np.where(first | ~right, np.r_[high[1:], FAR], high)
-        names = np.where(first, joined(names, np.r_[names[1:], names[:1]], level), names)
+        alone_right = right & ~second
+        before, after = np.roll(low, 1), np.roll(high, -1)
+        before[0], after[-1] = -FAR, FAR
+        low, high = np.where(alone_right, before, low), np.where(right, high, after)
+        names = np.where(first, joined(names, np.roll(names, -1), level), names)
         names, low, high = names[~second], low[~second], high[~second]
     return names, low, high
 
@@ -52,7 +58,7 @@ def word_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     n = len(words) - LENGTH + 1
     if n < 1:
         return NOTHING, NOTHING
-    tokens = np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
+    tokens = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     two = joined(tokens[:-1], tokens[1:], 0)
     four = joined(two[:-2], two[2:], 1)
     eight = joined(four[:-4], four[4:], 2)
@@ -63,13 +69,13 @@ def word_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     names, low, high, room = names[inside], low[inside], high[inside], room[inside]
     names = joined(joined(four[low], four[high - 4], 4), names, 6)
     # best[r]: names that windows beginning up to r words before can hold.
-    best = np.full((LENGTH + 1, len(words) + 1), np.iinfo(np.uint64).max)
-    np.minimum.at(best, (room, low), names)
-    keys = best[LENGTH]
-    for r in range(LENGTH - 1, -1, -1):
-        keys = np.minimum(best[r], np.minimum(keys, np.r_[keys[1:], keys[-1:]]))
-    keys = keys[:n]
-    return hashes, np.where(keys == np.iinfo(np.uint64).max, hashes, keys)
+    best = np.full((LENGTH, len(words)), NONE)
+    np.minimum.at(best.reshape(-1), room * len(words) + low, names)
+    keys = best[LENGTH - 1]
+    for r in range(LENGTH - 2, -1, -1):
+        np.minimum(keys[:-1], keys[1:], out=keys[:-1])
+        np.minimum(keys, best[r], out=keys)
+    return hashes, np.where(keys[:n] == NONE, hashes, keys[:n])
 
 
 def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,10 +84,12 @@ def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes, removed, kept = [], [], []
         for text, names, single in zip(texts_of(batch.column(1)), batch.column(2), batch.column(3)):
             words = text.encode().split()
-            gone = covered(repeated_windows(*word_windows(text), names, single), LENGTH, len(words))
             sizes.append(len(words))
-            removed.append(int(gone.sum()))
-            kept.append(b" ".join([word for word, out in zip(words, gone.tolist()) if not out]).decode())
+            if names.is_valid:
+                gone = covered(repeated_windows(*word_windows(text), names, single), LENGTH, len(words)).tolist()
+                words = [word for word, out in zip(words, gone) if not out]
+            removed.append(sizes[-1] - len(words))
+            kept.append(b" ".join(words).decode())
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                               ["doc_id", "n_words", "n_removed", "kept"])
 
