@@ -101,12 +101,3 @@ def refund_details(history: DataFrame, claims: DataFrame, lines: DataFrame, snap
     inputs = refund_inputs(history, completed_refunds(claims, first, last, include_next_midnight),
                            lines, snapshots, keep_amounts=True)
     return refund_rows(inputs)
-
-
-def booked_refunds(history: DataFrame, claims: DataFrame, lines: DataFrame, snapshots: DataFrame,
-                   headers: DataFrame, first: DateLike, last: DateLike,
-                   include_next_midnight: bool = False) -> DataFrame:
-    """Refund rows that settle: with a header, one per (header, line), latest record."""
-    inputs = refund_inputs(history, completed_refunds(claims, first, last, include_next_midnight),
-                           lines, snapshots, keep_amounts=True)
-    return refund_rows(latest_refund_per_line(attach_refund_header(inputs, headers)))

@@ -532,6 +532,18 @@ def _stored_ledger(t: Tables, first, last) -> DataFrame:
         .withColumnRenamed("daily_settlement_id", "settlement_id")
 
 
+def _stored_totals(t: Tables, first, last, measures) -> DataFrame:
+    """``measures`` of the stored details per header of the range.
+
+    Details are added up by header id before the headers are joined: the sums combine before
+    they are exchanged, so a header with very many details doesn't load one task.
+    """
+    details = t["daily_settlement_detail"].withColumnRenamed("daily_settlement_id", "settlement_id")
+    keys = H.find_settlements(t["daily_settlement"], first, last).select(*totals.HEADER_KEY)
+    summed = totals.aggregate(details, measures, ["settlement_id"])
+    return keys.join(summed, "settlement_id").select(*totals.HEADER_KEY, *[c for c in HEADER_COLUMNS if c in measures])
+
+
 def day_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored details of the range's headers with the header's seller and date."""
     t, first, last = _setup(spark, tables_dir)
@@ -546,7 +558,7 @@ SELECT daily_settlement_detail_id, daily_settlement_id, {R.LEDGER_COLUMNS} FROM
 def settlement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All twelve measures per stored header, netted from its stored details."""
     t, first, last = _setup(spark, tables_dir)
-    return totals.settlement_totals(_stored_ledger(t, first, last))
+    return _stored_totals(t, first, last, totals.all_measures())
 
 
 SETTLEMENT_TOTALS_SQL = f"""WITH {R.STORED_LEDGER.strip()}
@@ -557,7 +569,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 def order_claim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale rows as orders and every other ledger row as claims, per stored header."""
     t, first, last = _setup(spark, tables_dir)
-    return totals.order_claim_counts(_stored_ledger(t, first, last))
+    return _stored_totals(t, first, last, totals.count_measures())
 
 
 ORDER_CLAIM_COUNTS_SQL = f"""WITH {R.STORED_LEDGER.strip()}
@@ -568,7 +580,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 def net_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity sold minus quantity of every non-sale row, per stored header."""
     t, first, last = _setup(spark, tables_dir)
-    return totals.net_quantity(_stored_ledger(t, first, last))
+    return _stored_totals(t, first, last, totals.quantity_measure())
 
 
 NET_QUANTITY_SQL = f"""WITH {R.STORED_LEDGER.strip()}
@@ -579,7 +591,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 def net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each money measure summed with refunds negated, per stored header."""
     t, first, last = _setup(spark, tables_dir)
-    return totals.net_amounts(_stored_ledger(t, first, last))
+    return _stored_totals(t, first, last, totals.amount_measures())
 
 
 NET_AMOUNTS_SQL = f"""WITH {R.STORED_LEDGER.strip()}
@@ -590,7 +602,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 def claim_shipping_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extra delivery charged on refunds, per stored header."""
     t, first, last = _setup(spark, tables_dir)
-    return totals.claim_shipping_total(_stored_ledger(t, first, last))
+    return _stored_totals(t, first, last, totals.claim_shipping_measure())
 
 
 CLAIM_SHIPPING_TOTAL_SQL = f"""WITH {R.STORED_LEDGER.strip()}
@@ -642,6 +654,28 @@ SELECT settlement_id, seller_id, settlement_date, measure, stored,
 FROM side WHERE stored IS DISTINCT FROM coalesce(from_raw, CAST(0 AS DECIMAL(20,2)))"""
 
 
+def seller_payout_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each seller is paid for each settled day, negative balances carried to the next one."""
+    t = Tables(spark, tables_dir)
+    return reports.seller_payout_schedule(t["daily_settlement"])
+
+
+SELLER_PAYOUT_SCHEDULE_SQL = """WITH RECURSIVE days AS (
+  SELECT seller_id, settlement_date, SUM(total_settlement_amount) AS net,
+         ROW_NUMBER() OVER (PARTITION BY seller_id ORDER BY settlement_date) AS i
+  FROM daily_settlement GROUP BY seller_id, settlement_date),
+paid AS (
+  SELECT seller_id, settlement_date, net, i, CAST(0 AS DECIMAL(38,2)) AS brought FROM days WHERE i = 1
+  UNION ALL
+  SELECT d.seller_id, d.settlement_date, d.net, d.i, CAST(LEAST(p.brought + p.net, 0) AS DECIMAL(38,2))
+  FROM paid p JOIN days d ON d.seller_id = p.seller_id AND d.i = p.i + 1)
+SELECT seller_id, settlement_date, CAST(settlement_date + INTERVAL 1 DAY AS DATE) AS payout_date,
+       CAST(net AS DECIMAL(25,2)) AS net_amount, CAST(brought AS DECIMAL(25,2)) AS brought_forward,
+       CAST(GREATEST(brought + net, 0) AS DECIMAL(25,2)) AS payout_amount,
+       CAST(LEAST(brought + net, 0) AS DECIMAL(25,2)) AS carried_forward
+FROM paid"""
+
+
 def seller_period_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each seller's statement over the whole range from stored headers."""
     t, first, last = _setup(spark, tables_dir)
@@ -790,7 +824,7 @@ FROM sale_booked b WHERE NOT EXISTS (
 def apply_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored headers with netted totals of their stored details copied on; stored."""
     t, first, last = _setup(spark, tables_dir)
-    summed = totals.settlement_totals(_stored_ledger(t, first, last))
+    summed = _stored_totals(t, first, last, totals.all_measures())
     new_headers = H.apply_totals(t["daily_settlement"], summed, first, last)
     out = f"{new_work_dir(spark, 'apply_totals')}/daily_settlement"
     write_partitioned(new_headers, out)

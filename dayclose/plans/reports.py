@@ -6,7 +6,7 @@ state exactly what the run did or would do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayclose.functions.days import DateLike, check_range, date_lit
@@ -54,6 +54,31 @@ def moved_product_refunds(inputs: DataFrame, products: DataFrame, history: DataF
                           "record_seller_id"))
 
 
+def seller_payout_schedule(headers: DataFrame, delay_days: int = 1, first: DateLike | None = None,
+                           last: DateLike | None = None) -> DataFrame:
+    """Per seller and settled day, the amount paid ``delay_days`` later and the debt carried to the next day.
+
+    A seller is paid the day's net amount less what earlier days left negative. The debt after a day is
+    how far the running sum of net amounts lies below its highest value so far (at least 0), so no day
+    has to wait for the one before. Balances start at the seller's first stored day; ``first`` and ``last``
+    only choose which days are returned.
+    """
+    daily = headers.groupBy("seller_id", "settlement_date").agg(
+        F.coalesce(F.sum("total_settlement_amount"), F.lit(0)).cast("decimal(25,2)").alias("net_amount"))
+    so_far = Window.partitionBy("seller_id").orderBy("settlement_date")
+    money = lambda column: column.cast("decimal(25,2)")
+    summed = daily.withColumn("_sum", F.sum("net_amount").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+    top = F.greatest(F.max("_sum").over(so_far.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    carried = summed.withColumn("carried_forward", money(F.col("_sum") - top))
+    brought = carried.withColumn("brought_forward", F.coalesce(F.lag("carried_forward").over(so_far), money(F.lit(0))))
+    rows = brought.select("seller_id", "settlement_date", F.date_add("settlement_date", delay_days).alias("payout_date"), "net_amount",
+                          "brought_forward", money(F.greatest(F.col("brought_forward") + F.col("net_amount"), F.lit(0))).alias("payout_amount"),
+                          "carried_forward")
+    if first is not None:
+        rows = rows.where(F.col("settlement_date") >= date_lit(first))
+    return rows if last is None else rows.where(F.col("settlement_date") <= date_lit(last))
+
+
 def seller_period_statement(headers: DataFrame, sellers: DataFrame, first: DateLike, last: DateLike) -> DataFrame:
     """Each seller's stored headers of the range, summed into one statement row."""
     first, last = check_range(first, last)

@@ -33,7 +33,7 @@ from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, refunds, sales, totals
 from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS
 from dayclose.session import empty_frame, freeze
-from dayclose.sources.tables import Tables, reads_under, write_partitioned, write_table
+from dayclose.sources.tables import Tables, is_complete, read_table, reads_under, replace_days, write_partitioned, write_table
 
 STAGES = ("confirm", "headers", "sales", "refunds", "totals")
 
@@ -49,10 +49,26 @@ class SettlementRun:
     lines: DataFrame                # the order-line table's new state
     stage_frames: dict[str, tuple[DataFrame, DataFrame]] = field(default_factory=dict)
     out_dir: str | None = None
+    stored_counts: DataFrame | None = None
 
     def stage_counts(self) -> DataFrame:
-        """Rows in and out of each stage per day; every day and stage appears."""
-        return stage_counts(self)
+        """Rows in and out of each stage per day; every day and stage appears. Stored runs read them back."""
+        return stage_counts(self) if self.stored_counts is None else self.stored_counts
+
+
+def _finish_replacement(tables: Tables, out_dir: str | None) -> Tables:
+    """Complete the replacement of an order-line table in which an earlier run over this store stopped."""
+    path, staged = f"{out_dir}/order_product", f"{out_dir}/{NEXT_LINES}"
+    if not reads_under(tables, "order_product", out_dir and path) or is_complete(tables.spark, path) \
+            or not is_complete(tables.spark, staged):
+        return tables
+    write_table(tables.spark.read.parquet(staged), path, partition_by=None)
+    return tables.override("order_product", read_table(tables.spark, path, "order_product"), path)
+
+
+def _one_day_stamp(first: dt.date, last: dt.date, confirmed_at: dt.datetime | None) -> None:
+    if confirmed_at and first != last:
+        raise ValueError("confirmed_at is one moment, so it can be given for a single day only")
 
 
 def _confirmed_lines(tables: Tables, first: dt.date, last: dt.date,
@@ -111,13 +127,17 @@ INPUT_TABLES = ("order_product", "order_product_snapshot", "shop_orders", "produ
                 "claim_refund_history")
 
 
+# Beside a line table that a run replaces while reading it: the complete new state, written first.
+NEXT_LINES = "_order_product_next"
+
+
 def _staged_if_under(tables: Tables, name: str, df: DataFrame, folder: str | None) -> DataFrame:
     """``df`` (rows of table ``name``) itself, or a staged copy when this run will replace its files."""
     return freeze(df, "earlier") if reads_under(tables, name, folder) else df
 
 
-def _store(df: DataFrame, path: str, tables: Tables, partitioned: bool = True) -> None:
-    """Store a run output, replacing only the dates it holds when ``partitioned``.
+def _store(df: DataFrame, path: str, tables: Tables, days: tuple[dt.date, dt.date] | None = None) -> None:
+    """Store a run output by date, replacing the dates it holds or, with ``days``, the whole range.
 
     When the run reads an input table from the very folder it replaces (a
     rerun over its own outputs), the rows are staged in a separate folder
@@ -126,10 +146,28 @@ def _store(df: DataFrame, path: str, tables: Tables, partitioned: bool = True) -
     """
     if any(reads_under(tables, name, path) for name in INPUT_TABLES):
         df = freeze(df, "staged")
-    if partitioned:
-        write_partitioned(df, path)
+    if days:
+        replace_days(df, path, *days)
     else:
-        write_table(df, path, partition_by=None)
+        write_partitioned(df, path)
+
+
+def _store_lines(lines: DataFrame, out_dir: str, tables: Tables) -> None:
+    """Store the whole order-line table.
+
+    A run that reads the table it replaces first writes the new state beside it, so a complete copy
+    exists at any time; a rerun after a crash goes on from there.
+    """
+    path = f"{out_dir}/order_product"
+    if reads_under(tables, "order_product", path):
+        write_table(lines, f"{out_dir}/{NEXT_LINES}", partition_by=None)
+        lines = tables.spark.read.parquet(f"{out_dir}/{NEXT_LINES}")
+    write_table(lines, path, partition_by=None)
+
+
+def _stored_days(df: DataFrame, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of the range in the table where ``df`` was just stored, which has no file yet if no day had rows."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
 
 
 def _with_detail_ids(ledger: DataFrame) -> DataFrame:
@@ -152,6 +190,8 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     (line id, confirmation time) partitioned by day (``line_writes="changes"``).
     """
     first, last = check_range(first, last)
+    _one_day_stamp(first, last, confirmed_at)
+    tables = _finish_replacement(tables, out_dir)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     candidates, new, confirmed = _confirmed_lines(tables, first, last, confirmed_at)
 
@@ -174,9 +214,8 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     lines_new = _new_line_state(tables, new)
 
     if out_dir:
-        _store(ledger, f"{out_dir}/daily_settlement_detail", tables)
-        ledger = tables.spark.read.parquet(f"{out_dir}/daily_settlement_detail") \
-            .where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
+        _store(ledger, f"{out_dir}/daily_settlement_detail", tables, (first, last))
+        ledger = _stored_days(ledger, f"{out_dir}/daily_settlement_detail", first, last)
     else:
         ledger = freeze(ledger)
 
@@ -184,9 +223,8 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     headers = _totalled_headers(opened, summed)
     headers = headers.select(*HEADER_COLUMNS, stamp.alias("created_at"), stamp.alias("updated_at"))
     if out_dir:
-        _store(headers, f"{out_dir}/daily_settlement", tables)
-        headers = tables.spark.read.parquet(f"{out_dir}/daily_settlement") \
-            .where(F.col("settlement_date").between(date_lit(first), date_lit(last)))
+        _store(headers, f"{out_dir}/daily_settlement", tables, (first, last))
+        headers = _stored_days(headers, f"{out_dir}/daily_settlement", first, last)
 
     run = SettlementRun(first, last, headers.select(*HEADER_COLUMNS), ledger, lines_new, out_dir=out_dir)
     run.stage_frames = {
@@ -211,8 +249,10 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
     is bounded by the range), a repeated run with the same time replaces its
     own folder, and earlier runs' counts stay for comparison.
     """
-    counts = run.stage_counts().withColumn("run_id", F.lit(run_ts.strftime("%Y%m%dT%H%M%S")))
-    write_table(counts.coalesce(1), f"{out_dir}/_stage_counts", "run_id")
+    run_id = run_ts.strftime("%Y%m%dT%H%M%S")
+    counts = run.stage_counts()
+    write_table(counts.withColumn("run_id", F.lit(run_id)).repartition(1), f"{out_dir}/_stage_counts", "run_id")
+    run.stored_counts = tables.spark.read.schema(counts.schema).parquet(f"{out_dir}/_stage_counts/run_id={run_id}")
     if line_writes == "changes":
         changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
                              "settlement_date")
@@ -221,7 +261,7 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
     if line_writes == "months":
         _store_line_months(tables, new, out_dir)
     elif line_writes == "table":
-        _store(lines_new, f"{out_dir}/order_product", tables, partitioned=False)
+        _store_lines(lines_new, out_dir, tables)
     else:
         raise ValueError(f"line_writes must be 'table', 'months' or 'changes', not {line_writes!r}")
     run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
@@ -297,6 +337,8 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     matched to the re-opened headers.
     """
     first, last = check_range(first, last)
+    _one_day_stamp(first, last, confirmed_at)
+    tables = _finish_replacement(tables, out_dir)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     in_range = F.col("settlement_date").between(date_lit(first), date_lit(last))
     stored_headers = _staged_if_under(tables, "daily_settlement", tables["daily_settlement"], out_dir)
@@ -336,7 +378,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
 
     if out_dir:
         _store(merged, f"{out_dir}/daily_settlement_detail", tables)
-        merged = tables.spark.read.parquet(f"{out_dir}/daily_settlement_detail").where(in_range)
+        merged = _stored_days(merged, f"{out_dir}/daily_settlement_detail", first, last)
     else:
         merged = freeze(merged)
 
@@ -344,7 +386,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     refreshed = H.apply_totals(range_headers, summed, first, last)
     if out_dir:
         _store(refreshed, f"{out_dir}/daily_settlement", tables)
-        refreshed = tables.spark.read.parquet(f"{out_dir}/daily_settlement").where(in_range)
+        refreshed = _stored_days(refreshed, f"{out_dir}/daily_settlement", first, last)
 
     run = SettlementRun(first, last, refreshed.select(*HEADER_COLUMNS), merged, lines_new, out_dir=out_dir)
     run.stage_frames = {

@@ -50,14 +50,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000,
     """Insert the rows of ``df`` into ``table`` in batches.
 
     ``max_connections`` caps how many tasks write at once (the database's
-    connection limit), by coalescing partitions without a shuffle.
+    connection limit); the tasks that compute the rows stay as many as they are.
     """
-    out = df.coalesce(max_connections) if max_connections else df
+    out = df.repartition(max_connections) if max_connections else df
     out.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=properties or {})
-
-
-def with_day_filter(df: DataFrame, column: str, first: str, last: str) -> DataFrame:
-    """Keep rows whose ``column`` (a time) falls on a day of [first, last], pushed to the database."""
-    from dayclose.functions.days import in_days
-
-    return df.where(in_days(F.col(column), first, last))

@@ -8,12 +8,14 @@ range prune every other folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayclose.schemas import ALL_SCHEMAS
+from dayclose.session import freeze
 
 
 class Tables:
@@ -152,6 +154,36 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str = "settlement_
     write_table(df.hint("rebalance", partition_by), path, partition_by, replace="partitions")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last overwrite of the whole table at ``path`` has ended: Spark adds a marker file last."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def replace_days(df: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
+    """Store ``df`` partitioned by ``settlement_date`` so that it is all the table holds of [first, last].
+
+    A dynamic overwrite leaves dates alone that ``df`` has no rows for, so earlier rows of such days are
+    overwritten by an empty file each. The rows are staged first if the table has any of the days.
+    """
+    spark = df.sparkSession
+    if not exists(spark, path):
+        return write_partitioned(df, path)
+    in_days = F.col("settlement_date").between(F.lit(first), F.lit(last))
+    earlier = {row[0] for row in spark.read.parquet(path).where(in_days).select("settlement_date").distinct().collect()}
+    if earlier:
+        df = freeze(df, "staged")
+        earlier -= {row[0] for row in df.select("settlement_date").distinct().collect()}
+    write_partitioned(df, path)
+    for day in sorted(earlier):
+        df.where(F.lit(False)).drop("settlement_date").write.mode("overwrite").parquet(f"{path}/settlement_date={day}")
+
+
 def exact_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from dayclose.operators import totals
 from dayclose.schemas import DETAIL_SCHEMA, HEADER_COLUMNS
@@ -29,10 +30,17 @@ TOTAL_COLUMNS = ["seller_id", "settlement_date",
                  *[c for c in HEADER_COLUMNS if c not in ("settlement_id", "seller_id", "settlement_date")]]
 
 
-def running_totals(details: DataFrame, headers: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """The streaming aggregate: per (seller, day) totals of the details seen so far."""
-    keys = headers.select(F.col("settlement_id").alias("daily_settlement_id"), "seller_id", "settlement_date")
-    keyed = details.join(keys, "daily_settlement_id", "inner")
+def running_totals(details: DataFrame, headers: DataFrame | None, lateness: str = "2 days") -> DataFrame:
+    """The streaming aggregate: per (seller, day) totals of the details seen so far.
+
+    Details stored by a settlement run carry seller and day, so they need no ``headers`` and details of
+    days that begin while the stream runs count too. Others take both from the headers there are
+    when the stream starts.
+    """
+    keyed = details
+    if headers is not None:
+        keys = headers.select(F.col("settlement_id").alias("daily_settlement_id"), "seller_id", "settlement_date")
+        keyed = details.join(keys, "daily_settlement_id", "inner")
     timed = keyed.withColumn("event_time", F.col("settlement_date").cast("timestamp"))
     unique = (timed.withWatermark("event_time", lateness)
                    .dropDuplicates(["daily_settlement_detail_id", "event_time"]))
@@ -42,15 +50,18 @@ def running_totals(details: DataFrame, headers: DataFrame, lateness: str = "2 da
                   .select(*TOTAL_COLUMNS))
 
 
-def start(spark: SparkSession, details_path: str, headers: DataFrame, out_dir: str,
+def start(spark: SparkSession, details_path: str, headers: DataFrame | None, out_dir: str,
           lateness: str = "2 days", max_files_per_trigger: int | None = None,
           available_now: bool = True) -> StreamingQuery:
     """Start the job reading detail files from ``details_path``.
 
+    Without ``headers`` the details are those a settlement run stores, partitioned by day.
     ``out_dir`` holds the checkpoint and the written totals; restarting with
     the same ``out_dir`` resumes from the checkpoint.
     """
-    reader = spark.readStream.schema(DETAIL_SCHEMA)
+    schema = DETAIL_SCHEMA if headers is not None else \
+        StructType([*DETAIL_SCHEMA.fields, StructField("seller_id", LongType()), StructField("settlement_date", DateType())])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(details_path)
@@ -77,7 +88,7 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
                    .select("seller_id", "settlement_date", "_t.*"))
 
 
-def run_to_end(spark: SparkSession, details_path: str, headers: DataFrame, out_dir: str,
+def run_to_end(spark: SparkSession, details_path: str, headers: DataFrame | None, out_dir: str,
                lateness: str = "2 days", max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every detail file available now, then return the current totals."""
     query = start(spark, details_path, headers, out_dir, lateness, max_files_per_trigger)

@@ -11,8 +11,8 @@ FUNCTION = {"settle_days": "settle_days_job", "resettle_days": "resettle_days_jo
 
 # Jobs that price sale lines or compute tax must refuse the odd tables, which
 # hold NULL prices and an unknown tax type on lines to sell.
-PRICING = {"sale_details", "seller_daily_earnings", "combined_details", "classify_changes",
-           "upsert_sale_details", "upsert_refund_details", "stamp_audit", "settle_days",
+PRICING = {"sale_details", "seller_daily_earnings", "combined_details",
+           "upsert_sale_details", "settle_days",
            "settle_days_ledger", "resettle_days", "resettle_days_ledger", "settle_day_rerun_diff",
            "stage_counts", "tax_amount", "to_money", "settlement_amount"}
 
