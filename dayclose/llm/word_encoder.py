@@ -38,7 +38,7 @@ CONTROLS = re.compile(r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]")
 WIDE_GAPS = ("  ", " \n", "\n ", "\n\n", "\t", "\r")
 
 # Entries of each cache of a Python worker; a full cache starts again, which costs time and changes no result.
-CACHED = 700_000
+CACHED = 500_000
 
 
 def packed(ids: list[int]) -> bytes:
