@@ -22,10 +22,11 @@ from dayclose.schemas import HEADER_AMOUNTS, HEADER_COLUMNS, HEADER_COUNTS
 HEADER_ID_DAY_FACTOR = 10**12
 
 
-def confirmed_for_header(lines: DataFrame, first: DateLike, last: DateLike) -> DataFrame:
+def confirmed_for_header(lines: DataFrame, first: DateLike, last: DateLike,
+                         include_next_midnight: bool = False) -> DataFrame:
     """Lines confirmed on a day of the range that have a delivery time."""
     return assign_days(lines.where(F.col("delivery_completed_at").isNotNull()),
-                       "purchase_confirmed_at", first, last)
+                       "purchase_confirmed_at", first, last, include_next_midnight)
 
 
 def line_sellers(header_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayclose.functions.days import DateLike, check_range, date_lit, ntz
+from dayclose.numbering import number_rows
 from dayclose.schemas import DETAIL_AMOUNTS, DETAIL_SCHEMA, LEDGER_COLUMNS
 
 LEDGER_KEY = ["daily_settlement_id", "order_product_id", "settlement_status"]
@@ -143,14 +144,18 @@ def settle_new_ids(merged: DataFrame, stored_ids: DataFrame) -> DataFrame:
     line and status booked under another header (after the product changed
     owner between runs). Such a row takes a fallback id from a hash of its
     (header, line, status) in the negative range, which natural-key ids never
-    use. Only inserted rows are probed, against the id column of the whole
-    stored ledger; a fallback that still clashes, or two inserted rows with
-    one id, fail the run.
+    use. Only inserted rows are probed, against stored ids in their own range
+    and the negative one; a fallback that still clashes, or two inserted rows
+    with one id, fail the run. ``merged`` is read several times, so it should
+    be a stored frame.
     """
     key = "daily_settlement_detail_id"
-    taken = stored_ids.select(F.col(key).alias("_taken")).where(F.col("_taken").isNotNull())
     kept = merged.where(F.col("_was_stored"))
     inserted = merged.where(~F.col("_was_stored"))
+    low, high = inserted.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return merged
+    taken = stored_ids.select(F.col(key).alias("_taken")).where((F.col("_taken") < 0) | F.col("_taken").between(low, high))
     probe = inserted.join(taken, inserted[key] == taken["_taken"], "left")
     fallback = -F.pmod(F.xxhash64("daily_settlement_id", "order_product_id", "settlement_status"),
                        F.lit(2**62)) - 1
@@ -180,12 +185,8 @@ def ordered_lines(lines: DataFrame, after_id: int | None = None, limit: int | No
                   key: str = "order_product_id") -> DataFrame:
     """Lines by ascending id after a key, numbered 1, 2, ...; optionally the next ``limit``.
 
-    A page (``limit``) is a top-k. Numbering every line avoids a
-    single-partition window: approximate quantiles of the key (one small list
-    on the driver, as many values as shuffle partitions) cut the ids into
-    buckets of similar size; each bucket is numbered by a window partitioned
-    by bucket, and a bucket's offset is the count of all lower buckets, from
-    a table with one row per bucket.
+    A page (``limit``) is a top-k. All lines are numbered within ranges of ids
+    that are stored in order (see :func:`dayclose.numbering.number_rows`).
     """
     ids = lines.select(key).where(F.col(key).isNotNull())
     if after_id is not None:
@@ -193,14 +194,4 @@ def ordered_lines(lines: DataFrame, after_id: int | None = None, limit: int | No
     if limit is not None:
         top = ids.orderBy(key).limit(int(limit))
         return top.select(key, F.row_number().over(Window.orderBy(key)).cast("bigint").alias("position"))
-    parts = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    cuts = sorted({int(b) for b in ids.approxQuantile(key, [i / parts for i in range(1, parts)], 0.001)})
-    bounds = F.array(*[F.lit(b).cast("bigint") for b in cuts]) if cuts else F.array().cast("array<bigint>")
-    bucketed = ids.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col(key))))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    return (bucketed.withColumn("_local", local)
-                    .join(F.broadcast(offsets), "_bucket")
-                    .select(key, (F.col("_offset") + F.col("_local")).cast("bigint").alias("position")))
+    return number_rows(ids, (key,), into="position").withColumn("position", (F.col("position") + 1).cast("bigint"))

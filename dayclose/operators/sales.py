@@ -6,15 +6,15 @@ Its snapshot, order, product and the product's current seller must all exist
 Prices, discounts and tax type come from the snapshot, the commission rate
 from the product's current seller.
 
-Join plan: lines ⋈ snapshots and lines ⋉ orders are key-unique fact joins;
-products and sellers are dimensions that adaptive execution broadcasts when
-their measured size allows, and otherwise skew-splits the partition of a hot
-product or seller.
+Join plan: lines ⋈ snapshots and lines ⋉ orders are key-unique fact joins.
+Products and sellers are joined with each other first, so lines meet both in
+one join by product: adaptive execution broadcasts that side when its measured
+size allows, and otherwise splits the partition of a hot product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayclose.functions import money
@@ -35,6 +35,12 @@ def confirmed_for_sale(lines: DataFrame, first: DateLike, last: DateLike,
                        "purchase_confirmed_at", first, last, include_next_midnight)
 
 
+def product_rates(products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each product's current seller and that seller's commission rate."""
+    return (products.select("product_id", "seller_id")
+                    .join(sellers.select("seller_id", "commission_rate"), "seller_id", "inner"))
+
+
 def sale_inputs(sale_lines: DataFrame, snapshots: DataFrame, orders: DataFrame,
                 products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Snapshot prices, discounts, tax type and the current seller's rate per line."""
@@ -42,24 +48,21 @@ def sale_inputs(sale_lines: DataFrame, snapshots: DataFrame, orders: DataFrame,
         F.col("order_product_snapshot_id"), "quantity", "sell_price", "supply_price", "tax_type",
         "promotion_discount_amount", "coupon_discount_amount", "point_used_amount",
         "default_delivery_amount")
-    owners = products.select("product_id", "seller_id")
-    rates = sellers.select("seller_id", "commission_rate")
     lines = sale_lines.select("order_product_id", "order_id", "product_id",
                               "order_product_snapshot_id", "settlement_date")
     return (lines.join(snap, "order_product_snapshot_id", "inner")
                  .join(orders.select("order_id"), "order_id", "left_semi")
-                 .join(owners, "product_id", "inner")
-                 .join(rates, "seller_id", "inner")
+                 .join(product_rates(products, sellers), "product_id", "inner")
                  .select(*SALE_INPUT_COLUMNS))
 
 
-def price_sales(inputs: DataFrame) -> DataFrame:
-    """The COMPLETED ledger row of each sale input.
+# A line without one of these cannot be priced.
+REQUIRED_AMOUNTS = ["sell_price", "supply_price", "point_used_amount", "promotion_discount_amount",
+                    "coupon_discount_amount", "default_delivery_amount"]
 
-    Amounts are computed unrounded and each rounded once to cents. A NULL
-    price or deduction, or a tax type other than TAXABLE/TAX_FREE, fails the
-    job instead of letting a sum skip the line.
-    """
+
+def unrounded_amounts() -> tuple[Column, Column, Column, Column]:
+    """Sales, tax, commission and payout of a sale input, before rounding."""
     sales = money.sales_amount("sell_price", "quantity")
     tax = money.tax_amount("sell_price", "quantity", "tax_type")
     commission = money.commission_amount(
@@ -67,9 +70,18 @@ def price_sales(inputs: DataFrame) -> DataFrame:
     payout = money.settlement_amount(
         sales, "point_used_amount", "promotion_discount_amount", "coupon_discount_amount",
         "default_delivery_amount", commission, tax)
-    required = ["sell_price", "supply_price", "point_used_amount", "promotion_discount_amount",
-                "coupon_discount_amount", "default_delivery_amount"]
-    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
+    return sales, tax, commission, payout
+
+
+def price_sales(inputs: DataFrame) -> DataFrame:
+    """The COMPLETED ledger row of each sale input.
+
+    Amounts are computed unrounded and each rounded once to cents. A NULL
+    price or deduction, or a tax type other than TAXABLE/TAX_FREE, fails the
+    job instead of letting a sum skip the line.
+    """
+    sales, tax, commission, payout = unrounded_amounts()
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_AMOUNTS])
     checked_payout = F.when(missing == "", money.to_money(payout)).otherwise(F.raise_error(F.concat(
         F.lit("cannot price order line "), F.col("order_product_id").cast("string"),
         F.lit(": NULL "), missing)))

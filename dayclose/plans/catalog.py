@@ -25,9 +25,9 @@ from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, quality, refunds, sales, totals
 from dayclose.plans import reports
 from dayclose.plans import reference_sql as R
-from dayclose.plans.settle import resettle_days, settle_days
+from dayclose.plans.settle import confirmed_lines, resettle_days, settle_days
 from dayclose.schemas import HEADER_COLUMNS
-from dayclose.session import new_work_dir
+from dayclose.session import freeze, new_work_dir
 from dayclose.sources.tables import Tables, exact_glob, write_partitioned, write_table
 
 # Audit time used by jobs that report audit times, so their output is repeatable.
@@ -40,17 +40,21 @@ LEDGER_OUT = ["order_product_id", "settlement_status", "product_id", "order_id",
               "shipping_fee", "claim_shipping_fee", "commission_amount", "settlement_amount"]
 
 
-def full_span(t: Tables) -> tuple[dt.date, dt.date]:
-    """First and last day touched by deliveries, confirmations, claims or stored headers."""
-    return span_of((t["order_product"], "delivery_completed_at"),
-                   (t["order_product"], "purchase_confirmed_at"),
-                   (t["claim"], "completed_at"),
-                   (t["daily_settlement"], "settlement_date"))
+# The columns whose days a job can run over.
+DELIVERED = ("order_product", "delivery_completed_at")
+CONFIRMED = ("order_product", "purchase_confirmed_at")
+CLAIMED = ("claim", "completed_at")
+STORED = ("daily_settlement", "settlement_date")
 
 
-def _setup(spark: SparkSession, tables_dir: str) -> tuple[Tables, dt.date, dt.date]:
+def full_span(t: Tables, *columns: tuple[str, str]) -> tuple[dt.date, dt.date]:
+    """First and last day in ``columns``, or else in any of deliveries, confirmations, claims and stored headers."""
+    return span_of(*[(t[table], column) for table, column in columns or (DELIVERED, CONFIRMED, CLAIMED, STORED)])
+
+
+def _setup(spark: SparkSession, tables_dir: str, *columns: tuple[str, str]) -> tuple[Tables, dt.date, dt.date]:
     t = Tables(spark, tables_dir)
-    first, last = full_span(t)
+    first, last = full_span(t, *columns)
     return t, first, last
 
 
@@ -60,7 +64,7 @@ def _setup(spark: SparkSession, tables_dir: str) -> tuple[Tables, dt.date, dt.da
 
 def delivered_unconfirmed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines delivered on a settlement day and still unconfirmed."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, DELIVERED)
     return lifecycle.delivered_unconfirmed(t["order_product"], first, last).select(
         "order_product_id", "settlement_date")
 
@@ -70,7 +74,7 @@ DELIVERED_UNCONFIRMED_SQL = f"WITH {R.CONFIRMATION.strip()} SELECT order_product
 
 def confirmed_for_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines confirmed on a day that have a delivery time."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return H.confirmed_for_header(t["order_product"], first, last).select(
         "order_product_id", "product_id", "settlement_date")
 
@@ -82,7 +86,7 @@ FROM order_product WHERE purchase_confirmed_at IS NOT NULL AND delivery_complete
 
 def confirmed_for_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines confirmed on a day with status DELIVERED."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return sales.confirmed_for_sale(t["order_product"], first, last).select(
         "order_product_id", "settlement_date")
 
@@ -94,7 +98,7 @@ FROM order_product WHERE purchase_confirmed_at IS NOT NULL AND delivery_status =
 
 def completed_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund claims completed on a settlement day."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     return refunds.completed_refunds(t["claim"], first, last).select(
         "claim_id", "order_product_id", "settlement_date")
 
@@ -106,7 +110,7 @@ def in_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confirmations assigned to their settlement day."""
     from dayclose.functions.days import assign_days
 
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return assign_days(t["order_product"], "purchase_confirmed_at", first, last).select(
         "order_product_id", "settlement_date")
 
@@ -122,7 +126,7 @@ FROM order_product WHERE purchase_confirmed_at IS NOT NULL"""
 
 def claim_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidates for confirmation that no claim holds."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, DELIVERED)
     candidates = lifecycle.delivered_unconfirmed(t["order_product"], first, last)
     return lifecycle.claim_gate(candidates, t["claim"]).select("order_product_id", "settlement_date")
 
@@ -132,7 +136,7 @@ CLAIM_GATE_SQL = f"WITH {R.CONFIRMATION.strip()} SELECT order_product_id, settle
 
 def held_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered lines that claims keep unconfirmed, with their claim counts."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, DELIVERED)
     candidates = lifecycle.delivered_unconfirmed(t["order_product"], first, last)
     return lifecycle.held_lines(candidates, t["claim"])
 
@@ -145,9 +149,44 @@ GROUP BY c.order_product_id, c.settlement_date
 HAVING count(cl.completed_at) = 0"""
 
 
+def claim_release_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each line that open claims hold back would settle if it were released today."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED)
+    candidates = lifecycle.delivered_unconfirmed(t["order_product"], first, last)
+    return reports.claim_release_forecast(candidates, t["claim"], t["order_product_snapshot"], t["shop_orders"],
+                                          t["products"], t["seller"])
+
+
+CLAIM_RELEASE_FORECAST_SQL = f"""WITH {R.CONFIRMATION.strip()},
+claims AS (SELECT order_product_id, count(*) AS claims FROM claim GROUP BY order_product_id),
+priced AS (
+  SELECT c.order_product_id, c.settlement_date, n.claims, se.seller_id,
+         s.sell_price * coalesce(s.quantity, 0) AS sales,
+         CASE s.tax_type WHEN 'TAXABLE' THEN 0.03 WHEN 'TAX_FREE' THEN 0.00 END AS tax_rate,
+         (s.sell_price - s.supply_price) * coalesce(s.quantity, 0)
+           * CAST(coalesce(se.commission_rate, 0) AS DECIMAL(9,6)) * 0.01 AS commission,
+         s.point_used_amount + s.promotion_discount_amount + s.coupon_discount_amount
+           + s.default_delivery_amount AS deducted,
+         o.order_id IS NOT NULL AND se.seller_id IS NOT NULL AS known
+  FROM candidates c JOIN held h ON h.order_product_id = c.order_product_id
+  JOIN claims n ON n.order_product_id = c.order_product_id
+  JOIN order_product l ON l.order_product_id = c.order_product_id
+  LEFT JOIN order_product_snapshot s ON s.order_product_snapshot_id = l.order_product_snapshot_id
+  LEFT JOIN shop_orders o ON o.order_id = l.order_id
+  LEFT JOIN products p ON p.product_id = l.product_id
+  LEFT JOIN seller se ON se.seller_id = p.seller_id),
+settled AS (
+  SELECT *, CASE WHEN known THEN round(sales - deducted - commission - sales * tax_rate, 2) END AS payout FROM priced)
+SELECT order_product_id, settlement_date AS delivery_date, claims,
+       CASE WHEN payout IS NOT NULL THEN seller_id END AS seller_id,
+       CASE WHEN payout IS NOT NULL THEN CAST(sales AS DECIMAL(15,2)) END AS sales_amount,
+       CAST(payout AS DECIMAL(15,2)) AS settlement_amount
+FROM settled"""
+
+
 def confirm_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order-line table after confirming every day's purchases; stored and read back."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, DELIVERED)
     new_state = lifecycle.confirm_purchases(t["order_product"], t["claim"], first, last)
     out = f"{new_work_dir(spark, 'confirm_purchases')}/order_product"
     write_table(new_state, out, partition_by=None)
@@ -169,7 +208,7 @@ FROM order_product l LEFT JOIN kept k ON k.order_product_id = l.order_product_id
 
 def line_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current seller of each line confirmed on a day."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return H.line_sellers(H.confirmed_for_header(t["order_product"], first, last), t["products"])
 
 
@@ -178,7 +217,7 @@ LINE_SELLERS_SQL = f"WITH {R.active_sellers('order_product').strip()} SELECT ord
 
 def active_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sellers per day with their number of confirmed, delivery-timed lines."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return reports.active_for_range(t["order_product"], t["products"], first, last).select(
         "seller_id", "settlement_date", F.col("lines").cast("bigint"))
 
@@ -188,7 +227,7 @@ ACTIVE_SELLERS_SQL = f"WITH {R.active_sellers('order_product').strip()} SELECT s
 
 def missing_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active seller-days without a stored header."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     active = reports.active_for_range(t["order_product"], t["products"], first, last)
     return H.missing_headers(active, t["daily_settlement"])
 
@@ -201,7 +240,7 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_settlement h
 
 def empty_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One zeroed header per active seller-day."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return H.empty_headers(reports.active_for_range(t["order_product"], t["products"], first, last))
 
 
@@ -214,7 +253,7 @@ FROM active"""
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deterministic keys for the headers a run would add."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     active = reports.active_for_range(t["order_product"], t["products"], first, last)
     missing = H.missing_headers(active, t["daily_settlement"])
     return H.assign_header_ids(missing, t["daily_settlement"]).select(
@@ -229,7 +268,7 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_settlement h
 
 def open_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored headers plus zeroed headers for active seller-days without one; stored."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     active = reports.active_for_range(t["order_product"], t["products"], first, last)
     opened = H.open_headers(t["daily_settlement"], H.missing_headers(active, t["daily_settlement"]),
                             AUDIT_RUN_TS)
@@ -250,7 +289,7 @@ WHERE NOT EXISTS (SELECT 1 FROM daily_settlement h
 
 def find_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored headers of the whole date range, every seller."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return H.find_settlements(t["daily_settlement"], first, last).select(*HEADER_COLUMNS)
 
 
@@ -268,7 +307,7 @@ def _sale_inputs(t: Tables, first, last) -> DataFrame:
 
 def sale_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot prices and the current seller's rate for each line confirmed for sale."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return _sale_inputs(t, first, last)
 
 
@@ -281,7 +320,7 @@ FROM sale_inputs"""
 
 def sale_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line confirmed for sale priced as a COMPLETED ledger row."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return sales.price_sales(_sale_inputs(t, first, last)).select(*LEDGER_OUT)
 
 
@@ -290,7 +329,7 @@ SALE_DETAILS_SQL = f"WITH {R.sale_rows('order_product').strip()} SELECT * FROM s
 
 def attach_sale_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale inputs with the stored header of their seller and day."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return sales.attach_header(_sale_inputs(t, first, last), t["daily_settlement"]).select(
         "order_product_id", "settlement_id", "seller_id", "settlement_date")
 
@@ -303,7 +342,7 @@ FROM sale_inputs s JOIN daily_settlement h
 
 def seller_daily_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each seller earns per day from confirmed sales alone."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CONFIRMED)
     return reports.seller_daily_earnings(sales.price_sales(_sale_inputs(t, first, last)))
 
 
@@ -327,9 +366,7 @@ def _line_snapshots(t: Tables) -> DataFrame:
 
 
 def _line_rates(t: Tables) -> DataFrame:
-    owners = t["products"].select("product_id", "seller_id")
-    rates = t["seller"].select("seller_id", "commission_rate")
-    return _line_snapshots(t).join(owners, "product_id", "inner").join(rates, "seller_id", "inner")
+    return _line_snapshots(t).join(sales.product_rates(t["products"], t["seller"]), "product_id", "inner")
 
 
 def sales_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,7 +472,7 @@ def _refund_inputs(t: Tables, first, last, keep_amounts=False) -> DataFrame:
 
 def refund_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund records of completed refund claims with their line, snapshot and seller."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     return _refund_inputs(t, first, last)
 
 
@@ -446,7 +483,7 @@ SELECT claim_refund_history_id, claim_id, order_product_id, order_id, product_id
 
 def refund_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every refund record completed on a day as a REFUNDED ledger row."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     rows = refunds.refund_rows(_refund_inputs(t, first, last, keep_amounts=True))
     return rows.select("claim_refund_history_id", *LEDGER_OUT)
 
@@ -456,7 +493,7 @@ REFUND_DETAILS_SQL = f"WITH {R.REFUND_ROWS.strip()} SELECT * FROM refund_rows"
 
 def attach_refund_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refund inputs with the stored header of the snapshot seller on the day."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     return refunds.attach_refund_header(_refund_inputs(t, first, last), t["daily_settlement"]).select(
         "claim_refund_history_id", "order_product_id", "settlement_id", "seller_id", "settlement_date")
 
@@ -469,7 +506,7 @@ FROM refund_inputs r JOIN daily_settlement h
 
 def latest_refund_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One refund record per stored header and line: the highest record id."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     attached = refunds.attach_refund_header(_refund_inputs(t, first, last, keep_amounts=True),
                                             t["daily_settlement"])
     return refunds.latest_refund_per_line(attached).select(
@@ -490,10 +527,8 @@ QUALIFY row_number() OVER (PARTITION BY h.settlement_id, r.order_product_id
 
 def dropped_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed refunds lost because their seller has no header that day."""
-    from dayclose.plans.settle import _confirmed_lines
-
     t, first, last = _setup(spark, tables_dir)
-    _, _, confirmed = _confirmed_lines(t, first, last, None)
+    _, _, confirmed = confirmed_lines(t, first, last)
     active = H.active_sellers(H.line_sellers(H.confirmed_for_header(confirmed, first, last), t["products"]))
     return reports.dropped_refunds(_refund_inputs(t, first, last, keep_amounts=True), active)
 
@@ -509,7 +544,7 @@ GROUP BY r.seller_id, r.settlement_date"""
 
 def moved_product_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds charged to a seller other than the product's current owner."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     return reports.moved_product_refunds(_refund_inputs(t, first, last), t["products"],
                                          t["claim_refund_history"])
 
@@ -546,7 +581,7 @@ def _stored_totals(t: Tables, first, last, measures) -> DataFrame:
 
 def day_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored details of the range's headers with the header's seller and date."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return L.day_ledger(t["daily_settlement_detail"], t["daily_settlement"], first, last).select(
         "daily_settlement_detail_id", "daily_settlement_id", *LEDGER_OUT)
 
@@ -557,7 +592,7 @@ SELECT daily_settlement_detail_id, daily_settlement_id, {R.LEDGER_COLUMNS} FROM
 
 def settlement_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All twelve measures per stored header, netted from its stored details."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return _stored_totals(t, first, last, totals.all_measures())
 
 
@@ -568,7 +603,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 
 def order_claim_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale rows as orders and every other ledger row as claims, per stored header."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return _stored_totals(t, first, last, totals.count_measures())
 
 
@@ -579,7 +614,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 
 def net_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity sold minus quantity of every non-sale row, per stored header."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return _stored_totals(t, first, last, totals.quantity_measure())
 
 
@@ -590,7 +625,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 
 def net_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each money measure summed with refunds negated, per stored header."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return _stored_totals(t, first, last, totals.amount_measures())
 
 
@@ -601,7 +636,7 @@ FROM stored_ledger GROUP BY settlement_id, seller_id, settlement_date"""
 
 def claim_shipping_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extra delivery charged on refunds, per stored header."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return _stored_totals(t, first, last, totals.claim_shipping_measure())
 
 
@@ -678,7 +713,7 @@ FROM paid"""
 
 def seller_period_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each seller's statement over the whole range from stored headers."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     return reports.seller_period_statement(t["daily_settlement"], t["seller"], first, last)
 
 
@@ -755,8 +790,8 @@ def _upsert(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
     t, first, last = _setup(spark, tables_dir)
     sale_rows, refund_rows = _booked_against_stored(t, first, last)
     incoming, keep = (sale_rows, False) if which == "sale" else (refund_rows, True)
-    merged = L.settle_new_ids(L.upsert_details(t["daily_settlement_detail"], incoming, AUDIT_RUN_TS,
-                                               keep_tax_type=keep), t["daily_settlement_detail"])
+    changes = freeze(L.upsert_details(t["daily_settlement_detail"], incoming, AUDIT_RUN_TS, keep_tax_type=keep), "merged")
+    merged = L.settle_new_ids(changes, t["daily_settlement_detail"])
     stored = _store_details(spark, merged.drop("_was_stored", "_was_incoming"), t["daily_settlement"],
                             f"upsert_{which}_details")
     return stored.select(*DETAIL_OUT)
@@ -823,7 +858,7 @@ FROM sale_booked b WHERE NOT EXISTS (
 
 def apply_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored headers with netted totals of their stored details copied on; stored."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, STORED)
     summed = _stored_totals(t, first, last, totals.all_measures())
     new_headers = H.apply_totals(t["daily_settlement"], summed, first, last)
     out = f"{new_work_dir(spark, 'apply_totals')}/daily_settlement"
@@ -1253,10 +1288,8 @@ GROUP BY g.settlement_date, g.stage"""
 
 def dropped_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines a settlement from empty outputs confirms for sale but never pays, with the reason."""
-    from dayclose.plans.settle import _confirmed_lines
-
     t, first, last = _setup(spark, tables_dir)
-    _, _, confirmed = _confirmed_lines(t, first, last, None)
+    _, _, confirmed = confirmed_lines(t, first, last)
     active = H.active_sellers(H.line_sellers(H.confirmed_for_header(confirmed, first, last), t["products"]))
     return reports.dropped_sales(sales.confirmed_for_sale(confirmed, first, last), t["order_product_snapshot"],
                                  t["shop_orders"], t["products"], t["seller"], active)
@@ -1285,7 +1318,7 @@ SELECT * FROM checked WHERE reason IS NOT NULL"""
 
 def refund_seller_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed refunds whose record names a seller other than the snapshot seller charged."""
-    t, first, last = _setup(spark, tables_dir)
+    t, first, last = _setup(spark, tables_dir, CLAIMED)
     return reports.refund_seller_mismatch(_refund_inputs(t, first, last, keep_amounts=True),
                                           t["claim_refund_history"])
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayclose.functions.days import DateLike, check_range, date_lit
+from dayclose.functions.money import to_money
 from dayclose.operators import headers as H
-from dayclose.operators import totals
+from dayclose.operators import lifecycle, sales, totals
 from dayclose.schemas import HEADER_AMOUNTS
 
 # The measures a header's stored values are compared on (total_product_count
@@ -31,14 +32,39 @@ def seller_daily_earnings(priced: DataFrame) -> DataFrame:
 def dropped_refunds(inputs: DataFrame, active: DataFrame) -> DataFrame:
     """Refund records with no header for their seller that day, per seller and day.
 
-    Records without a seller are grouped under a NULL seller.
+    Records without a seller are grouped under a NULL seller. They are summed before the headers are
+    looked up, so a busy seller's records combine before any exchange.
     """
-    have = active.select("seller_id", "settlement_date", F.lit(True).alias("_has_header"))
-    joined = inputs.join(have, ["seller_id", "settlement_date"], "left")
-    lost = joined.where(F.col("_has_header").isNull())
-    return (lost.groupBy("seller_id", "settlement_date")
-                .agg(F.count(F.lit(1)).alias("records"),
-                     F.sum("refund_settlement_amount").cast("decimal(29,2)").alias("refund_settlement_amount")))
+    keys = ["seller_id", "settlement_date"]
+    summed = inputs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("refund_settlement_amount").cast("decimal(29,2)").alias("refund_settlement_amount"))
+    return summed.join(active.select(*keys), keys, "left_anti")
+
+
+def claim_release_forecast(candidates: DataFrame, claims: DataFrame, snapshots: DataFrame, orders: DataFrame,
+                           products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Lines that open claims hold back, with the sale and payout each would settle if released now.
+
+    ``candidates`` are lines delivered and unconfirmed. Amounts are those of a sale detail. A line that
+    could not be priced (a missing snapshot, order, product or seller, a NULL price or deduction, or an
+    unknown tax type) stays, with NULL seller and amounts. Refunds the claims may lead to are not deducted.
+    """
+    holds = lifecycle.claim_holds(claims).where(F.col("completed") == 0).select("order_product_id", "claims")
+    held = candidates.select("order_product_id", "order_id", "product_id", "order_product_snapshot_id",
+                             F.col("settlement_date").alias("delivery_date")).join(holds, "order_product_id")
+    snap = snapshots.select("order_product_snapshot_id", "quantity", "tax_type", *sales.REQUIRED_AMOUNTS)
+    inputs = (held.join(snap, "order_product_snapshot_id", "left")
+                  .join(orders.select("order_id", F.lit(True).alias("_order")), "order_id", "left")
+                  .join(sales.product_rates(products, sellers), "product_id", "left"))
+    priceable = F.col("_order") & F.col("seller_id").isNotNull() & F.col("tax_type").isin("TAXABLE", "TAX_FREE")
+    for column in sales.REQUIRED_AMOUNTS:
+        priceable = priceable & F.col(column).isNotNull()
+    sale, _, _, payout = sales.unrounded_amounts()
+    return inputs.select("order_product_id", "delivery_date", F.col("claims").cast("bigint").alias("claims"),
+                         F.when(priceable, F.col("seller_id")).alias("seller_id"),
+                         F.when(priceable, to_money(sale)).alias("sales_amount"),
+                         F.when(priceable, to_money(payout)).alias("settlement_amount"))
 
 
 def moved_product_refunds(inputs: DataFrame, products: DataFrame, history: DataFrame) -> DataFrame:

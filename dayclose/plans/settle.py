@@ -31,7 +31,7 @@ from dayclose.functions.days import DateLike, check_range, date_lit, in_days, nt
 from dayclose.operators import headers as H
 from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, refunds, sales, totals
-from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS
+from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS, REFUND, SALE
 from dayclose.session import empty_frame, freeze
 from dayclose.sources.tables import Tables, is_complete, read_table, reads_under, replace_days, write_partitioned, write_table
 
@@ -71,29 +71,31 @@ def _one_day_stamp(first: dt.date, last: dt.date, confirmed_at: dt.datetime | No
         raise ValueError("confirmed_at is one moment, so it can be given for a single day only")
 
 
-def _confirmed_lines(tables: Tables, first: dt.date, last: dt.date,
-                     confirmed_at: dt.datetime | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(candidates, newly confirmed, lines confirmed in the range after confirmation)."""
+def confirmed_lines(tables: Tables, first: dt.date, last: dt.date, confirmed_at: dt.datetime | None = None,
+                    include_next_midnight: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(candidates, newly confirmed, lines confirmed in the range after confirmation), all stored."""
     lines = tables["order_product"]
-    claims = tables["claim"]
+    held = lifecycle.held_line_ids(tables["claim"]).withColumn("_held", F.lit(True))
     # The creation time rides along so a month-stored line table can tell which months change.
-    candidates = lifecycle.delivered_unconfirmed(lines, first, last).select(
-        "order_product_id", "settlement_date", "created_at")
-    new = freeze(lifecycle.claim_gate(candidates, claims)
-                 .withColumn("new_confirmed_at", lifecycle.confirmation_stamp(confirmed_at)))
+    candidates = freeze(lifecycle.delivered_unconfirmed(lines, first, last, include_next_midnight)
+                        .join(held, "order_product_id", "left")
+                        .select("order_product_id", "settlement_date", "created_at",
+                                F.when(F.col("_held").isNull(), lifecycle.confirmation_stamp(confirmed_at)).alias("new_confirmed_at")),
+                        "candidates")
+    new = candidates.where(F.col("new_confirmed_at").isNotNull())
     # Only lines that can be confirmed in the range matter downstream: already
     # confirmed in it, or candidates. The OR reaches the Parquet scan.
-    relevant = lines.where(in_days("purchase_confirmed_at", first, last)
-                           | (in_days("delivery_completed_at", first, last)
+    relevant = lines.where(in_days("purchase_confirmed_at", first, last, include_next_midnight)
+                           | (in_days("delivery_completed_at", first, last, include_next_midnight)
                               & F.col("purchase_confirmed_at").isNull()))
     updated = (relevant.join(new.select("order_product_id", "new_confirmed_at"), "order_product_id", "left")
                        .withColumn("purchase_confirmed_at",
                                    F.coalesce("new_confirmed_at", "purchase_confirmed_at"))
                        .drop("new_confirmed_at")
-                       .where(in_days("purchase_confirmed_at", first, last)))
+                       .where(in_days("purchase_confirmed_at", first, last, include_next_midnight)))
     cols = ["order_product_id", "order_id", "product_id", "order_product_snapshot_id",
             "delivery_status", "purchase_confirmed_at", "delivery_completed_at"]
-    return candidates, new, updated.select(*cols)
+    return candidates, new, freeze(updated.select(*cols), "confirmed")
 
 
 def _new_line_state(tables: Tables, new: DataFrame) -> DataFrame:
@@ -103,21 +105,24 @@ def _new_line_state(tables: Tables, new: DataFrame) -> DataFrame:
                  .select(*lines.columns))
 
 
-def _priced_sales(tables: Tables, confirmed: DataFrame, first, last) -> tuple[DataFrame, DataFrame]:
-    sale_lines = sales.confirmed_for_sale(confirmed, first, last)
+def _priced_sales(tables: Tables, confirmed: DataFrame, first, last, include_next_midnight: bool) -> tuple[DataFrame, DataFrame]:
+    sale_lines = sales.confirmed_for_sale(confirmed, first, last, include_next_midnight)
     priced = sales.price_sales(sales.sale_inputs(sale_lines, tables["order_product_snapshot"],
                                                  tables["shop_orders"], tables["products"], tables["seller"]))
     return sale_lines, priced
 
 
-def _refund_inputs(tables: Tables, first, last) -> DataFrame:
+def _refund_inputs(tables: Tables, first, last, include_next_midnight: bool) -> DataFrame:
     """Refund records of the range with line, snapshot and amounts.
 
     They join the whole line and snapshot tables (a refund can be for any
     old order), so runs freeze them once for the ledger and the stage counts.
+    The claims are frozen too: with their true size known, Spark filters the
+    large tables by the claims' lines before it exchanges them.
     """
-    return refunds.refund_inputs(tables["claim_refund_history"],
-                                 refunds.completed_refunds(tables["claim"], first, last),
+    claims = freeze(refunds.completed_refunds(tables["claim"], first, last, include_next_midnight)
+                    .select("claim_id", "order_product_id", "settlement_date"), "refund_claims")
+    return refunds.refund_inputs(tables["claim_refund_history"], claims,
                                  tables["order_product"], tables["order_product_snapshot"],
                                  keep_amounts=True)
 
@@ -176,7 +181,7 @@ def _with_detail_ids(ledger: DataFrame) -> DataFrame:
 
 def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str | None = None,
                 confirmed_at: dt.datetime | None = None, run_ts: dt.datetime | None = None,
-                line_writes: str = "table") -> SettlementRun:
+                line_writes: str = "table", include_next_midnight: bool = False) -> SettlementRun:
     """Settle every day of [first, last] from empty outputs.
 
     With ``out_dir`` the run stores ``daily_settlement`` and
@@ -188,21 +193,23 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     store rewrites only the months with a new confirmation
     (``line_writes="months"``); or only as ``order_product_confirmations``
     (line id, confirmation time) partitioned by day (``line_writes="changes"``).
+    With ``include_next_midnight``, for a run of one day, times of exactly
+    midnight after it count as that day's.
     """
-    first, last = check_range(first, last)
+    first, last = check_range(first, last, include_next_midnight)
     _one_day_stamp(first, last, confirmed_at)
     tables = _finish_replacement(tables, out_dir)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    candidates, new, confirmed = _confirmed_lines(tables, first, last, confirmed_at)
+    candidates, new, confirmed = confirmed_lines(tables, first, last, confirmed_at, include_next_midnight)
 
-    seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last), tables["products"])
+    seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last, include_next_midnight), tables["products"])
     active = H.active_sellers(seller_lines)
     empty_stored = empty_frame(tables.spark, "settlement_id bigint")
     opened = freeze(H.assign_header_ids(H.empty_headers(active), empty_stored).select(*HEADER_COLUMNS))
 
-    sale_lines, priced = _priced_sales(tables, confirmed, first, last)
+    sale_lines, priced = _priced_sales(tables, confirmed, first, last, include_next_midnight)
     sale_rows = sales.attach_sale_header(priced, opened)
-    refund_in = freeze(_refund_inputs(tables, first, last), "refund_inputs")
+    refund_in = freeze(_refund_inputs(tables, first, last, include_next_midnight), "refund_inputs")
     refund_rows = refunds.refund_rows(refunds.latest_refund_per_line(
         refunds.attach_refund_header(refund_in, opened)))
     ledger = _with_detail_ids(L.combined_details(sale_rows, refund_rows)) \
@@ -230,8 +237,8 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     run.stage_frames = {
         "confirm": (candidates, new),
         "headers": (seller_lines, opened),
-        "sales": (sale_lines, ledger.where(F.col("settlement_status") == "COMPLETED")),
-        "refunds": (refund_in, ledger.where(F.col("settlement_status") == "REFUNDED")),
+        "sales": (sale_lines, ledger.where(F.col("settlement_status") == SALE)),
+        "refunds": (refund_in, ledger.where(F.col("settlement_status") == REFUND)),
         "totals": (ledger, summed),
     }
     if out_dir:
@@ -322,7 +329,7 @@ def _totalled_headers(opened: DataFrame, summed: DataFrame) -> DataFrame:
 
 def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str | None = None,
                   confirmed_at: dt.datetime | None = None, run_ts: dt.datetime | None = None,
-                  line_writes: str = "table") -> SettlementRun:
+                  line_writes: str = "table", include_next_midnight: bool = False) -> SettlementRun:
     """Rerun days over the earlier headers and details in ``tables``.
 
     Existing headers stay and missing ones are added; new sale and refund
@@ -336,7 +343,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     header ids follow from seller and day, so details it already stored are
     matched to the re-opened headers.
     """
-    first, last = check_range(first, last)
+    first, last = check_range(first, last, include_next_midnight)
     _one_day_stamp(first, last, confirmed_at)
     tables = _finish_replacement(tables, out_dir)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
@@ -347,16 +354,16 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
         # A stored ledger is partitioned by its header's date: read only the settled days.
         stored_details = stored_details.where(in_range)
     stored_details = _staged_if_under(tables, "daily_settlement_detail", stored_details, out_dir)
-    candidates, new, confirmed = _confirmed_lines(tables, first, last, confirmed_at)
+    candidates, new, confirmed = confirmed_lines(tables, first, last, confirmed_at, include_next_midnight)
 
-    seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last), tables["products"])
+    seller_lines = H.line_sellers(H.confirmed_for_header(confirmed, first, last, include_next_midnight), tables["products"])
     missing = H.missing_headers(H.active_sellers(seller_lines), stored_headers)
     all_headers = H.open_headers(stored_headers, missing, run_ts)
     range_headers = freeze(all_headers.where(in_range))
 
-    sale_lines, priced = _priced_sales(tables, confirmed, first, last)
+    sale_lines, priced = _priced_sales(tables, confirmed, first, last, include_next_midnight)
     sale_rows = sales.attach_sale_header(priced, range_headers)
-    refund_in = freeze(_refund_inputs(tables, first, last), "refund_inputs")
+    refund_in = freeze(_refund_inputs(tables, first, last, include_next_midnight), "refund_inputs")
     refund_rows = refunds.refund_rows(refunds.latest_refund_per_line(
         refunds.attach_refund_header(refund_in, range_headers)))
     incoming = L.combined_details(sale_rows, refund_rows)
@@ -367,10 +374,12 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     existing = L.day_ledger(stored_details, range_headers, first, last)
     stored_ids = _staged_if_under(tables, "daily_settlement_detail",
                                   tables["daily_settlement_detail"].select("daily_settlement_detail_id"), out_dir)
-    merged = L.settle_new_ids(L.upsert_details(existing, incoming, run_ts, keep_tax_type="refunds"), stored_ids)
+    changes = freeze(L.upsert_details(existing, incoming, run_ts, keep_tax_type="refunds"), "merged")
+    merged = L.settle_new_ids(changes, stored_ids)
     keys = range_headers.select(F.col("settlement_id").alias("daily_settlement_id"), "seller_id",
                                 "settlement_date")
     merged = merged.drop("_was_stored", "_was_incoming").join(keys, "daily_settlement_id", "inner")
+    booked = changes.where(F.col("_was_incoming")).join(keys, "daily_settlement_id", "inner")
     detail_cols = ["daily_settlement_detail_id", "daily_settlement_id", *LEDGER_COLUMNS,
                    "created_at", "updated_at"]
     merged = merged.select(*detail_cols)
@@ -392,8 +401,8 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     run.stage_frames = {
         "confirm": (candidates, new),
         "headers": (seller_lines, missing),
-        "sales": (sale_lines, sale_rows),
-        "refunds": (refund_in, refund_rows),
+        "sales": (sale_lines, booked.where(F.col("settlement_status") == SALE)),
+        "refunds": (refund_in, booked.where(F.col("settlement_status") == REFUND)),
         "totals": (merged, summed),
     }
     if out_dir:

@@ -11,7 +11,8 @@ mode a value that does not parse fails the load, and ``FAILFAST`` fails it on
 a row with the wrong number of fields: a malformed row is never skipped.
 
 Fields may hold line breaks, so files are read with ``multiLine``; Spark then
-reads each file in one task, so large inputs should arrive as many files.
+reads each file in one task. Large files without line breaks in fields should be
+read with ``multi_line=False``, which splits them among tasks.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ READ_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -74,14 +74,14 @@ def normalize_null_tokens(df: DataFrame, cols: tuple[str, ...] | list[str] = NUL
     return df.withColumns({c: null_token(F.col(c)) for c in present})
 
 
-def read_csv_text(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read the files of one table as text columns bound by position."""
-    return spark.read.options(**READ_OPTIONS).schema(text_schema(table)).csv(path)
+    return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(text_schema(table)).csv(path)
 
 
-def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Load one input table from CSV with its declared types."""
-    return conform(normalize_null_tokens(read_csv_text(spark, path, table)), table)
+    return conform(normalize_null_tokens(read_csv_text(spark, path, table, multi_line)), table)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
