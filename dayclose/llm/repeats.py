@@ -10,6 +10,9 @@ run of windows with one key is a *stretch*, named by its first and last window.
    sends the single windows of just these stretches, which are compared in the same way.
 
 Rows are sorted by key and streamed, so a task holds one batch however many documents share a passage.
+Before that, each slice of documents settles what its own rows show: all but its first document with a
+stretch repeat it. These rows are spread over all tasks, so a passage that a third of all documents
+hold sends one row a slice to the task of its key.
 """
 
 from __future__ import annotations
@@ -50,6 +53,17 @@ def stretches(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, joined(joined(hashes[first], hashes[last], 5), (last - first).astype(np.uint64), 6)
 
 
+def sent(keys: np.ndarray, names: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    """Rows of a slice, with ``known`` set where the slice itself has the name in a document with a smaller id."""
+    order = np.argsort(names, kind="stable")
+    ordered, own = names[order], ids[order]
+    start = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(names) else np.empty(0, np.int64)
+    known = np.zeros(len(names), bool)
+    if 0 < len(start) < len(names):
+        known[order] = own > np.repeat(np.minimum.reduceat(own, start), np.diff(np.r_[start, len(names)]))
+    return pa.record_batch([keys.view(np.int64), names.view(np.int64), ids, pa.array(known)], ["key", "name", "_id", "known"])
+
+
 def send_stretches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     """(_id, text) batches to the key and name of each stretch."""
     for batch in slices(batches):
@@ -60,8 +74,8 @@ def send_stretches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Itera
             found.append((keys[first], names))
         counts = [len(names) for _, names in found]
         ids = np.repeat(batch.column(0).to_numpy(), counts)
-        keys, names = (np.concatenate([NOTHING, *part]).view(np.int64) for part in (zip(*found) if found else ((), ())))
-        yield pa.record_batch([keys, names, ids], ["key", "name", "_id"])
+        keys, names = (np.concatenate([NOTHING, *part]) for part in (zip(*found) if found else ((), ())))
+        yield sent(keys, names, ids)
 
 
 def send_windows(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
@@ -72,8 +86,8 @@ def send_windows(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterato
             hashes, keys = windows(text)
             found.append(np.unique(hashes[in_stretches(hashes, keys, values(names))]))
         ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
-        hashes = np.concatenate([NOTHING, *found]).view(np.int64)
-        yield pa.record_batch([hashes, np.zeros(len(hashes), np.int64), ids], ["key", "name", "_id"])
+        hashes = np.concatenate([NOTHING, *found])
+        yield sent(hashes, hashes, ids)
 
 
 def values(names: pa.ListScalar) -> np.ndarray:
@@ -87,23 +101,24 @@ def in_stretches(hashes: np.ndarray, keys: np.ndarray, names: np.ndarray) -> np.
 
 
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted (key, name, _id) batches to what the documents must know.
+    """Sorted (key, name, _id, known) batches to what the documents must know.
 
     ``repeated``: a document with a smaller id has this stretch. Otherwise its document is the first to
     have it, and the key has other stretches, with which it may share windows.
     """
-    held = np.empty((3, 0), np.int64)  # first rows of the latest key and of the latest name
+    held = np.empty((4, 0), np.int64)  # first rows of the latest key and of the latest name
     told = False  # whether the first of them is already in the result
     for batch in batches:
         if not batch.num_rows:
             continue
         n_held = held.shape[1]
-        key, name, ids = rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        fresh_rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64, copy=False) for c in batch.columns])
+        key, name, ids, known = rows = np.concatenate([held, fresh_rows], axis=1)
         new_key = np.r_[True, key[1:] != key[:-1]]
         new_name = new_key | np.r_[True, name[1:] != name[:-1]]
         name_start = np.flatnonzero(new_name)[np.cumsum(new_name) - 1]
         key_start = np.flatnonzero(new_key)[np.cumsum(new_key) - 1]
-        repeated = ids > ids[name_start]
+        repeated = (ids > ids[name_start]) | known.astype(bool)
         several = new_name & ~new_key
         open_ = several.copy()
         open_[key_start[several]] = True
@@ -117,7 +132,8 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def compared(rows: DataFrame) -> DataFrame:
-    return rows.repartition("key").sortWithinPartitions("key", "name", "_id").mapInArrow(
+    place = F.when(F.col("known"), F.xxhash64("name", "_id")).otherwise(F.col("key"))
+    return rows.repartition(place).sortWithinPartitions("key", "name", "_id").mapInArrow(
         compare, "_id long, name long, key long, repeated boolean")
 
 
@@ -128,10 +144,10 @@ def with_repeats(docs: DataFrame, windows: Windows) -> DataFrame:
     is smaller than any other; rows of one id don't repeat each other.
     """
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NULL_ID)).cast("long").alias("_id"), "text")
-    sent = "key long, name long, _id long"
-    found = freeze(compared(texts.select("_id", "text").mapInArrow(partial(send_stretches, windows=windows), sent)), "stretches")
+    row = "key long, name long, _id long, known boolean"
+    found = freeze(compared(texts.select("_id", "text").mapInArrow(partial(send_stretches, windows=windows), row)), "stretches")
     shared = found.where(~F.col("repeated")).groupBy("_id").agg(F.collect_set("name").alias("names"))
-    single = texts.select("_id", "text").join(shared, "_id").mapInArrow(partial(send_windows, windows=windows), sent)
+    single = texts.select("_id", "text").join(shared, "_id").mapInArrow(partial(send_windows, windows=windows), row)
     partly = freeze(compared(single).where("repeated").select("_id", "key"), "windows")
     whole = found.where("repeated").select("_id", "name", F.lit(None).cast("long").alias("key"))
     repeats = whole.union(partly.select("_id", F.lit(None).cast("long"), "key")).groupBy("_id").agg(
