@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayclose.llm.frames import read_documents, slices, texts_of
-from dayclose.llm.repeats import NOTHING, covered, joined, repeated_windows, with_repeats
+from dayclose.llm.repeats import NOTHING, covered, in_one_text, joined, of_each_text, repeated_windows, with_repeats
 
 LENGTH = 100
 
 
-def byte_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+def byte_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bucket of depth 100 of each suffix that is long enough, and the smallest one of depth 32 inside it."""
-    data = np.frombuffer(text.encode(), np.uint8)
+    encoded = [text.encode() for text in texts]
+    whole, counts = in_one_text(np.array([len(e) for e in encoded]), LENGTH)
+    data = np.frombuffer(b"".join(encoded), np.uint8)
     n = len(data) - LENGTH + 1
     if n < 1:
-        return NOTHING, NOTHING
+        return NOTHING, NOTHING, counts
     wide = data.astype(np.uint64)
     buckets = wide[:-3] | wide[1:-2] << np.uint64(8) | wide[2:-1] << np.uint64(16) | wide[3:] << np.uint64(24)
     for level, depth in enumerate((4, 8, 16)):
@@ -37,7 +39,7 @@ def byte_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     smallest = buckets
     for step in (1, 2, 4, 8, 16, 32):
         smallest = np.minimum(smallest[:-step], smallest[step:])
-    return hashes, np.minimum(smallest[:n], smallest[LENGTH - 32 - 63:][:n])
+    return hashes[whole[:n]], np.minimum(smallest[:n], smallest[LENGTH - 32 - 63:][:n])[whole[:n]], counts
 
 
 def repeated_inside(hashes: np.ndarray) -> np.ndarray:
@@ -54,9 +56,9 @@ def cut_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``with_repeats`` to the bytes that stay."""
     for batch in slices(batches):
         sizes, removed, spans, kept = [], [], [], []
-        for text, names, single in zip(texts_of(batch.column(1)), batch.column(2), batch.column(3)):
+        texts = texts_of(batch.column(1))
+        for text, (hashes, keys), names, single in zip(texts, of_each_text(texts, byte_windows), batch.column(2), batch.column(3)):
             data = np.frombuffer(text.encode(), np.uint8)
-            hashes, keys = byte_windows(text)
             gone = covered(repeated_windows(hashes, keys, names, single) | repeated_inside(hashes), LENGTH, len(data))
             sizes.append(len(data))
             removed.append(int(gone.sum()))

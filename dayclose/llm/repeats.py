@@ -28,8 +28,11 @@ from pyspark.sql import functions as F
 from dayclose.llm.frames import NULL_ID, slices, texts_of
 from dayclose.session import freeze
 
-# A text to the hashes and keys of its windows.
-Windows = Callable[[str], tuple[np.ndarray, np.ndarray]]
+# Texts to the hashes and keys of their windows, one text after the other, and how many each text has.
+Windows = Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+# Texts are handled together up to so many characters, as numpy is slow on single short ones.
+TOGETHER = 1 << 16
 
 ODD = [np.uint64(0x9E3779B97F4A7C15 ^ (0x632BE59BD9B4E019 * i & 0xFFFFFFFFFFFFFFFE)) for i in range(8)]
 
@@ -46,9 +49,40 @@ def joined(a: np.ndarray, b: np.ndarray, level: int) -> np.ndarray:
     return name
 
 
-def stretches(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys begins, and its name."""
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
+def groups(texts: list[str]) -> Iterator[list[str]]:
+    """Cut a list of texts into short lists; a long text stands alone."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        if at > start and size + len(text) > TOGETHER:
+            yield texts[start:at]
+            start, size = at, 0
+        size += len(text)
+    if start < len(texts):
+        yield texts[start:]
+
+
+def in_one_text(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For texts of ``sizes`` in a row: whether a window of ``length`` that begins at a place ends in the same text, and the count in each."""
+    counts = np.maximum(sizes - length + 1, 0)
+    return np.repeat(np.tile([True, False], len(sizes)), np.stack([counts, sizes - counts], axis=1).reshape(-1)), counts
+
+
+def of_each_text(texts: list[str], windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes and keys of the windows of each text."""
+    for group in groups(texts):
+        hashes, keys, counts = windows(group)
+        ends = np.cumsum(counts)
+        for start, end in zip(ends - counts, ends):
+            yield hashes[start:end], keys[start:end]
+
+
+def stretches(hashes: np.ndarray, keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys begins, and its name. With ``counts``, no run goes on into the next text."""
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    if counts is not None:
+        new[np.cumsum(counts)[:-1][np.cumsum(counts)[:-1] < len(keys)]] = True
+    first = np.flatnonzero(new)
     last = np.r_[first[1:], len(keys)] - 1 if len(keys) else first
     return first, joined(joined(hashes[first], hashes[last], 5), (last - first).astype(np.uint64), 6)
 
@@ -67,23 +101,20 @@ def sent(keys: np.ndarray, names: np.ndarray, ids: np.ndarray) -> pa.RecordBatch
 def send_stretches(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     """(_id, text) batches to the key and name of each stretch."""
     for batch in slices(batches):
-        found = []
-        for text in texts_of(batch.column(1)):
-            hashes, keys = windows(text)
-            first, names = stretches(hashes, keys)
-            found.append((keys[first], names))
-        counts = [len(names) for _, names in found]
-        ids = np.repeat(batch.column(0).to_numpy(), counts)
-        keys, names = (np.concatenate([NOTHING, *part]) for part in (zip(*found) if found else ((), ())))
-        yield sent(keys, names, ids)
+        found, ids = [], batch.column(0).to_numpy()
+        for texts in groups(texts_of(batch.column(1))):
+            hashes, keys, counts = windows(texts)
+            first, names = stretches(hashes, keys, counts)
+            found.append((keys[first], names, np.repeat(ids[:len(texts)], counts)[first]))
+            ids = ids[len(texts):]
+        yield sent(*map(np.concatenate, zip(*found)))
 
 
 def send_windows(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     """(_id, text, names) batches to the hashes of the windows in the named stretches."""
     for batch in slices(batches):
         found = []
-        for text, names in zip(texts_of(batch.column(1)), batch.column(2)):
-            hashes, keys = windows(text)
+        for (hashes, keys), names in zip(of_each_text(texts_of(batch.column(1)), windows), batch.column(2)):
             found.append(np.unique(hashes[in_stretches(hashes, keys, values(names))]))
         ids = np.repeat(batch.column(0).to_numpy(), [len(x) for x in found])
         hashes = np.concatenate([NOTHING, *found])

@@ -10,6 +10,7 @@ hashes of its whole windows verify them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayclose.llm.frames import read_documents, slices, texts_of
-from dayclose.llm.repeats import NOTHING, covered, joined, repeated_windows, with_repeats
+from dayclose.llm.repeats import NOTHING, covered, in_one_text, joined, of_each_text, repeated_windows, with_repeats
 
 LENGTH = 13
 PAIR_ROUNDS = 2
@@ -52,13 +53,17 @@ def symbols(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return names, low, high
 
 
-def word_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each 13 words in a row, and the smallest name that lies inside with all that decides it."""
-    words = text.encode().split()  # for bytes, white space is the six ASCII characters
-    n = len(words) - LENGTH + 1
+def word_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each 13 words in a row, and the smallest name that lies inside with all that decides it.
+
+    Both depend on the window alone, so texts are named in one go and windows across two texts left out.
+    """
+    words = [text.encode().split() for text in texts]  # for bytes, white space is the six ASCII characters
+    whole, counts = in_one_text(np.array([len(w) for w in words]), LENGTH)
+    n = len(whole) - LENGTH + 1
     if n < 1:
-        return NOTHING, NOTHING
-    tokens = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        return NOTHING, NOTHING, counts
+    tokens = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, len(whole))
     two = joined(tokens[:-1], tokens[1:], 0)
     four = joined(two[:-2], two[2:], 1)
     eight = joined(four[:-4], four[4:], 2)
@@ -69,24 +74,26 @@ def word_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     names, low, high, room = names[inside], low[inside], high[inside], room[inside]
     names = joined(joined(four[low], four[high - 4], 4), names, 6)
     # best[r]: names that windows beginning up to r words before can hold.
-    best = np.full((LENGTH, len(words)), NONE)
-    np.minimum.at(best.reshape(-1), room * len(words) + low, names)
+    best = np.full((LENGTH, len(tokens)), NONE)
+    np.minimum.at(best.reshape(-1), room * len(tokens) + low, names)
     keys = best[LENGTH - 1]
     for r in range(LENGTH - 2, -1, -1):
         np.minimum(keys[:-1], keys[1:], out=keys[:-1])
         np.minimum(keys, best[r], out=keys)
-    return hashes, np.where(keys[:n] == NONE, hashes, keys[:n])
+    return hashes[whole[:n]], np.where(keys[:n] == NONE, hashes, keys[:n])[whole[:n]], counts
 
 
 def cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``with_repeats`` to the words that stay."""
     for batch in slices(batches):
         sizes, removed, kept = [], [], []
-        for text, names, single in zip(texts_of(batch.column(1)), batch.column(2), batch.column(3)):
+        texts = texts_of(batch.column(1))
+        windows = of_each_text([text for text, names in zip(texts, batch.column(2)) if names.is_valid], word_windows)
+        for text, names, single in zip(texts, batch.column(2), batch.column(3)):
             words = text.encode().split()
             sizes.append(len(words))
             if names.is_valid:
-                gone = covered(repeated_windows(*word_windows(text), names, single), LENGTH, len(words)).tolist()
+                gone = covered(repeated_windows(*next(windows), names, single), LENGTH, len(words)).tolist()
                 words = [word for word, out in zip(words, gone) if not out]
             removed.append(sizes[-1] - len(words))
             kept.append(b" ".join(words).decode())
