@@ -1328,3 +1328,112 @@ SELECT r.claim_refund_history_id, r.settlement_date, r.seller_id AS charged_sell
        h.seller_id AS record_seller_id, r.refund_settlement_amount
 FROM refund_inputs r JOIN claim_refund_history h ON h.claim_refund_history_id = r.claim_refund_history_id
 WHERE r.seller_id IS NOT NULL AND h.seller_id IS NOT NULL AND r.seller_id <> h.seller_id"""
+
+
+def refund_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds dropped because their seller had no header that day, charged to the seller's next settled day."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    _, _, confirmed = confirmed_lines(t, first, last)
+    active = H.active_sellers(H.line_sellers(H.confirmed_for_header(confirmed, first, last), t["products"]))
+    return reports.refund_carryover(_refund_inputs(t, first, last, keep_amounts=True), active)
+
+
+REFUND_CARRYOVER_SQL = f"""WITH {R.CONFIRMATION.strip()},{R.active_sellers('lines_now')},{R.REFUND_ROWS},
+dropped AS (
+  SELECT * FROM refund_inputs r
+  WHERE r.seller_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM active a WHERE a.seller_id = r.seller_id AND a.settlement_date = r.settlement_date)
+  QUALIFY row_number() OVER (PARTITION BY order_product_id, settlement_date ORDER BY claim_refund_history_id DESC) = 1)
+SELECT claim_refund_history_id, order_product_id, seller_id, settlement_date AS refund_date,
+       (SELECT min(a.settlement_date) FROM active a
+        WHERE a.seller_id = d.seller_id AND a.settlement_date > d.settlement_date) AS charge_date,
+       refund_settlement_amount, extra_delivery_amount
+FROM dropped d"""
+
+
+def refunds_beyond_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose refunds took more from a seller than their sale had paid, over a settlement from empty outputs."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    return reports.refunds_beyond_sale(settle_days(t, first, last).details)
+
+
+REFUNDS_BEYOND_SALE_SQL = f"""WITH {R.SETTLE_FROM_EMPTY},
+refunded AS (
+  SELECT order_product_id, max(seller_id) AS seller_id, count(*) AS refunds, sum(coalesce(settlement_amount, 0)) AS refund_amount
+  FROM ledger WHERE settlement_status = 'REFUNDED' GROUP BY order_product_id),
+compared AS (
+  SELECT r.order_product_id, r.seller_id, s.seller_id AS sale_seller_id, r.refunds, r.refund_amount,
+         CASE WHEN s.seller_id = r.seller_id THEN s.settlement_amount ELSE 0 END AS sale_amount
+  FROM refunded r LEFT JOIN ledger s ON s.order_product_id = r.order_product_id AND s.settlement_status = 'COMPLETED')
+SELECT *, refund_amount - sale_amount AS excess FROM compared WHERE refund_amount > sale_amount"""
+
+
+def ledger_reconciliation(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Differences between the stored ledger and what the inputs justify, from the first to the last stored day by default."""
+    t = Tables(spark, tables_dir)
+    if first is None or last is None:
+        stored = full_span(t, STORED)
+        first, last = first or stored[0], last or stored[1]
+    due = settle_days(t, first, last).details
+    return reports.ledger_reconciliation(due, L.day_ledger(t["daily_settlement_detail"], t["daily_settlement"], first, last))
+
+
+LEDGER_RECONCILIATION_SQL = f"""WITH {R.SETTLE_FROM_EMPTY},{R.STORED_LEDGER},
+due AS (
+  SELECT seller_id, settlement_date, order_product_id, settlement_status, coalesce(settlement_amount, 0) AS amount
+  FROM ledger WHERE settlement_date BETWEEN (SELECT min(settlement_date) FROM daily_settlement) AND (SELECT max(settlement_date) FROM daily_settlement)),
+booked AS (
+  SELECT seller_id, settlement_date, order_product_id, settlement_status, sum(coalesce(settlement_amount, 0)) AS amount
+  FROM stored_ledger GROUP BY ALL),
+compared AS (
+  SELECT coalesce(b.seller_id, d.seller_id) AS seller_id, coalesce(b.settlement_date, d.settlement_date) AS settlement_date,
+         coalesce(b.order_product_id, d.order_product_id) AS order_product_id,
+         coalesce(b.settlement_status, d.settlement_status) AS settlement_status,
+         CASE WHEN b.amount IS NULL THEN 'MISSING' WHEN d.amount IS NULL THEN 'UNDUE' WHEN b.amount <> d.amount THEN 'AMOUNT' END AS finding,
+         coalesce(b.amount, 0) AS booked_amount, coalesce(d.amount, 0) AS due_amount
+  FROM booked b FULL JOIN due d ON b.seller_id = d.seller_id AND b.settlement_date = d.settlement_date
+    AND b.order_product_id IS NOT DISTINCT FROM d.order_product_id AND b.settlement_status = d.settlement_status)
+SELECT *, (due_amount - booked_amount) * CASE WHEN settlement_status = 'REFUNDED' THEN -1 ELSE 1 END AS correction
+FROM compared WHERE finding IS NOT NULL"""
+
+
+def midnight_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and refunds that daily runs book twice when each day also takes in the midnight after it."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    return reports.midnight_double_bookings(t["order_product"], t["claim"], t["claim_refund_history"], t["order_product_snapshot"],
+                                            t["shop_orders"], t["products"], t["seller"], first, last)
+
+
+MIDNIGHT_DOUBLE_BOOKINGS_SQL = f"""WITH {R.CONFIRMATION.strip()},
+first_day AS (
+  SELECT CAST(least((SELECT min(delivery_completed_at) FROM order_product), (SELECT min(purchase_confirmed_at) FROM order_product),
+                    (SELECT min(completed_at) FROM claim)) AS DATE) AS d),
+header_lines AS (
+  SELECT product_id, CAST(purchase_confirmed_at AS DATE) AS settlement_date
+  FROM order_product WHERE purchase_confirmed_at IS NOT NULL AND delivery_completed_at IS NOT NULL
+  UNION ALL
+  SELECT l.product_id, CASE WHEN l.delivery_completed_at = k.settlement_date AND k.settlement_date > (SELECT d FROM first_day)
+                            THEN k.settlement_date - 1 ELSE k.settlement_date END
+  FROM kept k JOIN order_product l ON l.order_product_id = k.order_product_id),
+opened AS (
+  SELECT DISTINCT p.seller_id, h.settlement_date FROM header_lines h JOIN products p ON p.product_id = h.product_id
+  WHERE p.seller_id IS NOT NULL),
+midnight_lines AS (SELECT * FROM order_product WHERE purchase_confirmed_at = CAST(purchase_confirmed_at AS DATE)),
+{R.sale_rows('midnight_lines').strip()},{R.REFUND_ROWS},
+refund_days AS (
+  SELECT claim_refund_history_id, order_product_id, seller_id, refund_settlement_amount, settlement_date FROM refund_inputs
+  UNION ALL
+  SELECT r.claim_refund_history_id, r.order_product_id, r.seller_id, r.refund_settlement_amount, r.settlement_date - 1
+  FROM refund_inputs r JOIN claim c ON c.claim_id = r.claim_id WHERE c.completed_at = r.settlement_date),
+refunds_booked AS (
+  SELECT d.* FROM refund_days d JOIN opened o ON o.seller_id = d.seller_id AND o.settlement_date = d.settlement_date
+  QUALIFY row_number() OVER (PARTITION BY d.seller_id, d.settlement_date, d.order_product_id ORDER BY d.claim_refund_history_id DESC) = 1)
+SELECT order_product_id, settlement_status, settlement_date AS second_date, settlement_date - 1 AS first_date,
+       CAST(NULL AS BIGINT) AS claim_refund_history_id, seller_id, settlement_amount AS overpaid
+FROM sale_rows s
+WHERE EXISTS (SELECT 1 FROM opened o WHERE o.seller_id = s.seller_id AND o.settlement_date = s.settlement_date)
+  AND EXISTS (SELECT 1 FROM opened o WHERE o.seller_id = s.seller_id AND o.settlement_date = s.settlement_date - 1)
+UNION ALL
+SELECT order_product_id, 'REFUNDED', max(settlement_date), min(settlement_date), claim_refund_history_id, seller_id,
+       -coalesce(max(refund_settlement_amount), 0)
+FROM refunds_booked GROUP BY order_product_id, claim_refund_history_id, seller_id HAVING count(*) = 2"""

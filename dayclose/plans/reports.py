@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from dayclose.functions.days import DateLike, check_range, date_lit
 from dayclose.functions.money import to_money
 from dayclose.operators import headers as H
-from dayclose.operators import lifecycle, sales, totals
-from dayclose.schemas import HEADER_AMOUNTS
+from dayclose.operators import lifecycle, refunds, sales, totals
+from dayclose.schemas import HEADER_AMOUNTS, REFUND, SALE
 
 # The measures a header's stored values are compared on (total_product_count
 # is never netted).
@@ -222,3 +222,104 @@ def refund_seller_mismatch(inputs: DataFrame, history: DataFrame) -> DataFrame:
                   .select("claim_refund_history_id", "settlement_date", F.col("seller_id").alias("charged_seller_id"),
                           "record_seller_id",
                           F.col("refund_settlement_amount").cast("decimal(19,2)").alias("refund_settlement_amount")))
+
+
+def refund_carryover(inputs: DataFrame, active: DataFrame) -> DataFrame:
+    """Refunds dropped for want of a header, each charged to its seller's next settled day.
+
+    ``inputs`` are refund inputs with record amounts, ``active`` the seller-days with a header. Of several
+    dropped records for one line and day the latest counts. Without a later header ``charge_date`` is NULL.
+    The next header is looked up per seller and day, so no window holds more than one seller's days.
+    """
+    keys = ["seller_id", "settlement_date"]
+    dropped = inputs.where(F.col("seller_id").isNotNull()).join(active.select(*keys), keys, "left_anti")
+    amounts = ("refund_settlement_amount", "extra_delivery_amount")
+    latest = (dropped.groupBy("order_product_id", *keys)
+                     .agg(F.max(F.struct("claim_refund_history_id", *amounts)).alias("_latest"))
+                     .select("order_product_id", *keys, "_latest.*"))
+    days = active.select(*keys, F.col("settlement_date").alias("_header")).union(
+        latest.select(*keys).distinct().withColumn("_header", F.lit(None).cast("date")))
+    later = Window.partitionBy("seller_id").orderBy(F.desc("settlement_date"))
+    charged = days.withColumn("charge_date", F.min("_header").over(later)).where(F.col("_header").isNull()).drop("_header")
+    return latest.join(charged, keys).select(
+        "claim_refund_history_id", "order_product_id", "seller_id", F.col("settlement_date").alias("refund_date"), "charge_date",
+        *[F.col(c).cast("decimal(19,2)").alias(c) for c in amounts])
+
+
+def refunds_beyond_sale(ledger: DataFrame) -> DataFrame:
+    """Order lines whose refunds took more from a seller than the sale had paid that seller.
+
+    A line that never settled as a sale, or settled for another seller, has a ``sale_amount`` of 0. All
+    comes from one aggregate per line.
+    """
+    sold, refunded = F.col("settlement_status") == SALE, F.col("settlement_status") == REFUND
+    amount = F.coalesce("settlement_amount", F.lit(0))
+    lines = ledger.groupBy("order_product_id").agg(
+        F.max(F.when(refunded, F.col("seller_id"))).alias("seller_id"), F.max(F.when(sold, F.col("seller_id"))).alias("sale_seller_id"),
+        F.count_if(refunded).alias("refunds"), F.sum(F.when(refunded, amount)).cast("decimal(25,2)").alias("refund_amount"),
+        F.sum(F.when(sold, amount)).alias("_paid"))
+    paid = F.when(F.col("sale_seller_id") == F.col("seller_id"), F.col("_paid")).otherwise(0).cast("decimal(25,2)")
+    return (lines.where(F.col("refunds") > 0).withColumn("sale_amount", paid).drop("_paid")
+                 .withColumn("excess", (F.col("refund_amount") - F.col("sale_amount")).cast("decimal(26,2)"))
+                 .where(F.col("excess") > 0))
+
+
+def ledger_reconciliation(due: DataFrame, booked: DataFrame) -> DataFrame:
+    """Where the stored ledger differs from what the inputs justify, and what the seller is still owed.
+
+    Both are ledger rows with seller and date. They are added up per seller, day, line and status in one
+    aggregate. A key that only one side has is ``MISSING`` (only due) or ``UNDUE`` (only booked), even with
+    amount 0; ``AMOUNT`` is a differing amount. A line booked for the wrong day or seller gives one of each.
+    """
+    keys = ["seller_id", "settlement_date", "order_product_id", "settlement_status"]
+    both = due.select(*keys, "settlement_amount", F.lit(True).alias("_due")).union(
+        booked.select(*keys, "settlement_amount", F.lit(False).alias("_due")))
+    total = lambda side: F.coalesce(F.sum(F.when(side, F.col("settlement_amount"))), F.lit(0)).cast("decimal(25,2)")
+    sums = both.groupBy(*keys).agg(F.bool_or("_due").alias("_is_due"), F.bool_and("_due").alias("_only_due"),
+                                   total(~F.col("_due")).alias("booked_amount"), total(F.col("_due")).alias("due_amount"))
+    finding = (F.when(F.col("_only_due"), "MISSING").when(~F.col("_is_due"), "UNDUE")
+                .when(F.col("booked_amount") != F.col("due_amount"), "AMOUNT"))
+    owed = F.col("due_amount") - F.col("booked_amount")
+    return sums.withColumn("finding", finding).where(F.col("finding").isNotNull()).select(
+        *keys, "finding", "booked_amount", "due_amount",
+        F.when(F.col("settlement_status") == REFUND, -owed).otherwise(owed).cast("decimal(26,2)").alias("correction"))
+
+
+def _at_midnight(column: str) -> Column:
+    return F.col(column) == F.col(column).cast("date").cast("timestamp_ntz")
+
+
+def midnight_double_bookings(lines: DataFrame, claims: DataFrame, history: DataFrame, snapshots: DataFrame, orders: DataFrame,
+                             products: DataFrame, sellers: DataFrame, first: DateLike, last: DateLike) -> DataFrame:
+    """Sales and refunds booked on two days when every day also takes in the midnight after it.
+
+    With ``include_next_midnight``, runs of single days over the range, in order, see a time of exactly
+    midnight twice. A line delivered then is confirmed once, by the earlier day, which may open a header
+    there. A sale or refund already timed so is booked under both days' headers, if there are both. All
+    days are worked out at once: only midnight rows are looked at for a second day.
+    """
+    first, last = check_range(first, last)
+    day, keys = F.col("settlement_date"), ["seller_id", "settlement_date"]
+    new = lifecycle.claim_gate(lifecycle.delivered_unconfirmed(lines, first, last), claims)
+    new = new.withColumn("settlement_date", F.when(_at_midnight("delivery_completed_at") & (day > date_lit(first)), F.date_sub(day, 1)).otherwise(day))
+    columns = ["order_product_id", "product_id", "settlement_date"]
+    confirmed = H.confirmed_for_header(lines, first, last).select(*columns).union(new.select(*columns))
+    headers = H.active_sellers(H.line_sellers(confirmed, products)).withColumn("settlement_id", H.header_id())
+
+    sale_lines = sales.confirmed_for_sale(lines.where(_at_midnight("purchase_confirmed_at")), first, last)
+    priced = sales.price_sales(sales.sale_inputs(sale_lines, snapshots, orders, products, sellers))
+    once = priced.select("order_product_id", "settlement_status", F.lit(None).cast("bigint").alias("claim_refund_history_id"), *keys, "settlement_amount")
+    sale_rows = once.union(once.withColumn("settlement_date", F.date_sub(day, 1))).join(headers.select(*keys), keys)
+
+    completed = refunds.completed_refunds(claims, first, last)
+    seen = completed.union(completed.where(_at_midnight("completed_at")).withColumn("settlement_date", F.date_sub(day, 1)))
+    inputs = refunds.refund_inputs(history, seen, lines, snapshots, keep_amounts=True)
+    refund_rows = refunds.refund_rows(refunds.latest_refund_per_line(refunds.attach_refund_header(inputs, headers)))
+
+    booked = sale_rows.unionByName(refund_rows.select(*sale_rows.columns))
+    paid = F.coalesce(F.max("settlement_amount"), F.lit(0))
+    return (booked.groupBy("order_product_id", "settlement_status", "claim_refund_history_id", "seller_id")
+                  .agg(F.count(F.lit(1)).alias("_days"), F.max(day).alias("second_date"), F.min(day).alias("first_date"), paid.alias("_paid"))
+                  .where(F.col("_days") == 2)
+                  .select("order_product_id", "settlement_status", "second_date", "first_date", "claim_refund_history_id", "seller_id",
+                          F.when(F.col("settlement_status") == REFUND, -F.col("_paid")).otherwise(F.col("_paid")).cast("decimal(19,2)").alias("overpaid")))
