@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from builders import frame, line, money, snapshot, tables, ts
+from builders import frame, line, money, refund_record, snapshot, tables, ts
 from dayclose.operators import headers as H
 from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, quality
@@ -158,3 +158,59 @@ def test_a_run_can_take_in_the_midnight_after_its_day(spark):
     assert {(r["order_product_id"], r["settlement_date"]) for r in run.details.collect()} == {(1, DAY), (2, DAY)}
     with pytest.raises(ValueError):
         settle_days(t, DAY, "2025-01-11", include_next_midnight=True)
+
+
+NEXT = DAY + dt.timedelta(days=1)
+LEDGER = "order_product_id long, settlement_status string, seller_id long, settlement_date date, settlement_amount decimal(15,2)"
+
+
+def test_dropped_refunds_wait_for_the_sellers_next_settled_day(spark):
+    later = DAY + dt.timedelta(days=4)
+    active = spark.createDataFrame([(1, NEXT), (1, later), (2, DAY)], "seller_id long, settlement_date date")
+    rows = [(1, 5, 1, DAY, "3.00"), (2, 5, 1, DAY, "4.00"), (3, 5, 1, NEXT, "5.00"), (4, 6, 1, NEXT + dt.timedelta(days=1), None),
+            (5, 7, 2, NEXT, "6.00"), (6, 8, None, DAY, "7.00")]
+    inputs = spark.createDataFrame([(*r[:4], money(r[4]), money("0.00")) for r in rows],
+                                   "claim_refund_history_id long, order_product_id long, seller_id long, settlement_date date, "
+                                   "refund_settlement_amount decimal(15,2), extra_delivery_amount decimal(15,2)")
+    got = {r["claim_refund_history_id"]: (r["charge_date"], r["refund_settlement_amount"]) for r in reports.refund_carryover(inputs, active).collect()}
+    assert got == {2: (NEXT, money("4.00")), 4: (later, None), 5: (None, money("6.00"))}
+
+
+def test_refunds_are_compared_with_the_sale_of_the_same_seller(spark):
+    rows = [(1, "COMPLETED", 1, DAY, "10.00"), (1, "REFUNDED", 1, DAY, "6.00"), (1, "REFUNDED", 1, NEXT, "5.00"),
+            (2, "COMPLETED", 2, DAY, "10.00"), (2, "REFUNDED", 1, DAY, "3.00"), (3, "REFUNDED", 1, DAY, "2.00"),
+            (4, "COMPLETED", 1, DAY, "9.00"), (4, "REFUNDED", 1, NEXT, "9.00"), (5, "COMPLETED", 1, DAY, "-1.00"), (6, "REFUNDED", 1, DAY, None)]
+    ledger = spark.createDataFrame([(*r[:4], money(r[4])) for r in rows], LEDGER)
+    got = {r["order_product_id"]: (r["sale_seller_id"], r["refunds"], r["sale_amount"], r["excess"]) for r in reports.refunds_beyond_sale(ledger).collect()}
+    assert got == {1: (1, 2, money("10.00"), money("1.00")), 2: (2, 1, money("0.00"), money("3.00")), 3: (None, 1, money("0.00"), money("2.00"))}
+
+
+def test_the_stored_ledger_is_reconciled_line_by_line(spark):
+    frame_of = lambda *rows: spark.createDataFrame([(*r[:4], money(r[4])) for r in rows], LEDGER)
+    due = frame_of((1, "COMPLETED", 1, DAY, "10.00"), (2, "REFUNDED", 1, DAY, "4.00"), (3, "COMPLETED", 1, NEXT, "0.00"), (4, "COMPLETED", 1, DAY, "7.00"))
+    booked = frame_of((1, "COMPLETED", 1, DAY, "6.00"), (1, "COMPLETED", 1, DAY, "4.00"), (2, "REFUNDED", 1, DAY, "5.00"),
+                      (3, "COMPLETED", 1, DAY, None), (None, "COMPLETED", 1, DAY, "2.00"))
+    got = {(r["order_product_id"], r["settlement_date"]): (r["finding"], r["correction"]) for r in reports.ledger_reconciliation(due, booked).collect()}
+    assert got == {(2, DAY): ("AMOUNT", money("1.00")), (3, NEXT): ("MISSING", money("0.00")), (3, DAY): ("UNDUE", money("0.00")),
+                   (4, DAY): ("MISSING", money("7.00")), (None, DAY): ("UNDUE", money("-2.00"))}
+
+
+def test_midnight_rows_are_booked_twice_only_where_both_days_have_a_header(spark):
+    midnight = "2025-01-11 00:00:00"
+    # Line 2 is delivered at midnight, so the run of the day before confirms it and opens that day's header.
+    # Lines 1 and 3 are confirmed at midnight already; only line 1's seller has a header on both days.
+    claims = [{"claim_id": i, "order_product_id": 4, "claim_type": "REFUND", "claim_status": "COMPLETED", "completed_at": ts(at)}
+              for i, at in ((1, midnight), (2, "2025-01-10 09:00:00"))]
+    t = tables(spark, seller=[{"seller_id": i, "commission_rate": 0.0} for i in (1, 2)], shop_orders=[{"order_id": 1}],
+               products=[{"product_id": 10, "seller_id": 1}, {"product_id": 20, "seller_id": 2}], claim=claims,
+               order_product=[line(1, 10, delivered="2025-01-09 08:00:00", confirmed=midnight), line(2, 10, delivered=midnight),
+                              line(3, 20, delivered="2025-01-09 08:00:00", confirmed=midnight),
+                              line(4, 10, delivered="2025-01-08 08:00:00", confirmed="2025-01-09 08:00:00")],
+               order_product_snapshot=[snapshot(i, 1, tax="TAX_FREE") for i in (1, 2, 3, 4)],
+               claim_refund_history=[refund_record(7, 1, "3.00"), refund_record(6, 2, "2.00")])
+    names = ("order_product", "claim", "claim_refund_history", "order_product_snapshot", "shop_orders", "products", "seller")
+    found = lambda: {tuple(r) for r in reports.midnight_double_bookings(*[t[n] for n in names], "2025-01-09", NEXT).collect()}
+    assert found() == {(1, "COMPLETED", NEXT, DAY, None, 1, money("10.00")), (4, "REFUNDED", NEXT, DAY, 7, 1, money("-3.00"))}
+    # A later record of the day before takes the place of the midnight one there.
+    t._cache["claim_refund_history"] = frame(spark, "claim_refund_history", [refund_record(7, 1, "3.00"), refund_record(8, 2, "2.00")])
+    assert {r[0] for r in found()} == {1}
