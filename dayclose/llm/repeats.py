@@ -2,7 +2,7 @@
 
 A text is seen as windows of fixed length. Each window has a hash and a *key*, which depends only on
 what is in the window, so equal windows have equal keys; neighbouring windows mostly share theirs. A
-run of windows with one key is a *stretch*, named by its first and last window.
+run of windows with one key is a *stretch*, named by all its windows in their order.
 
 1. Only stretches are exchanged: key, name and document. Of equal stretches, all but those of the
    first document repeat it.
@@ -83,8 +83,11 @@ def stretches(hashes: np.ndarray, keys: np.ndarray, counts: np.ndarray | None =
     if counts is not None:
         new[np.cumsum(counts)[:-1][np.cumsum(counts)[:-1] < len(keys)]] = True
     first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(keys)] - 1 if len(keys) else first
-    return first, joined(joined(hashes[first], hashes[last], 5), (last - first).astype(np.uint64), 6)
+    if not len(keys):
+        return first, NOTHING
+    # Each window counts by its place in the stretch. Odd factors lose no bit of a hash.
+    place = np.arange(len(keys)) - np.repeat(first, np.diff(np.r_[first, len(keys)]))
+    return first, np.add.reduceat(hashes * (2 * place + 1).view(np.uint64), first)
 
 
 def sent(keys: np.ndarray, names: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:

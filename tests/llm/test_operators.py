@@ -92,6 +92,20 @@ def test_repeated_passages_go(docs):
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
+def test_a_change_inside_a_recurring_phrase_stays(spark):
+    # Made-up forms: one line over and over, in the second document of each pair with another value in the middle.
+    rng, rows = random.Random(4), []
+    for i in range(150):
+        line = T.prose(rng, rng.randint(4, 9)).replace("\n", " ")
+        lines = [f"{line} {i}"] * 20
+        rows += [(2 * i, "\n".join(lines)), (2 * i + 1, "\n".join([*lines[:10], f"{line} changed{i}", *lines[11:]]))]
+    forms = spark.createDataFrame(rows, "doc_id long, text string")
+    want = {i: bytes(c for c, out in zip(p, g) if not out) for i, p, g in T.repeated(rows, str.encode, 100, inside=True)}
+    assert {r.doc_id: bytes(r.kept) for r in byte_repeats.remove_repeated_bytes(forms).collect()} == want
+    want = {i: " ".join(w for w, out in zip(p, g) if not out) for i, p, g in T.repeated(rows, T.WORD.findall, 13, inside=False)}
+    assert {r.doc_id: r.kept for r in word_repeats.remove_repeated_passages(forms).collect()} == want
+
+
 def plain_fingerprint(text):
     words = T.WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
     shingles = [words[i:i + 3] for i in range(len(words) - 2)] or ([words] if words else [])
