@@ -77,6 +77,16 @@ def test_personal_data_is_found_and_masked(docs):
         assert r.text == "write to [email] or [email][email], card [card], not 4111 1111 1111 1112"
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Specimen numbers, in sentences made up for the test.
+    texts = {"ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "[iban] BIC CAIXESBB", "BE68 5390 0754 7034 BIC X": "[iban] BIC X",
+             "AT61 1904 3002 3457 3201 SWIFT": "[iban] SWIFT", "to NO9386011117947 NOW": "to [iban] NOW",
+             "BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32 OK": "[iban] [iban] OK", "NR12 3456 7890 BE68 5390 0754 7034": "NR12 3456 7890 [iban]",
+             "BE68 5390 0754 7035 BIC": "BE68 5390 0754 7035 BIC"}
+    masked = personal_data.redact(spark.createDataFrame([(t, w) for t, w in texts.items()], "text string, want string"))
+    assert [r.text for r in masked.collect()] == [r.want for r in masked.collect()]
+
+
 def test_repeated_bytes_go(docs):
     want = [(i, len(p), sum(g), sum(a and not b for a, b in zip(g, [False, *g])), bytes(c for c, out in zip(p, g) if not out))
             for i, p, g in T.repeated(T.rows_of(docs), str.encode, 100, inside=True)]
