@@ -25,13 +25,19 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # Rule: a measure, what it is divided by, the range that speaks for running prose (if any) and the
 # value from which it objects. Elsewhere the rule abstains: that a text has no symbols, say, doesn't
-# make it good, as bad texts differ in what is wrong with them.
+# make it good, as bad texts differ in what is wrong with them. Each defect has two rules, so that a text
+# full of it gets two objections, and one that just passes a limit gets one. Repeated words need no second
+# rule, as a fixed limit fails them.
 RULES = (
     ("n_symbols", "word_chars", None, 0.05),
     ("n_capitals", "word_chars", None, 0.25),
     ("n_repeat_words", "n_words", None, 0.3),
     ("n_dup_lines", "n_lines", None, 0.35),
     ("word_chars", "n_words", (4.0, 7.0), 12.0),
+    ("n_symbols", "n_words", None, 0.33),
+    ("n_capitals", "word_chars", None, 0.5),
+    ("n_dup_lines", "n_lines", None, 0.6),
+    ("word_chars", "n_words", None, 20.0),
 )
 
 EM_ROUNDS = 100
@@ -44,6 +50,12 @@ PRIOR_WEIGHT = 2.0
 VOTES_ON_GOOD = {1: 0.5, 0: 0.49, -1: 0.01}
 VOTES_ON_BAD = {1: 0.3, 0: 0.4, -1: 0.3}
 
+# How many times as often a rule objects on bad texts as on good ones, at least and at most. Without the
+# first, a defect that many texts share would pass for a habit of good ones; without the second, a single
+# objection would outweigh all that speaks for a text. So two objections outweigh an approval, however common
+# they are, and one alone doesn't decide.
+OBJECTS_MORE_ON_BAD = (4.4, 5.0)
+
 
 def with_measures(docs: DataFrame, text_col: str = "text", prefix: str = "_q_") -> DataFrame:
     """Add the measures of each whole text, their names prefixed. Null counts as the empty text, whose measures are 0."""
@@ -95,8 +107,9 @@ def learn_rules(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, lis
     bad = [VOTES_ON_BAD for _ in RULES]
     odds = log(PRIOR_GOOD / (1 - PRIOR_GOOD))
     total = sum(n for _, n in patterns)
+    least, most = OBJECTS_MORE_ON_BAD
     for _ in range(EM_ROUNDS):
-        adds = [{v: log(g[v] / b[v]) * (v != 0) for v in g} for g, b in zip(good, bad)]
+        adds = [{1: log(g[1] / b[1]), 0: 0.0, -1: -log(min(max(b[-1] / g[-1], least), most))} for g, b in zip(good, bad)]
         likely = [(pattern, n, 1 / (1 + exp(-odds - sum(a[v] for a, v in zip(adds, pattern))))) for pattern, n in patterns]
         n_good = sum(n * p for _, n, p in likely)
 

@@ -175,6 +175,16 @@ def test_quality_measures_and_verdicts(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(30)) and kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("n_bad", [1, 50, 150])
+def test_verdicts_do_not_depend_on_how_common_a_defect_is(spark, n_bad):
+    rng = random.Random(6)
+    good = [T.prose(rng, 60) for _ in range(95)]
+    good += [" ".join(w if i % 3 else w.upper() for i, w in enumerate(T.prose(rng, 60).split())) for _ in range(5)]  # one objection: many capitals
+    bad = [T.prose(rng, 60).upper() for _ in range(n_bad)]
+    kept = quality_rules.keep_good(spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(100))
+
+
 def test_items_are_found_in_documents(spark, docs):
     text = next(t for _, t in T.rows_of(docs) if len(T.WORD.findall(t)) > 1000)
     words = text.split()
