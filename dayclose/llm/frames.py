@@ -26,6 +26,12 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t\n\x0B\f\r]+"))
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are. ``translate`` is slow, and only needed where there are others."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, upper, upper.lower()))
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Cut record batches into small ones, so that a task holds few texts as Python objects at once."""
     for batch in batches:
