@@ -12,17 +12,20 @@ range are merged in one task, which sends each chunk the numbers of its frequent
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayclose.llm.frames import read_documents, slices
-from dayclose.numbering import number_rows
 from dayclose.session import freeze
 
 MOST_WORDS = 5
@@ -30,11 +33,11 @@ LEAST_COUNT = 100
 LISTED = 2000
 NO_LANGUAGE = "und"
 
-# Bytes of text in a chunk, about.
-CHUNK = 8 << 20
+# Characters of text in a chunk, about.
+CHUNK = 24 << 20
 
-# Pairs in a range of quotients, about.
-RANGE = 1 << 19
+# Words or pairs in a range, at most about so many.
+RANGE = 1 << 20
 
 # White space between words is a blank; what ends a piece is a byte that UTF-8 never has.
 BREAK = b"\xff"
@@ -56,55 +59,117 @@ class Numbers(dict):
 
 
 def compact(values: np.ndarray) -> bytes:
-    """Non-negative integers in as few bytes each as the largest needs; the first byte tells how many."""
+    """Non-negative integers, compressed: first the lowest byte of each, then the next, so that small numbers take little room."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + np.ascontiguousarray(values.astype("<u8")[:, None].view(np.uint8)[:, :width]).tobytes()
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The integers that ``compact`` packed."""
-    width = data[0]
-    out = np.zeros(((len(data) - 1) // width, 8), np.uint8)
-    out[:, :width] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, width)
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
     return out.reshape(-1).view("<u8")
 
 
+def squeezed(numbers: np.ndarray) -> np.ndarray:
+    """``numbers`` with one 0 for each run of them."""
+    return numbers[np.r_[True, (numbers[1:] > 0) | (numbers[:-1] > 0)][:len(numbers)]]
+
+
 def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, text) batches to chunks: id, words with language and count, and the text as word numbers, 0 between pieces."""
+    """(lang, text) batches to chunks: id, words of each language with their counts, and the text as word numbers, 0 between pieces."""
     chunk = TaskContext.get().partitionId() << 32
     taken, known, parts, size = [0], {}, [], 0
 
     def out() -> pa.RecordBatch:
-        numbers = np.concatenate([[0], *parts]).astype(np.int64)
-        words = [(lang, word.decode(), number) for lang, own in known.items() for word, number in own.items()]
+        numbers = np.concatenate(parts)
         counts = np.bincount(numbers, minlength=taken[0] + 1)
-        rows = [{"lang": lang, "word": word, "number": number, "n": int(counts[number])} for lang, word, number in words]
-        return pa.record_batch([pa.array([chunk]), pa.array([rows], WORDS), pa.array([compact(numbers)], pa.large_binary())], ["chunk", "words", "numbers"])
+        words = []
+        for lang, own in known.items():
+            del own[BREAK]
+            at = np.fromiter(own.values(), np.int64, len(own))
+            words.append({"lang": lang, "words": [w.decode() for w in own], "numbers": compact(at), "counts": compact(counts[at]), "total": int(counts[at].sum())})
+        return pa.record_batch([pa.array([chunk]), pa.array([words], WORDS), pa.array([len(numbers)]), pa.array([compact(numbers)])],
+                               ["chunk", "words", "size", "numbers"])
 
     for batch in slices(batches, 64):
         for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            own = known.get(lang)
-            if own is None:
-                own = known[lang] = Numbers(taken)
-                dict.__setitem__(own, BREAK, 0)
+            if lang not in known:
+                known[lang] = Numbers(taken)
+                known[lang][BREAK] = 0
             words = (text or "").encode().translate(CLEAN).replace(BREAK, b" \xff ").split(b" ")
-            parts.append(np.fromiter((own[w] for w in words if w), np.int64))
-            parts.append(np.zeros(1, np.int64))
+            parts.append(np.array([known[lang][w] for w in words if w] + [0], np.int64))
             size += len(text or "")
             if size > CHUNK:
-                for own in known.values():
-                    del own[BREAK]
                 yield out()
                 chunk += 1
                 taken, known, parts, size = [0], {}, [], 0
     if parts:
-        for own in known.values():
-            del own[BREAK]
         yield out()
 
 
-WORDS = pa.list_(pa.struct([("lang", pa.string()), ("word", pa.string()), ("number", pa.int64()), ("n", pa.int64())]))
-CHUNKS = "chunk long, words array<struct<lang: string, word: string, number: long, n: long>>, numbers binary"
+WORDS = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.list_(pa.string())), ("numbers", pa.binary()), ("counts", pa.binary()), ("total", pa.int64())]))
+CHUNKS = "chunk long, words array<struct<lang: string, words: array<string>, numbers: binary, counts: binary, total: long>>, size long, numbers binary"
+
+
+def send_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """(chunk, lang, words, numbers, counts) batches, a language each row, dealt to ranges by a checksum of the word."""
+    for batch in slices(batches, 1):
+        words = batch.column(2)[0].values
+        part = np.fromiter((zlib.crc32(w.encode()) for w in words.to_pylist()), np.int64, len(words)) * ranges >> 32
+        order = np.argsort(part, kind="stable")
+        numbers, counts = (unpacked(batch.column(i)[0].as_py())[order] for i in (3, 4))
+        words, edges = words.take(pa.array(order)), np.searchsorted(part[order], np.arange(ranges + 1))
+        for i in np.flatnonzero(np.diff(edges)):
+            own = slice(edges[i], edges[i + 1])
+            yield pa.record_batch([pa.array([i], pa.int32()), batch.column(0), batch.column(1), pa.array([words[own].to_pylist()], pa.list_(pa.string())),
+                                   pa.array([compact(numbers[own])]), pa.array([compact(counts[own])])], ["part", "chunk", "lang", "words", "numbers", "counts"])
+
+
+def merge_words(batches: Iterator[pa.RecordBatch], ranges: int, least_count: int) -> Iterator[pa.RecordBatch]:
+    """Sorted (part, lang, ...) batches of ``send_words``: frequent words as (lang, word, number, n), and their numbers for each chunk."""
+    names = ["lang", "word", "number", "n", "chunk", "own", "found"]
+    taken = Counter()
+    for (part, lang), rows in groupby(each_row(batches), key=lambda row: (row["part"], row["lang"])):
+        rows = list(rows)
+        words = pa.chunked_array([row["words"] for row in rows], pa.string()).combine_chunks().dictionary_encode()
+        place, sizes = words.indices.to_numpy(), [len(row["words"]) for row in rows]
+        n = np.zeros(len(words.dictionary), np.int64)
+        np.add.at(n, place, np.concatenate([unpacked(row["counts"]) for row in rows]).astype(np.int64))
+        frequent = np.flatnonzero(n >= least_count)
+        frequent = frequent[np.argsort(-n[frequent], kind="stable")]  # the most frequent get the smallest numbers
+        number = np.zeros(len(n), np.int64)
+        number[frequent] = (np.arange(len(frequent)) + taken[part]) * ranges + part + 1
+        taken[part] += len(frequent)
+        blank = lambda kind: pa.nulls(len(frequent), kind)
+        yield pa.record_batch([pa.array([lang] * len(frequent), pa.string()), words.dictionary.take(pa.array(frequent)), pa.array(number[frequent]),
+                               pa.array(n[frequent]), blank(pa.int64()), blank(pa.binary()), blank(pa.binary())], names)
+        for row, found in zip(rows, np.split(number[place], np.cumsum(sizes)[:-1])):
+            own = unpacked(row["numbers"])[found > 0]
+            yield pa.record_batch([pa.nulls(1, pa.string()), pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                                   pa.array([row["chunk"]], pa.int64()), pa.array([compact(own)]), pa.array([compact(found[found > 0])])], names)
+
+
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+def translate_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(chunk, size, numbers, answers) batches from a chunk's word numbers to those of the collection, 0 for rare words."""
+    for batch in slices(batches, 1):
+        numbers = unpacked(batch.column(2)[0].as_py())
+        table = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
+        for answer in batch.column(3)[0].as_py():
+            table[unpacked(answer["own"])] = unpacked(answer["found"])
+        yield numbered(batch.column(0), table[numbers])
+
+
+def numbered(chunk: pa.Array, numbers: np.ndarray) -> pa.RecordBatch:
+    numbers = squeezed(numbers)
+    return pa.record_batch([chunk, pa.array([len(numbers)]), pa.array([compact(numbers)])], ["chunk", "size", "numbers"])
 
 
 def permuted(a: np.ndarray, b: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,16 +250,8 @@ def merge_filters(batches: Iterator[pa.RecordBatch], bits: int, ranges: int, lea
         for row, found in zip(rows, np.split(number[place], np.cumsum(sizes)[:-1])):
             yield pa.record_batch([none, none, none, none, pa.array([row["chunk"]]), pa.array([part], pa.int32()), pa.array([compact(found)], pa.binary())], MERGED_NAMES)
 
-    part, rows = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["part"] != part and rows:
-                yield from merged(part, rows)
-                rows = []
-            part = row["part"]
-            rows.append(row)
-    if rows:
-        yield from merged(part, rows)
+    for part, rows in groupby(each_row(batches), key=lambda row: row["part"]):
+        yield from merged(part, list(rows))
 
 
 MERGED = "left long, right long, number long, n long, chunk long, part int, found binary"
@@ -202,28 +259,33 @@ MERGED_NAMES = [x.split()[0] for x in MERGED.split(", ")]
 
 
 def renumber(batches: Iterator[pa.RecordBatch], bits: int, ranges: int) -> Iterator[pa.RecordBatch]:
-    """(chunk, numbers, answers) batches to the numbers of the frequent pairs, one 0 where there are none for a while."""
+    """(chunk, size, numbers, answers) batches to the numbers of the frequent pairs, 0 where there is none."""
     for batch in slices(batches, 1):
-        numbers = unpacked(batch.column(1)[0].as_py())
+        numbers = unpacked(batch.column(2)[0].as_py())
         at, (q, _, _, place) = pairs_of(numbers, bits)
         found, edges = np.zeros(len(q), np.int64), range_edges(q, bits, ranges)
-        for answer in batch.column(2)[0].as_py() or []:
+        for answer in batch.column(3)[0].as_py():
             found[edges[answer["part"]]:edges[answer["part"] + 1]] = unpacked(answer["found"])
         longer = np.zeros(len(numbers), np.int64)
         longer[at] = found[place]
-        longer = longer[np.r_[True, (longer[1:] > 0) | (longer[:-1] > 0)]]
-        yield pa.record_batch([batch.column(0), pa.array([compact(longer)], pa.binary())], ["chunk", "numbers"])
+        yield numbered(batch.column(0), longer)
 
 
-def translate_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(chunk, numbers, known) batches, ``known`` pairs of a chunk's and the collection's number of a word, to the latter; 0 for other words."""
-    for batch in slices(batches, 1):
-        numbers = unpacked(batch.column(1)[0].as_py())
-        known = batch.column(2)[0].values
-        table = np.zeros(int(numbers.max(initial=0)) + 1, np.int64)
-        if known is not None:
-            table[known.field("own").to_numpy()] = known.field("number").to_numpy()
-        yield pa.record_batch([batch.column(0), pa.array([compact(table[numbers])], pa.binary())], ["chunk", "numbers"])
+NUMBERS = "chunk long, size long, numbers binary"
+
+
+def answered(texts: DataFrame, merged: DataFrame, *columns: str) -> DataFrame:
+    """Chunks with all that the merged ranges answered them."""
+    answers = merged.where(F.col("chunk").isNotNull()).groupBy("chunk").agg(F.collect_list(F.struct(*columns)).alias("answers"))
+    return texts.select("chunk", "size", "numbers").join(answers, "chunk")
+
+
+def dealt(filters: DataFrame, ranges: int, *order: str) -> DataFrame:
+    return filters.repartition(ranges, "part").sortWithinPartitions("part", *order)
+
+
+def number_of_ranges(texts: DataFrame) -> int:
+    return 1 + (texts.agg(F.sum("size")).first()[0] or 0) // RANGE
 
 
 def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -232,32 +294,30 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count:
     Returns these as ``lang``, ``size``, ``number``, ``left`` and ``right`` (the numbers of the phrases of one word
     less at its start and end), ``phrase`` and ``n``; and the number of all words of each language: ``lang``, ``total``.
     """
-    texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    chunks = freeze(texts.mapInArrow(number_words, CHUNKS), "chunks")
-    own = chunks.select("chunk", F.explode("words").alias("word")).select("chunk", "word.*")
-    words = freeze(own.groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    numbered = number_rows(words.where(F.col("n") >= least_count), ("lang", "word"), into="number")
-    one = freeze(numbered.select("lang", F.lit(1).alias("size"), (F.col("number") + 1).alias("number"), F.lit(None).cast("long").alias("left"),
-                                 F.lit(None).cast("long").alias("right"), F.col("word").alias("phrase"), "n"), "phrases")
-    known = own.select("chunk", "lang", "word", F.col("number").alias("own")).join(one.select("lang", F.col("phrase").alias("word"), "number"), ["lang", "word"])
-    known = known.groupBy("chunk").agg(F.collect_list(F.struct("own", "number")).alias("known"))
-    texts = freeze(chunks.select("chunk", "numbers").join(known, "chunk", "left").mapInArrow(translate_words, "chunk long, numbers binary"), "numbers")
-
-    found = [one]
+    texts = freeze(docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text").mapInArrow(number_words, CHUNKS), "chunks")
+    words = texts.select("chunk", F.explode("words").alias("own")).select("chunk", "own.*")
+    totals = words.groupBy("lang").agg(F.sum("total").alias("total"))
+    ranges = number_of_ranges(texts)
+    sent = words.select("chunk", "lang", "words", "numbers", "counts").mapInArrow(
+        partial(send_words, ranges=ranges), "part int, chunk long, lang string, words array<string>, numbers binary, counts binary")
+    merged = freeze(dealt(sent, ranges, "lang").mapInArrow(partial(merge_words, ranges=ranges, least_count=least_count),
+                                                           "lang string, word string, number long, n long, chunk long, own binary, found binary"), "merged")
+    none = F.lit(None).cast("long")
+    found = [merged.where(F.col("chunk").isNull()).select("lang", F.lit(1).alias("size"), "number", none.alias("left"), none.alias("right"),
+                                                          F.col("word").alias("phrase"), "n")]
+    texts = freeze(answered(texts, merged, "own", "found").mapInArrow(translate_words, NUMBERS), "numbers")
     for size in range(2, most_words + 1):
-        largest, room = found[-1].agg(F.max("number")).first()[0] or 1, texts.agg(F.sum(F.length("numbers"))).first()[0] or 0
-        how = {"bits": largest.bit_length(), "ranges": 1 + room // RANGE}
-        filters = texts.mapInArrow(partial(send_filters, **how), FILTERS).repartition(how["ranges"], "part").sortWithinPartitions("part")
-        merged = freeze(filters.mapInArrow(partial(merge_filters, **how, least_count=least_count), MERGED), "merged")
+        largest = found[-1].agg(F.max("number")).first()[0] or 1
+        how = {"bits": largest.bit_length(), "ranges": number_of_ranges(texts)}
+        filters = texts.select("chunk", "numbers").mapInArrow(partial(send_filters, **how), FILTERS)
+        merged = freeze(dealt(filters, how["ranges"]).mapInArrow(partial(merge_filters, **how, least_count=least_count), MERGED), "merged")
         start = found[-1].select(F.col("number").alias("left"), "lang", F.col("phrase").alias("start"))
         end = found[-1].select(F.col("number").alias("right"), F.substring_index("phrase", " ", -1).alias("end"))
         pairs = merged.where(F.col("chunk").isNull()).select("left", "right", "number", "n")
         found.append(freeze(pairs.join(start, "left").join(end, "right").select(
             "lang", F.lit(size).alias("size"), "number", "left", "right", F.concat_ws(" ", "start", "end").alias("phrase"), "n"), "phrases"))
         if size < most_words:
-            answers = merged.where(F.col("chunk").isNotNull()).groupBy("chunk").agg(F.collect_list(F.struct("part", "found")).alias("answers"))
-            texts = freeze(texts.join(answers, "chunk").mapInArrow(partial(renumber, **how), "chunk long, numbers binary"), "numbers")
+            texts = freeze(answered(texts, merged, "part", "found").mapInArrow(partial(renumber, **how), NUMBERS), "numbers")
     return reduce(DataFrame.union, found), totals
 
 
