@@ -18,33 +18,38 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
-def each_shingle(words: Column, make) -> Column:
-    """``make`` applied to every run of five words; none in a shorter text. ``words`` must be a plain column."""
-    last = F.size(words) - SHINGLE_WORDS + 1
-    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda i: make(F.slice(words, i, SHINGLE_WORDS)))).otherwise(F.array())
+def each_shingle(words: Column, make, size: int | Column = SHINGLE_WORDS) -> Column:
+    """``make`` applied to every run of ``size`` words; none in a shorter text. ``words`` must be a plain column."""
+    last = F.size(words) - size + 1
+    return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last), lambda i: make(F.slice(words, i, size)))).otherwise(F.array())
 
 
 def leaks(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT, item_id: str = "item_id") -> DataFrame:
     """Pairs of a document and an item of which it holds at least ``containment`` of the distinct shingles.
 
-    Shingles are five words in lower case. Returns ``_id`` and ``_text_hash`` (see ``with_key``), the
-    document's ``doc_id``, the item's id, ``n_shingles``, ``n_shared`` and ``containment``, one row for
-    each pair. Null or empty texts, and items under five words, match nothing; repeated rows count once.
+    Shingles are five words in lower case; an item of fewer words is one shingle as a whole. Returns ``_id``
+    and ``_text_hash`` (see ``with_key``), the document's ``doc_id``, the item's id, ``n_shingles``,
+    ``n_shared`` and ``containment``, one row for each pair. Null or empty texts match nothing; repeated rows
+    count once; items without an id are found like others.
     """
-    words = items.select(F.col(item_id).alias("item_id"), words_of(F.lower("text")).alias("words"))
-    sized = words.select("item_id", F.array_distinct(each_shingle(F.col("words"), lambda w: F.array_join(w, " "))).alias("item_shingles"),
-                         F.array_distinct(each_shingle(F.col("words"), lambda w: F.xxhash64(w))).alias("hashes"))
-    known = freeze(sized.where(F.size("item_shingles") > 0).distinct(), "items")
-    size = F.size("hashes")
-    sketch = known.select("item_id", F.explode(F.slice(F.array_sort("hashes"), F.lit(1), (size - F.ceil(size * containment) + 1).cast("int"))).alias("hash"))
+    words = items.select(F.col(item_id).alias("item_id"), words_of(F.lower("text")).alias("words")).where(F.size("words") > 0)
+    size = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    sized = words.select("item_id", size.alias("size"), F.array_distinct(each_shingle(F.col("words"), lambda w: F.array_join(w, " "), size)).alias("item_shingles"),
+                         F.array_distinct(each_shingle(F.col("words"), lambda w: F.xxhash64(w), size)).alias("hashes"))
+    # Items are told apart by their content too, as an id may be null. Should two of these hashes be equal, both items are compared.
+    known = freeze(sized.distinct().withColumn("_item", F.xxhash64("item_id", "hashes")), "items")
+    n = F.size("hashes")
+    sketch = known.select("_item", F.explode(F.slice(F.array_sort("hashes"), F.lit(1), (n - F.ceil(n * containment) + 1).cast("int"))).alias("hash")).distinct()
+    sizes = sorted({SHINGLE_WORDS} | {row["size"] for row in known.select("size").distinct().collect()})
+    shingles_of = lambda make: F.concat(*[each_shingle(F.col("words"), make, k) for k in sizes])
 
     texts = with_key(docs.select("doc_id", "text")).withColumn("words", words_of(F.lower("text")))
-    shingles = texts.select("_id", "_text_hash", F.explode(each_shingle(F.col("words"), lambda w: F.xxhash64(w))).alias("hash"))
-    candidates = freeze(shingles.join(sketch, "hash").select("_id", "_text_hash", "item_id").distinct(), "candidates")
+    shingles = texts.select("_id", "_text_hash", F.explode(shingles_of(lambda w: F.xxhash64(w))).alias("hash"))
+    candidates = freeze(shingles.join(sketch, "hash").select("_id", "_text_hash", "_item").distinct(), "candidates")
 
     held = texts.join(candidates.select("_id", "_text_hash").distinct(), ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash"]).select(
-        "doc_id", "_id", "_text_hash", F.array_distinct(each_shingle(F.col("words"), lambda w: F.array_join(w, " "))).alias("doc_shingles"))
-    pairs = held.join(candidates, ["_id", "_text_hash"]).join(known.drop("hashes"), "item_id")
+        "doc_id", "_id", "_text_hash", F.array_distinct(shingles_of(lambda w: F.array_join(w, " "))).alias("doc_shingles"))
+    pairs = held.join(candidates, ["_id", "_text_hash"]).join(known.drop("hashes", "size"), "_item")
     counted = pairs.select("_id", "_text_hash", "doc_id", "item_id", F.size("item_shingles").alias("n_shingles"),
                            F.size(F.array_intersect("item_shingles", "doc_shingles")).alias("n_shared"))
     return counted.withColumn("containment", F.col("n_shared") / F.col("n_shingles")).where(F.col("containment") >= containment)

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayclose.session import freeze
+
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -47,3 +49,13 @@ def texts_of(column: pa.Array) -> list[str]:
 def with_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``_id`` and ``_text_hash``, which find a row again in a later join. Rows with both alike are repeats."""
     return docs.withColumns({"_id": F.coalesce(F.col(id_col), F.lit(NULL_ID)), "_text_hash": F.xxhash64(F.col(text_col))})
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join stored ``rows`` to ``per_key``, which has one row for each value of ``key``, so that no task gets all rows of a frequent key.
+
+    Keys with over a thousandth of all rows, so at most a thousand of them, are looked up in a broadcast table.
+    """
+    frequent = freeze(rows.groupBy(key).count().where(F.col("count") > rows.count() / 1000).select(key), "frequent")
+    found = rows.join(F.broadcast(per_key.join(F.broadcast(frequent), key)), key)
+    return found.unionByName(rows.join(F.broadcast(frequent), key, "left_anti").join(per_key, key))

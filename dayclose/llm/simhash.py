@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayclose.llm.components import connected_components
-from dayclose.llm.frames import NULL_ID, read_documents, slices, texts_of, with_key
+from dayclose.llm.frames import NULL_ID, join_spread, read_documents, slices, texts_of, with_key
 from dayclose.session import freeze
 
 SHINGLE_WORDS = 3
@@ -151,9 +151,10 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
     keyed = with_key(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
     prints = freeze(keyed.select("_id", "_text_hash", "text").mapInArrow(
         partial(add_fingerprints, shingle_words=shingle_words), "_id long, _text_hash long, fingerprint long"), "fingerprints")
-    roots = connected_components(near_links(prints.select("fingerprint").distinct(), most_bits))
-    return prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
-        "_id", "_text_hash", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+    known = prints.select("fingerprint").distinct()
+    roots = known.join(connected_components(near_links(known, most_bits)), F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+    return join_spread(prints, roots, "fingerprint").select("_id", "_text_hash", "fingerprint", "root")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
@@ -163,10 +164,14 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_b
     return with_key(docs).join(freeze(first, "kept"), ["_id", "_text_hash"], "left_semi").dropDuplicates(["_id", "_text_hash"]).select(*docs.columns)
 
 
+def with_components(groups: DataFrame) -> DataFrame:
+    """Each row of ``near_groups`` with ``component_id``, the smallest known document id of its group; null if all are."""
+    stored, known_id = freeze(groups, "groups"), F.nullif(F.col("_id"), F.lit(NULL_ID))
+    smallest = stored.groupBy("root").agg(F.min(known_id).alias("component_id"))
+    return join_spread(stored, smallest, "root").select(known_id.alias("doc_id"), "fingerprint", "component_id")
+
+
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document id of its near-duplicate group."""
-    groups = freeze(near_groups(read_documents(spark, sf_dir)), "groups")
-    smallest = groups.groupBy("root").agg(F.min("_id").alias("component_id"))
-    stored_id = lambda c: F.nullif(F.col(c), F.lit(NULL_ID))
-    return groups.join(smallest, "root").select(stored_id("_id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                                                stored_id("component_id").alias("component_id"))
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return with_components(near_groups(read_documents(spark, sf_dir))).withColumn("fingerprint", fingerprint)

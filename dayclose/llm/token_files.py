@@ -37,27 +37,29 @@ END_ID = 2
 
 
 def token_lists(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """Encode (doc_id, text) batches to (doc_id, ids), the end id last."""
-    encoder, end = shared_encoder(tokenizer_json), packed([end_id])
+    """Encode (doc_id, text) batches to (row, doc_id, ids), the end id last; ``row`` counts the task's documents from 0."""
+    encoder, end, row = shared_encoder(tokenizer_json), packed([end_id]), 0
     for batch in slices(batches):
         ids = [encoder.encode(text) + end for text in texts_of(batch.column(1))]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype("<i4")
         values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-        yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
+        rows = pa.array(np.arange(row, row + batch.num_rows))
+        yield pa.record_batch([rows, batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["row", "doc_id", "ids"])
+        row += batch.num_rows
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
     """Write the token ids of each whole text to ORC files under ``path``, in ascending order of ``doc_id``.
 
-    Columns: ``part`` (the order of the files), ``doc_id`` and ``ids``, which end with ``end_id``; a null
-    or empty text has that one id. Rows of one id follow each other; null ids come first.
+    Columns: ``part`` (the order of the files), ``row`` (the document's place in its file), ``doc_id`` and ``ids``,
+    which end with ``end_id``; a null or empty text has that one id. Rows of one id follow each other; null ids come first.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    tokens = ordered.mapInArrow(partial(token_lists, tokenizer_json=tokenizer_json, end_id=end_id), f"doc_id {kind}, ids array<int>")
-    tokens.select(F.spark_partition_id().alias("part"), "doc_id", "ids").write.options(**ORC_OPTIONS).orc(path)
+    tokens = ordered.mapInArrow(partial(token_lists, tokenizer_json=tokenizer_json, end_id=end_id), f"row long, doc_id {kind}, ids array<int>")
+    tokens.select(F.spark_partition_id().alias("part"), "row", "doc_id", "ids").write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -66,17 +68,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(part, doc_id, ids) batches to (part, row, doc_id, n_tokens, ids_crc32)."""
-    row = 0
+    """(part, row, doc_id, ids) batches to (part, row, doc_id, n_tokens, ids_crc32)."""
     for batch in batches:
-        lists = batch.column(2)
+        lists = batch.column(3)
         offsets = lists.offsets.to_numpy()
         data = memoryview(lists.values.to_numpy(zero_copy_only=False).astype("<u4", copy=False)).cast("B")
         crcs = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        yield pa.record_batch([batch.column(0), pa.array(np.arange(row, row + batch.num_rows)), batch.column(1),
-                               pa.array(np.diff(offsets).astype("int64")), pa.array(crcs, pa.int64())],
+        yield pa.record_batch([*batch.columns[:3], pa.array(np.diff(offsets).astype("int64")), pa.array(crcs, pa.int64())],
                               ["part", "row", "doc_id", "n_tokens", "ids_crc32"])
-        row += batch.num_rows
 
 
 def token_positions(stored: DataFrame) -> DataFrame:
@@ -85,11 +84,11 @@ def token_positions(stored: DataFrame) -> DataFrame:
     Token counts are first summed for each file, so no task adds up more than one file's documents.
     """
     kind = stored.schema["doc_id"].dataType.simpleString()
-    rows = freeze(stored.select("part", "doc_id", "ids").mapInArrow(
+    rows = freeze(stored.select("part", "row", "doc_id", "ids").mapInArrow(
         list_digests, f"part int, row long, doc_id {kind}, n_tokens long, ids_crc32 long"), "token-counts")
     before = F.coalesce(F.sum("in_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("in_part")).select("part", before.alias("before"))
-    in_file = F.sum("n_tokens").over(Window.partitionBy("part").orderBy(F.col("doc_id").asc_nulls_first(), "row"))
+    in_file = F.sum("n_tokens").over(Window.partitionBy("part").orderBy("row"))
     return rows.withColumn("up_to", in_file).join(parts, "part").select(
         "doc_id", (F.col("before") + F.col("up_to") - F.col("n_tokens")).alias("start"), "n_tokens", "ids_crc32")
 

@@ -52,6 +52,21 @@ def test_token_files_hold_all_ids_in_order(spark, docs, scratch):
     assert stored.where("doc_id = 7").count() == 1
 
 
+def test_positions_hold_when_a_file_is_read_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setitem(token_files.ORC_OPTIONS, "orc.stripe.size", "10000")
+    rows = spark.range(60_000).selectExpr("cast(null as long) as doc_id", "if(id % 3 = 0, concat('number ', id * id), null) as text")
+    token_files.write_token_files(rows, f"{scratch}/ids", bpe.tokenizer_file("byte_bpe_50k.json"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        stored = token_files.read_token_files(spark, f"{scratch}/ids")
+        assert stored.rdd.getNumPartitions() > stored.select("part").distinct().count()
+        found = sorted((r.start, r.n_tokens) for r in token_files.token_positions(stored).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [start for start, _ in found] == np.cumsum([0] + [n for _, n in found[:-1]]).tolist()
+
+
 def plain_personal_data(text):
     def luhn(number):
         twice = [2 * int(d) for d in number[-2::-2]]
@@ -131,6 +146,20 @@ def test_fingerprints_and_groups(docs):
     assert kept.columns == docs.columns and kept.count() == len({r.root for r in groups})
 
 
+def test_components_have_the_smallest_known_id(spark, docs):
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame(
+        [(None, "one text with a copy"), (901, "one text with a copy"), (None, "some other words twice"), (900, "some other words twice"),
+         (None, "alone without any id")] + [(i, "very many copies of this") for i in range(2000, 2900)], "doc_id long, text string"))
+    texts = [(r.doc_id, plain_fingerprint(r.text or "")) for r in rows.collect()]
+    groups = []
+    for number in {p for _, p in texts}:
+        near = [g for g in groups if any((number ^ p).bit_count() <= 3 for p in g)]
+        groups = [g for g in groups if g not in near] + [{number}.union(*near)]
+    component = {p: min((i for i, q in texts if q in g and i is not None), default=None) for g in groups for p in g}
+    got = [(r.doc_id, r.fingerprint % 2**64, r.component_id) for r in simhash.with_components(simhash.near_groups(rows)).collect()]
+    assert sorted(got, key=str) == sorted(((i, p, component[p]) for i, p in texts), key=str)
+
+
 @pytest.mark.parametrize("n", [5, 40, 3000])
 def test_all_near_fingerprints_are_linked(spark, n):
     rng = random.Random(n)
@@ -189,14 +218,23 @@ def test_items_are_found_in_documents(spark, docs):
     text = next(t for _, t in T.rows_of(docs) if len(T.WORD.findall(t)) > 1000)
     words = text.split()
     other = words[300:320] + ["changed"] + words[320:321]
-    items = spark.createDataFrame([(1, " ".join(words[200:240])), (2, " ".join(other).upper()), (3, "a b c d e f g"), (4, "too short"), (5, None),
+    items = spark.createDataFrame([(1, " ".join(words[200:240])), (2, " ".join(other).upper()), (3, "a b c d e f g"), (4, "not there"), (5, None), (6, " "),
+                                   (7, "same words same"), (8, " ".join(words[10:12])), (9, "x"), (None, " ".join(words[50:60])), (None, " ".join(words[70:73])),
                                    (1, " ".join(words[200:240]))], "item_id long, text string")
-    shingles = lambda t: {tuple(w[i:i + 5]) for w in [T.WORD.findall(t.lower())] for i in range(len(w) - 4)}
-    want = sorted({(i if i is not None else -1, r.item_id) for i, t in T.rows_of(docs) for r in items.collect()
-                   if (s := shingles(r.text or "")) and len(s & shingles(t)) >= 0.8 * len(s)})
-    got = sorted((r.doc_id if r.doc_id is not None else -1, r.item_id) for r in decontaminate.leaks(docs, items).collect())
-    assert got == want and len(want) >= 2
-    assert decontaminate.drop_leaks(docs, items).count() == docs.count() - 1
+
+    def shingles(text, size=5):
+        words = T.WORD.findall(text.lower())
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+    want = []
+    for item in set(items.collect()):
+        size = min(5, len(T.WORD.findall(item.text or "")))
+        own = shingles(item.text, size) if size else set()
+        want += {(i, t, item.item_id) for i, t in T.rows_of(docs) if own and len(own & shingles(t, size)) >= 0.8 * len(own)}
+    want = sorted((str(i), str(item)) for i, _, item in want)
+    assert sorted((str(r.doc_id), str(r.item_id)) for r in decontaminate.leaks(docs, items).collect()) == want
+    assert {item for _, item in want} == {"1", "2", "7", "8", "9", "None"}
+    assert decontaminate.drop_leaks(docs, items.where("item_id < 3")).count() == docs.count() - 1
 
 
 @pytest.mark.parametrize("n", [1, 3, 8])
