@@ -8,7 +8,7 @@ and a text stays if its votes make it more likely good than bad.
 from __future__ import annotations
 
 from functools import reduce
-from math import exp, log
+from math import exp, inf, log
 from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,40 +21,31 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED = 0.3
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines", "n_letters", "n_small", "n_unbroken")
 
-# Rule: a measure, what it is divided by, the range that speaks for running prose (if any) and the
-# value from which it objects. Elsewhere the rule abstains: that a text has no symbols, say, doesn't
-# make it good, as bad texts differ in what is wrong with them. Each defect has two rules, so that a text
-# full of it gets two objections, and one that just passes a limit gets one. Repeated words need no second
-# rule, as a fixed limit fails them.
+# Rule: a measure, what it is divided by, and the ranges that speak for running prose and against it. Elsewhere
+# the rule abstains. The rules look at different things but overlap: a text in capitals, say, has hardly a word
+# that begins with a small letter, and a table of symbols few letters.
 RULES = (
-    ("n_symbols", "word_chars", None, 0.05),
-    ("n_capitals", "word_chars", None, 0.25),
-    ("n_repeat_words", "n_words", None, 0.3),
-    ("n_dup_lines", "n_lines", None, 0.35),
-    ("word_chars", "n_words", (4.0, 7.0), 12.0),
-    ("n_symbols", "n_words", None, 0.33),
-    ("n_capitals", "word_chars", None, 0.5),
-    ("n_dup_lines", "n_lines", None, 0.6),
-    ("word_chars", "n_words", None, 20.0),
+    ("n_symbols", "word_chars", None, (0.05, inf)),
+    ("n_letters", "word_chars", None, (0.0, 0.7)),
+    ("n_capitals", "word_chars", None, (0.25, inf)),
+    ("n_small", "n_words", (0.5, 1.0), (0.0, 0.5)),
+    ("n_dup_lines", "n_lines", None, (0.35, inf)),
+    ("n_repeat_words", "n_words", None, (0.15, inf)),
+    ("n_unbroken", "word_chars", None, (0.2, inf)),
+    ("word_chars", "n_words", (3.5, 8.0), None),
 )
 
 EM_ROUNDS = 100
 
-# What is taken as known: the share of good texts, and how often a rule approves, abstains and objects
-# on good and on bad ones. The corpus corrects these rates; they count so many times as much as its
-# texts, as no corpus can tell by itself whether texts with a single objection are good.
-PRIOR_GOOD = 0.85
+# Where learning begins: the share of good texts, and how often a rule approves, abstains and objects on good and
+# on bad ones. These rates count half as much as the texts of the corpus, so that a rule which objects where
+# others do gains weight, and one that objects alone loses it.
+PRIOR_GOOD = 0.93
 PRIOR_WEIGHT = 2.0
-VOTES_ON_GOOD = {1: 0.5, 0: 0.49, -1: 0.01}
-VOTES_ON_BAD = {1: 0.3, 0: 0.4, -1: 0.3}
-
-# How many times as often a rule objects on bad texts as on good ones, at least and at most. Without the
-# first, a defect that many texts share would pass for a habit of good ones; without the second, a single
-# objection would outweigh all that speaks for a text. So two objections outweigh an approval, however common
-# they are, and one alone doesn't decide.
-OBJECTS_MORE_ON_BAD = (4.4, 5.0)
+VOTES_ON_GOOD = {1: 0.7, 0: 0.25, -1: 0.05}
+VOTES_ON_BAD = {1: 0.25, 0: 0.55, -1: 0.2}
 
 
 def with_measures(docs: DataFrame, text_col: str = "text", prefix: str = "_q_") -> DataFrame:
@@ -72,6 +63,9 @@ def with_measures(docs: DataFrame, text_col: str = "text", prefix: str = "_q_")
         prefix + "word_chars": F.length(F.array_join(name("words"), "")).cast("long"),
         prefix + "n_symbols": removed("[#*$%&|<>]+"),
         prefix + "n_capitals": removed(r"\p{Lu}+"),
+        prefix + "n_letters": removed(r"\p{L}+"),
+        prefix + "n_small": F.regexp_count(text, F.lit(r"(?<!\S)[\p{Ll}\p{Lo}]")).cast("long"),  # letters without case count as small
+        prefix + "n_unbroken": removed("[!-~]{41,}"),
         prefix + "n_lines": F.size(name("lines")).cast("long"),
         prefix + "n_dup_lines": (F.size(name("lines")) - F.size(F.array_distinct(name("lines")))).cast("long"),
     })
@@ -92,24 +86,21 @@ def votes(prefix: str = "_q_") -> list[Column]:
     out = []
     for measure, per, good, bad in RULES:
         share = F.col(prefix + measure) / F.nullif(F.col(prefix + per), F.lit(0))
-        approves = share.between(*good) if good else F.lit(False)
-        out.append(F.when(approves, 1).when(share >= bad, -1).otherwise(0))
+        within = lambda limits: share.between(*limits) if limits else F.lit(False)
+        out.append(F.when(within(good), 1).when(within(bad), -1).otherwise(0))
     return out
 
 
 def learn_rules(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[dict[int, float]]]:
-    """Estimate rule accuracies from counts of vote patterns.
+    """Estimate rule accuracies from counts of vote patterns by expectation maximisation.
 
-    Returns the log-odds of a good text before any vote, and for each rule what each vote adds to them;
-    an abstention adds nothing.
+    Returns the log-odds of a good text before any vote, and for each rule what each vote, abstentions too, adds to them.
     """
-    good = [VOTES_ON_GOOD for _ in RULES]
-    bad = [VOTES_ON_BAD for _ in RULES]
+    good, bad = [VOTES_ON_GOOD] * len(RULES), [VOTES_ON_BAD] * len(RULES)
     odds = log(PRIOR_GOOD / (1 - PRIOR_GOOD))
     total = sum(n for _, n in patterns)
-    least, most = OBJECTS_MORE_ON_BAD
     for _ in range(EM_ROUNDS):
-        adds = [{1: log(g[1] / b[1]), 0: 0.0, -1: -log(min(max(b[-1] / g[-1], least), most))} for g, b in zip(good, bad)]
+        adds = [{vote: log(g[vote] / b[vote]) for vote in g} for g, b in zip(good, bad)]
         likely = [(pattern, n, 1 / (1 + exp(-odds - sum(a[v] for a, v in zip(adds, pattern))))) for pattern, n in patterns]
         n_good = sum(n * p for _, n, p in likely)
 

@@ -214,6 +214,31 @@ def test_verdicts_do_not_depend_on_how_common_a_defect_is(spark, n_bad):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(100))
 
 
+def test_learned_accuracies_decide(spark):
+    """One text with some capitals and symbols, in two collections: there, such texts are junk in one, and often harmless in the other."""
+    rng = random.Random(12)
+    prose = lambda: T.prose(rng, 60).split()
+    capitals = lambda words: [w if i % 3 else w.upper() for i, w in enumerate(words)]
+    symbols = lambda words: [w + "#" * (i % 2) for i, w in enumerate(words)]
+    the_text, good = capitals(symbols(prose())), [prose() for _ in range(500)]
+    junk = [[w.upper() for w in prose()] for _ in range(70)] + [[w + "%%%" for w in prose()] for _ in range(70)]
+    harmless = [capitals(prose()) for _ in range(250)] + [symbols(prose()) for _ in range(250)]
+
+    def kept(others):
+        texts = [" ".join(words) for words in [the_text, *good, *others]]
+        return quality_rules.keep_good(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id = 0").count()
+
+    assert (kept(junk), kept(harmless)) == (0, 1)
+
+
+def test_prose_without_blanks_is_not_dropped_for_long_words(spark):
+    rng = random.Random(13)
+    # Made up: lines of 60 ideographs, a blank after each.
+    texts = ["。 ".join("".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(60)) for _ in range(30)) for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts + [T.prose(rng, 60) for _ in range(100)])), "doc_id long, text string")
+    assert quality_rules.keep_good(docs).count() == 120
+
+
 def test_items_are_found_in_documents(spark, docs):
     text = next(t for _, t in T.rows_of(docs) if len(T.WORD.findall(t)) > 1000)
     words = text.split()
