@@ -1437,3 +1437,24 @@ UNION ALL
 SELECT order_product_id, 'REFUNDED', max(settlement_date), min(settlement_date), claim_refund_history_id, seller_id,
        -coalesce(max(refund_settlement_amount), 0)
 FROM refunds_booked GROUP BY order_product_id, claim_refund_history_id, seller_id HAVING count(*) = 2"""
+
+
+def continuous_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the status events and settle again the days that they change; stores headers and details."""
+    from dayclose.streaming import continuous_settlement as job
+
+    t = Tables(spark, tables_dir)
+    return job.run_to_end(spark, exact_glob(t.path("lifecycle_event")), t, new_work_dir(spark, "continuous_settlement")).drop("settlement_id")
+
+
+CONTINUOUS_SETTLEMENT_SQL = f"""WITH {_WINNERS_SQL.strip().replace(
+    "target_id IS NOT NULL", "target_id IS NOT NULL AND occurred_at IS NOT NULL AND received_at IS NOT NULL")},
+order_product AS (
+  SELECT l.* REPLACE (coalesce(w.occurred_at, l.delivery_completed_at) AS delivery_completed_at)
+  FROM main.order_product l LEFT JOIN winners w ON w.kind = 'DELIVERY_COMPLETED' AND w.target_id = l.order_product_id),
+claim AS (
+  SELECT c.* REPLACE (coalesce(w.occurred_at, c.completed_at) AS completed_at,
+                      CASE WHEN w.target_id IS NULL THEN c.claim_status ELSE 'COMPLETED' END AS claim_status)
+  FROM main.claim c LEFT JOIN winners w ON w.kind = 'CLAIM_COMPLETED' AND w.target_id = c.claim_id),
+settled AS ({SETTLE_DAYS_SQL})
+SELECT * EXCLUDE (settlement_id) FROM settled"""

@@ -33,7 +33,7 @@ from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, refunds, sales, totals
 from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS, REFUND, SALE
 from dayclose.session import empty_frame, freeze
-from dayclose.sources.tables import Tables, is_complete, read_table, reads_under, replace_days, write_partitioned, write_table
+from dayclose.sources.tables import Tables, add_marker, exists, is_complete, read_table, reads_under, replace_days, write_partitioned, write_table
 
 STAGES = ("confirm", "headers", "sales", "refunds", "totals")
 
@@ -59,10 +59,14 @@ class SettlementRun:
 def _finish_replacement(tables: Tables, out_dir: str | None) -> Tables:
     """Complete the replacement of an order-line table in which an earlier run over this store stopped."""
     path, staged = f"{out_dir}/order_product", f"{out_dir}/{NEXT_LINES}"
-    if not reads_under(tables, "order_product", out_dir and path) or is_complete(tables.spark, path) \
-            or not is_complete(tables.spark, staged):
+    if not reads_under(tables, "order_product", out_dir and path) or not is_complete(tables.spark, staged) \
+            or exists(tables.spark, f"{staged}/{REPLACED}"):
+        return tables
+    if is_complete(tables.spark, path):
+        add_marker(tables.spark, f"{staged}/{REPLACED}")
         return tables
     write_table(tables.spark.read.parquet(staged), path, partition_by=None)
+    add_marker(tables.spark, f"{staged}/{REPLACED}")
     return tables.override("order_product", read_table(tables.spark, path, "order_product"), path)
 
 
@@ -135,6 +139,9 @@ INPUT_TABLES = ("order_product", "order_product_snapshot", "shop_orders", "produ
 # Beside a line table that a run replaces while reading it: the complete new state, written first.
 NEXT_LINES = "_order_product_next"
 
+# In that copy once the replacement has ended: from then on it says nothing about the table, which others may replace too.
+REPLACED = "_REPLACED"
+
 
 def _staged_if_under(tables: Tables, name: str, df: DataFrame, folder: str | None) -> DataFrame:
     """``df`` (rows of table ``name``) itself, or a staged copy when this run will replace its files."""
@@ -163,11 +170,12 @@ def _store_lines(lines: DataFrame, out_dir: str, tables: Tables) -> None:
     A run that reads the table it replaces first writes the new state beside it, so a complete copy
     exists at any time; a rerun after a crash goes on from there.
     """
-    path = f"{out_dir}/order_product"
-    if reads_under(tables, "order_product", path):
-        write_table(lines, f"{out_dir}/{NEXT_LINES}", partition_by=None)
-        lines = tables.spark.read.parquet(f"{out_dir}/{NEXT_LINES}")
-    write_table(lines, path, partition_by=None)
+    path, staged = f"{out_dir}/order_product", f"{out_dir}/{NEXT_LINES}"
+    if not reads_under(tables, "order_product", path):
+        return write_table(lines, path, partition_by=None)
+    write_table(lines, staged, partition_by=None)
+    write_table(tables.spark.read.parquet(staged), path, partition_by=None)
+    add_marker(tables.spark, f"{staged}/{REPLACED}")
 
 
 def _stored_days(df: DataFrame, path: str, first: dt.date, last: dt.date) -> DataFrame:
@@ -192,7 +200,8 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     as ``order_product`` partitioned by order month, of which a run over that
     store rewrites only the months with a new confirmation
     (``line_writes="months"``); or only as ``order_product_confirmations``
-    (line id, confirmation time) partitioned by day (``line_writes="changes"``).
+    (line id, confirmation time) partitioned by day (``line_writes="changes"``);
+    or not at all (``line_writes="none"``).
     With ``include_next_midnight``, for a run of one day, times of exactly
     midnight after it count as that day's.
     """
@@ -260,6 +269,8 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
     counts = run.stage_counts()
     write_table(counts.withColumn("run_id", F.lit(run_id)).repartition(1), f"{out_dir}/_stage_counts", "run_id")
     run.stored_counts = tables.spark.read.schema(counts.schema).parquet(f"{out_dir}/_stage_counts/run_id={run_id}")
+    if line_writes == "none":
+        return
     if line_writes == "changes":
         changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
                              "settlement_date")
@@ -270,7 +281,7 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
     elif line_writes == "table":
         _store_lines(lines_new, out_dir, tables)
     else:
-        raise ValueError(f"line_writes must be 'table', 'months' or 'changes', not {line_writes!r}")
+        raise ValueError(f"line_writes must be 'table', 'months', 'changes' or 'none', not {line_writes!r}")
     run.lines = tables.spark.read.parquet(f"{out_dir}/order_product")
 
 

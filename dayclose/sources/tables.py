@@ -160,6 +160,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def add_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file. One whose name begins with an underscore is no part of the table it lies in."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(place, True).close()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last overwrite of the whole table at ``path`` has ended: Spark adds a marker file last."""
     return exists(spark, f"{path}/_SUCCESS")

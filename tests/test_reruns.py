@@ -58,6 +58,10 @@ def test_a_rerun_finishes_a_line_table_whose_replacement_stopped(spark, scratch,
     state = lambda run: sorted((r["order_product_id"], r["purchase_confirmed_at"]) for r in run.lines.collect())
     assert state(again) == state(clean)
     assert again.stage_counts().count() == 10
+    # A loader replaces the table and leaves no marker of success: the old copy must not come back.
+    newer = [*rows, line(3, 10, delivered="2025-01-11 09:00:00")]
+    frame(spark, "order_product", newer).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    assert sorted(r["order_product_id"] for r in settle_days(over_store(), FIRST, LAST, out_dir=store).lines.collect()) == [1, 2, 3]
 
 
 def test_one_confirmation_time_is_for_one_day(spark):
