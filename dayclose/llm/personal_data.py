@@ -23,6 +23,9 @@ CONTEXT_CHARS = 40
 
 CONTEXT_BONUS = 0.3
 
+# Spans that are handled together.
+BLOCK = 128
+
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Account numbers: the country fixes the length. Without that, a match would take in a word in capitals behind the number.
@@ -85,22 +88,46 @@ KINDS = (
 BASE_KINDS = 4
 
 
+def in_blocks(items: Column, start: Column, step, item_type: str) -> Column:
+    """Go through ``items`` with a state, block by block; returns the states after each block, ``start`` first.
+
+    ``step`` takes a state and an item and returns the next state, whose array ``found`` it may lengthen. As arrays
+    are copied each time, ``found`` begins anew with each block, so that the time grows with the number of items.
+    """
+    fresh = lambda state: state.withField("found", F.array().cast(item_type))
+
+    def states_of(items: Column) -> Column:
+        numbers = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))).otherwise(F.array())
+        return F.aggregate(F.transform(numbers, lambda i: F.slice(items, i * BLOCK + 1, BLOCK)), F.array(start),
+                           lambda states, block: F.array_append(states, F.aggregate(block, fresh(F.element_at(states, -1)), step)))
+
+    return F.get(F.transform(F.array(items), states_of), F.lit(0))  # computes the items once, not for each block
+
+
+def all_found(states: Column) -> Column:
+    return F.flatten(F.transform(states, lambda state: state["found"]))
+
+
 def kind_spans(text: Column, rank: int, kind: Kind) -> Column:
     """The valid spans of one kind in ``text``, which must be a plain column; positions count characters."""
     matches, gaps = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, match: string>>").alias("found"))
-    placed = F.aggregate(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), start, lambda acc, x: F.struct(
-        (acc["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-        F.when(x["match"].isNull() | ~kind.valid(x["match"]), acc["found"]).otherwise(
-            F.array_append(acc["found"], F.struct((acc["at"] + F.length(x["gap"])).alias("start"), x["match"].alias("match")))).alias("found")))
+    found = "array<struct<start: int, match: string, before: string>>"
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(found).alias("found"))
+
+    def step(state: Column, x: Column) -> Column:
+        match = F.coalesce(x["match"], F.lit(""))
+        at, before = state["at"] + F.length(x["gap"]), F.right(F.concat(state["before"], x["gap"]), F.lit(CONTEXT_CHARS))
+        new = F.struct(at.alias("start"), match.alias("match"), before.alias("before"))
+        return F.struct((at + F.length(match)).alias("at"), F.right(F.concat(before, match), F.lit(CONTEXT_CHARS)).alias("before"),
+                        F.when(x["match"].isNull() | ~kind.valid(match), state["found"]).otherwise(F.array_append(state["found"], new)).alias("found"))
 
     def scored(x: Column) -> Column:
-        before = F.lower(F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(x["start"], F.lit(CONTEXT_CHARS))))
         return F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
                         (x["start"] + F.length(x["match"])).alias("end"),
-                        (F.lit(kind.score) + F.when(before.rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)).alias("score"))
+                        (F.lit(kind.score) + F.when(F.lower(x["before"]).rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)).alias("score"))
 
-    spans = F.filter(F.transform(placed["found"], scored), lambda s: s["score"] >= THRESHOLD)
+    placed = all_found(in_blocks(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), start, step, found))
+    spans = F.filter(F.transform(placed, scored), lambda s: s["score"] >= THRESHOLD)
     return F.when(text.rlike(kind.pattern), spans).otherwise(F.array()).cast(SPAN)
 
 
@@ -119,16 +146,30 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Where spans overlap, the one that starts first names what is replaced, up to the end of the last.
     A null text stays null.
     """
-    spans = "_personal_data"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    spans, merged = "_personal_data", "_masked"
     text = F.col(text_col)
-    cut = F.aggregate(F.col(spans), start, lambda acc, s: F.struct(
-        F.greatest(acc["at"], s["end"]).alias("at"),
-        F.when(s["start"] < acc["at"], acc["parts"]).otherwise(F.concat(acc["parts"], F.array(
-            F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.concat(F.lit("["), s["kind"], F.lit("]"))))).alias("parts")),
-        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
-    found = with_spans(docs, text_col, spans)
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, cut).otherwise(text)).drop(spans)
+    # Overlapping spans become one, of which ``start`` is null in all but the first.
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, kind: string, end: int>>").alias("found"))
+    part = lambda state, s: F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.array_append(state["found"], F.struct(
+        F.when(s["start"] >= state["at"], s["start"]).alias("start"), s["kind"].alias("kind"), F.greatest(state["at"], s["end"]).alias("end"))).alias("found"))
+    found = with_spans(docs, text_col, spans).withColumn(merged, all_found(in_blocks(F.col(spans), start, part, "array<struct<start: int, kind: string, end: int>>")))
+    # Each block cuts its own section out of the text, up to the end of its last span.
+    end_before = lambda i: F.coalesce(F.get(F.col(merged), i - 1)["end"], F.lit(0))
+
+    def masked(block: Column) -> Column:
+        first, last = end_before(block * BLOCK), F.get(F.col(merged), F.least((block + 1) * BLOCK, F.size(merged)) - 1)["end"]
+        own = F.slice(F.col(merged), block * BLOCK + 1, BLOCK)
+        section = F.struct(first.alias("from"), F.substring(text, first + 1, last - first).alias("text"), own.alias("spans"))
+
+        def parts(x: Column) -> Column:
+            up_to = lambda i: F.coalesce(F.get(x["spans"], i - 1)["end"], x["from"])
+            return F.array_join(F.transform(x["spans"], lambda s, i: F.when(s["start"].isNull(), "").otherwise(F.concat(
+                F.substring(x["text"], up_to(i) - x["from"] + 1, s["start"] - up_to(i)), F.lit("["), s["kind"], F.lit("]")))), "")
+        return F.get(F.transform(F.array(section), parts), F.lit(0))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(merged) - 1) / BLOCK).cast("int")), masked)
+    cut = F.concat(F.array_join(blocks, ""), F.substring(text, end_before(F.size(merged)) + 1, F.length(text)))
+    return found.withColumn(text_col, F.when(F.size(merged) > 0, cut).otherwise(text)).drop(spans, merged)
 
 
 def listed(spans: Column) -> Column:

@@ -92,6 +92,22 @@ def test_personal_data_is_found_and_masked(docs):
         assert r.text == "write to [email] or [email][email], card [card], not 4111 1111 1111 1112"
 
 
+def test_very_many_matches_in_one_text(spark):
+    # Addresses and numbers made up for the test; some overlap.
+    parts = [f"a{i}@b.org" if i % 3 else f"é 10.0.{i % 300}.1 ssn 123-45-{1000 + i}, 123-45-{2000 + i % 7000}" for i in range(1000)]
+    text = " ".join(parts) + " a+49123456789@b.org end"
+    docs = spark.createDataFrame([(1, text), (2, " ".join(f"m{i}@b.org" for i in range(20_000)))], "doc_id long, text string").cache()
+    spans = personal_data.with_spans(docs).where("doc_id = 1").first().spans
+    assert [(s.start, s.rank, s.kind, s.end) for s in spans if s.rank < 4] == plain_personal_data(text)
+    want, at = "", 0
+    for s in spans:
+        if s.start >= at:
+            want += text[at:s.start] + f"[{s.kind}]"
+        at = max(at, s.end)
+    masked = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert masked == {1: want + text[at:], 2: " ".join(["[email]"] * 20_000)}
+
+
 def test_account_numbers_end_before_the_next_word(spark):
     # Specimen numbers, in sentences made up for the test.
     texts = {"ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "[iban] BIC CAIXESBB", "BE68 5390 0754 7034 BIC X": "[iban] BIC X",
