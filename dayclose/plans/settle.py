@@ -33,6 +33,7 @@ from dayclose.operators import ledger as L
 from dayclose.operators import lifecycle, refunds, sales, totals
 from dayclose.schemas import HEADER_COLUMNS, LEDGER_COLUMNS, REFUND, SALE
 from dayclose.session import empty_frame, freeze
+from dayclose.sources.confirmations import clear_confirmations, store_confirmations, stored_confirmations, with_confirmations
 from dayclose.sources.tables import Tables, add_marker, exists, is_complete, read_table, reads_under, replace_days, write_partitioned, write_table
 
 STAGES = ("confirm", "headers", "sales", "refunds", "totals")
@@ -70,6 +71,12 @@ def _finish_replacement(tables: Tables, out_dir: str | None) -> Tables:
     return tables.override("order_product", read_table(tables.spark, path, "order_product"), path)
 
 
+def _current_tables(tables: Tables, out_dir: str | None, line_writes: str) -> Tables:
+    """The tables as earlier runs over this store left them."""
+    tables = _finish_replacement(tables, out_dir)
+    return with_confirmations(tables, out_dir) if out_dir and line_writes == "changes" else tables
+
+
 def _one_day_stamp(first: dt.date, last: dt.date, confirmed_at: dt.datetime | None) -> None:
     if confirmed_at and first != last:
         raise ValueError("confirmed_at is one moment, so it can be given for a single day only")
@@ -200,14 +207,15 @@ def settle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str |
     as ``order_product`` partitioned by order month, of which a run over that
     store rewrites only the months with a new confirmation
     (``line_writes="months"``); or only as ``order_product_confirmations``
-    (line id, confirmation time) partitioned by day (``line_writes="changes"``);
+    partitioned by day, which later runs with the same setting merge with the
+    lines they read (``line_writes="changes"``, see :func:`fold_confirmations`);
     or not at all (``line_writes="none"``).
     With ``include_next_midnight``, for a run of one day, times of exactly
     midnight after it count as that day's.
     """
     first, last = check_range(first, last, include_next_midnight)
     _one_day_stamp(first, last, confirmed_at)
-    tables = _finish_replacement(tables, out_dir)
+    tables = _current_tables(tables, out_dir, line_writes)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     candidates, new, confirmed = confirmed_lines(tables, first, last, confirmed_at, include_next_midnight)
 
@@ -272,9 +280,7 @@ def _finish(run: SettlementRun, tables: Tables, new: DataFrame, lines_new: DataF
     if line_writes == "none":
         return
     if line_writes == "changes":
-        changes = new.select("order_product_id", F.col("new_confirmed_at").alias("purchase_confirmed_at"),
-                             "settlement_date")
-        _store(changes, f"{out_dir}/order_product_confirmations", tables)
+        store_confirmations(new, out_dir, run.first, run.last)
         return
     if line_writes == "months":
         _store_line_months(tables, new, out_dir)
@@ -329,6 +335,20 @@ def _store_line_months(tables: Tables, new: DataFrame, out_dir: str) -> None:
     write_table(state.hint("rebalance", "order_month"), path, "order_month", replace=replace)
 
 
+def fold_confirmations(tables: Tables, store: str) -> None:
+    """Put the confirmations that ``store`` keeps as changes into its order-line table, to keep daily merges small.
+
+    The table is ``<store>/order_product``, by order month: the first fold writes it from the lines of
+    ``tables``, later ones rewrite only months with a confirmation. From then on runs must read their
+    lines from there. A fold that stopped can be repeated, as the changes are cleared last.
+    """
+    kept = stored_confirmations(tables.spark, store)
+    if kept is None:
+        return
+    _store_line_months(tables, freeze(kept.withColumnRenamed("purchase_confirmed_at", "new_confirmed_at"), "confirmations"), store)
+    clear_confirmations(tables.spark, store)
+
+
 def _totalled_headers(opened: DataFrame, summed: DataFrame) -> DataFrame:
     """Headers with their netted measures; headers without details stay all zero."""
     measures = [c for c in HEADER_COLUMNS if c not in ("settlement_id", "seller_id", "settlement_date")]
@@ -356,7 +376,7 @@ def resettle_days(tables: Tables, first: DateLike, last: DateLike, out_dir: str
     """
     first, last = check_range(first, last, include_next_midnight)
     _one_day_stamp(first, last, confirmed_at)
-    tables = _finish_replacement(tables, out_dir)
+    tables = _current_tables(tables, out_dir, line_writes)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     in_range = F.col("settlement_date").between(date_lit(first), date_lit(last))
     stored_headers = _staged_if_under(tables, "daily_settlement", tables["daily_settlement"], out_dir)
