@@ -1368,6 +1368,91 @@ compared AS (
 SELECT *, refund_amount - sale_amount AS excess FROM compared WHERE refund_amount > sale_amount"""
 
 
+def claim_shipping_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extra delivery cost of settled refunds, billed per month to the party that each claim names as payer."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    _, _, confirmed = confirmed_lines(t, first, last)
+    active = H.active_sellers(H.line_sellers(H.confirmed_for_header(confirmed, first, last), t["products"]))
+    headers = active.withColumn("settlement_id", H.header_id())
+    booked = refunds.latest_refund_per_line(refunds.attach_refund_header(_refund_inputs(t, first, last, keep_amounts=True), headers))
+    return reports.claim_shipping_charges(booked, t["claim"])
+
+
+CLAIM_SHIPPING_CHARGES_SQL = f"""WITH {R.CONFIRMATION.strip()},{R.active_sellers('lines_now')},{R.REFUND_ROWS},
+booked AS (
+  SELECT r.* FROM refund_inputs r JOIN active a ON a.seller_id = r.seller_id AND a.settlement_date = r.settlement_date
+  QUALIFY row_number() OVER (PARTITION BY r.seller_id, r.settlement_date, r.order_product_id ORDER BY r.claim_refund_history_id DESC) = 1),
+charges AS (
+  SELECT CASE WHEN c.extra_fee_payer IN ('SELLER', 'PLATFORM', 'CUSTOMER') THEN c.extra_fee_payer END AS payer,
+         CASE c.extra_fee_payer WHEN 'SELLER' THEN b.seller_id WHEN 'CUSTOMER' THEN c.customer_id END AS party_id,
+         CAST(date_trunc('month', b.settlement_date) AS DATE) AS month, b.extra_delivery_amount
+  FROM booked b JOIN claim c ON c.claim_id = b.claim_id WHERE b.extra_delivery_amount <> 0)
+SELECT payer, party_id, month, count(*) AS refunds, sum(extra_delivery_amount) AS amount FROM charges GROUP BY ALL"""
+
+
+def business_tax_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly net sales, tax and commission per registered business and tax type, for tax returns."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    return reports.business_tax_report(settle_days(t, first, last).details, t["seller"])
+
+
+BUSINESS_TAX_REPORT_SQL = f"""WITH {R.SETTLE_FROM_EMPTY},
+signed AS (
+  SELECT nullif(regexp_replace(s.business_no, '[^0-9]', '', 'g'), '') AS business_no,
+         CAST(date_trunc('month', l.settlement_date) AS DATE) AS month, l.tax_type, l.seller_id,
+         CASE l.settlement_status WHEN 'COMPLETED' THEN 1 ELSE -1 END AS sign, l.sales_amount, l.tax_amount, l.commission_amount
+  FROM ledger l LEFT JOIN seller s ON s.seller_id = l.seller_id)
+SELECT business_no, month, tax_type, count(DISTINCT seller_id) AS sellers, coalesce(sum(sign * sales_amount), 0) AS sales_amount,
+       coalesce(sum(sign * tax_amount), 0) AS tax_amount, coalesce(sum(sign * commission_amount), 0) AS commission_amount
+FROM signed GROUP BY business_no, month, tax_type"""
+
+
+def refund_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a sale and its refunds, per month of sale, to choose how long payouts should be held back."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    return reports.refund_delay_profile(settle_days(t, first, last).details)
+
+
+REFUND_DELAY_PROFILE_SQL = f"""WITH {R.SETTLE_FROM_EMPTY},
+sold AS (SELECT *, CAST(date_trunc('month', settlement_date) AS DATE) AS sale_month FROM ledger WHERE settlement_status = 'COMPLETED'),
+delays AS (
+  SELECT s.sale_month, r.settlement_date - s.settlement_date AS days_after, count(*) AS refunds,
+         coalesce(sum(r.settlement_amount), 0) AS refund_amount
+  FROM ledger r JOIN sold s ON s.order_product_id = r.order_product_id WHERE r.settlement_status = 'REFUNDED' GROUP BY ALL),
+exposed AS (
+  SELECT *, coalesce((SELECT sum(l.refund_amount) FROM delays l
+                      WHERE l.sale_month = d.sale_month AND l.days_after > d.days_after), 0) AS exposed_amount
+  FROM delays d)
+SELECT *, CAST(exposed_amount AS DOUBLE)
+          / nullif((SELECT CAST(sum(s.settlement_amount) AS DOUBLE) FROM sold s WHERE s.sale_month = e.sale_month), 0) AS exposed_share
+FROM exposed e"""
+
+
+def moved_sale_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller, what it got for items another seller had sold and what it missed for its own."""
+    t, first, last = _setup(spark, tables_dir, DELIVERED, CONFIRMED, CLAIMED)
+    return reports.moved_sale_corrections(settle_days(t, first, last).details, t["order_product"], t["order_product_snapshot"], t["seller"])
+
+
+MOVED_SALE_CORRECTIONS_SQL = f"""WITH {R.SETTLE_FROM_EMPTY},
+moved AS (
+  SELECT l.seller_id AS receiver, l.settlement_amount AS received, s.seller_id AS seller,
+         round(s.sell_price * coalesce(s.quantity, 0) - s.point_used_amount - s.promotion_discount_amount - s.coupon_discount_amount
+               - s.default_delivery_amount
+               - (s.sell_price - s.supply_price) * coalesce(s.quantity, 0) * CAST(coalesce(o.commission_rate, 0) AS DECIMAL(9,6)) * 0.01
+               - CASE s.tax_type WHEN 'TAXABLE' THEN s.sell_price * coalesce(s.quantity, 0) * 0.03 ELSE 0 END, 2) AS missed
+  FROM ledger l JOIN order_product p ON p.order_product_id = l.order_product_id
+  JOIN order_product_snapshot s ON s.order_product_snapshot_id = p.order_product_snapshot_id
+  LEFT JOIN seller o ON o.seller_id = s.seller_id
+  WHERE l.settlement_status = 'COMPLETED' AND s.seller_id <> l.seller_id),
+sides AS (
+  SELECT receiver AS seller_id, 1 AS r, received, 0 AS m, 0 AS missed FROM moved
+  UNION ALL SELECT seller, 0, 0, 1, missed FROM moved)
+SELECT seller_id, sum(r) AS received_lines, sum(received) AS received_amount, sum(m) AS missed_lines, sum(missed) AS missed_amount,
+       sum(missed) - sum(received) AS correction
+FROM sides GROUP BY seller_id"""
+
+
 def ledger_reconciliation(spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Differences between the stored ledger and what the inputs justify, from the first to the last stored day by default."""
     t = Tables(spark, tables_dir)

@@ -323,3 +323,85 @@ def midnight_double_bookings(lines: DataFrame, claims: DataFrame, history: DataF
                   .where(F.col("_days") == 2)
                   .select("order_product_id", "settlement_status", "second_date", "first_date", "claim_refund_history_id", "seller_id",
                           F.when(F.col("settlement_status") == REFUND, -F.col("_paid")).otherwise(F.col("_paid")).cast("decimal(19,2)").alias("overpaid")))
+
+
+def _amount(value: Column) -> Column:
+    """The sum of ``value``, NULL as 0."""
+    return F.coalesce(F.sum(value), F.lit(0)).cast("decimal(25,2)")
+
+
+def _month(column: str) -> Column:
+    return F.trunc(column, "month").cast("date")
+
+
+def claim_shipping_charges(booked: DataFrame, claims: DataFrame) -> DataFrame:
+    """The extra delivery cost of booked refunds, billed per month to the party that each claim names as payer.
+
+    ``booked`` are the refund records that count, with seller and day. A claim without a valid payer leaves
+    a charge to be clarified: payer and party are NULL.
+    """
+    payer = F.when(F.col("extra_fee_payer").isin("SELLER", "PLATFORM", "CUSTOMER"), F.col("extra_fee_payer"))
+    party = F.when(F.col("payer") == "SELLER", F.col("seller_id")).when(F.col("payer") == "CUSTOMER", F.col("customer_id"))
+    return (booked.where(F.col("extra_delivery_amount") != 0)
+                  .join(claims.select("claim_id", "customer_id", payer.alias("payer")), "claim_id")
+                  .groupBy("payer", party.alias("party_id"), _month("settlement_date").alias("month"))
+                  .agg(F.count(F.lit(1)).alias("refunds"), _amount(F.col("extra_delivery_amount")).alias("amount")))
+
+
+def business_tax_report(ledger: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Net sales, tax and commission per registered business, month and tax type.
+
+    Accounts with the same digits in their business number are one business. The ledger is added up per
+    account first, so only its sums meet the sellers.
+    """
+    amounts = ("sales_amount", "tax_amount", "commission_amount")
+    sign = F.when(F.col("settlement_status") == REFUND, -1).when(F.col("settlement_status") == SALE, 1)
+    keys = [_month("settlement_date").alias("month"), "tax_type"]
+    accounts = ledger.groupBy("seller_id", *keys).agg(*[_amount(F.col(c) * sign).alias(c) for c in amounts])
+    digits = F.regexp_replace("business_no", "[^0-9]", "")
+    numbers = sellers.select("seller_id", F.when(digits != "", digits).alias("business_no"))
+    return (accounts.join(numbers, "seller_id", "left").groupBy("business_no", "month", "tax_type")
+                    .agg(F.count("seller_id").alias("sellers"), *[_amount(F.col(c)).alias(c) for c in amounts]))
+
+
+def refund_delay_profile(ledger: DataFrame) -> DataFrame:
+    """How many days after a sale its refunds are booked, per month of sale, and what a holding time would leave exposed.
+
+    ``exposed_amount`` is refunded later than ``days_after`` days, ``exposed_share`` its part of the month's
+    sale payouts. The window runs over one month's delays, not over refunds.
+    """
+    sold = ledger.where(F.col("settlement_status") == SALE).select(
+        "order_product_id", _month("settlement_date").alias("sale_month"), F.col("settlement_date").alias("_sold"), "settlement_amount")
+    refunded = ledger.where(F.col("settlement_status") == REFUND).select(
+        "order_product_id", F.col("settlement_date").alias("_refunded"), F.col("settlement_amount").alias("_refund"))
+    delays = (refunded.join(sold.drop("settlement_amount"), "order_product_id")
+                      .groupBy("sale_month", F.datediff("_refunded", "_sold").alias("days_after"))
+                      .agg(F.count(F.lit(1)).alias("refunds"), _amount(F.col("_refund")).alias("refund_amount")))
+    later = Window.partitionBy("sale_month").orderBy(F.desc("days_after")).rowsBetween(Window.unboundedPreceding, -1)
+    paid = sold.groupBy("sale_month").agg(_amount(F.col("settlement_amount")).cast("double").alias("_paid"))
+    return (delays.withColumn("exposed_amount", F.coalesce(F.sum("refund_amount").over(later), F.lit(0)).cast("decimal(25,2)"))
+                  .join(paid, "sale_month")
+                  .withColumn("exposed_share", F.try_divide(F.col("exposed_amount").cast("double"), "_paid")).drop("_paid"))
+
+
+def moved_sale_corrections(ledger: DataFrame, lines: DataFrame, snapshots: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What sellers got for items that another seller had sold, and what they missed, as products change owner.
+
+    The seller who sold an item is the one of its snapshot; it would have been paid at its own commission
+    rate. Each such sale gives one row to either seller, which are then added up.
+    """
+    sold = ledger.where(F.col("settlement_status") == SALE).select(
+        "order_product_id", F.col("seller_id").alias("_receiver"), F.col("settlement_amount").alias("_received"))
+    terms = snapshots.select("order_product_snapshot_id", "seller_id", "quantity", "tax_type", *sales.REQUIRED_AMOUNTS)
+    moved = (sold.join(lines.select("order_product_id", "order_product_snapshot_id"), "order_product_id")
+                 .join(terms, "order_product_snapshot_id")
+                 .where(F.col("seller_id") != F.col("_receiver"))
+                 .join(sellers.select("seller_id", "commission_rate"), "seller_id", "left"))
+    *_, payout = sales.unrounded_amounts()
+    side = lambda seller, received, missed: F.struct(F.col(seller).alias("seller_id"), received.alias("received"), missed.alias("missed"))
+    nothing = F.lit(None).cast("decimal(15,2)")
+    both = moved.select(F.explode(F.array(side("_receiver", F.col("_received"), nothing), side("seller_id", nothing, to_money(payout)))).alias("_side"))
+    return (both.select("_side.*").groupBy("seller_id")
+                .agg(F.count("received").alias("received_lines"), _amount(F.col("received")).alias("received_amount"),
+                     F.count("missed").alias("missed_lines"), _amount(F.col("missed")).alias("missed_amount"))
+                .withColumn("correction", (F.col("missed_amount") - F.col("received_amount")).cast("decimal(26,2)")))

@@ -15,7 +15,8 @@ PRICING = {"sale_details", "seller_daily_earnings", "combined_details",
            "upsert_sale_details", "settle_days",
            "settle_days_ledger", "resettle_days", "resettle_days_ledger", "settle_day_rerun_diff",
            "stage_counts", "tax_amount", "to_money", "settlement_amount", "refunds_beyond_sale",
-           "ledger_reconciliation", "midnight_double_bookings", "continuous_settlement"}
+           "ledger_reconciliation", "midnight_double_bookings", "continuous_settlement",
+           "business_tax_report", "refund_delay_profile", "moved_sale_corrections"}
 
 
 def run(spark, name, tables_dir):
