@@ -10,9 +10,8 @@ are normalised, and then each column is cast to its declared type. Under ANSI
 mode a value that does not parse fails the load, and ``FAILFAST`` fails it on
 a row with the wrong number of fields: a malformed row is never skipped.
 
-Fields may hold line breaks, so files are read with ``multiLine``; Spark then
-reads each file in one task. Large files without line breaks in fields should be
-read with ``multi_line=False``, which splits them among tasks.
+Fields may hold line breaks. Files that have such fields are read with
+``multiLine``, each in one task; others are split among tasks.
 """
 
 from __future__ import annotations
@@ -74,12 +73,27 @@ def normalize_null_tokens(df: DataFrame, cols: tuple[str, ...] | list[str] = NUL
     return df.withColumns({c: null_token(F.col(c)) for c in present})
 
 
-def read_csv_text(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
-    """Read the files of one table as text columns bound by position."""
+def fields_cross_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field may hold a line break: only then has some line an odd number of quotes.
+
+    The files are read as plain lines by as many tasks as their size asks for, up to the first such line.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_text(spark: SparkSession, path: str, table: str, multi_line: bool | None = None) -> DataFrame:
+    """Read the files of one table as text columns bound by position.
+
+    With ``multi_line`` each file is read by one task, as fields may cross lines; without, large files are
+    split. By default the files are looked through first to find out which they need.
+    """
+    if multi_line is None:
+        multi_line = fields_cross_lines(spark, path)
     return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(text_schema(table)).csv(path)
 
 
-def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool | None = None) -> DataFrame:
     """Load one input table from CSV with its declared types."""
     return conform(normalize_null_tokens(read_csv_text(spark, path, table, multi_line)), table)
 

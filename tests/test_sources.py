@@ -5,8 +5,9 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from dayclose.sources.csv import load_csv
+from dayclose.sources.csv import fields_cross_lines, load_csv
 
 # Made-up seller rows: a name with a comma, quotes and a line break, a
 # business number with leading zeros and padding, an empty name.
@@ -88,3 +89,18 @@ def test_a_local_folder_is_shared_only_in_local_mode():
     assert machine_local("file:/srv/spark-warehouse", "yarn")
     assert not machine_local("file:/srv/spark-warehouse", "local[8]")
     assert not machine_local("s3a://bucket/warehouse", "yarn")
+
+
+def test_large_files_are_split_unless_a_field_crosses_lines(spark, scratch):
+    plain = _write(f"{scratch}/plain", "part.csv", CLAIMS + '4,7,14,REFUND,COMPLETED,SELLER,"a, ""quoted"" reason",null,,\n' * 200)
+    crossing = _write(f"{scratch}/crossing", "part.csv", SELLERS)
+    assert fields_cross_lines(spark, crossing) and not fields_cross_lines(spark, plain)
+    whole = sorted(load_csv(spark, plain, "claim", multi_line=True).collect())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        split = load_csv(spark, plain, "claim")
+        assert split.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(split.collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
